@@ -46,7 +46,8 @@ def _max_id(target: DataFrame, id_col: str) -> int:
 
 def new_members(target: DataFrame, latest: DataFrame, key: Sequence[str], id_col: str = "id") -> DataFrame:
     """Members of ``latest`` absent from ``target``, numbered after its
-    greatest id by (first batch, key)."""
+    greatest id by (first batch, key); ``first_batch_id`` holds the load
+    order of the member's first batch."""
     fresh = latest.join(target.select(*key), list(key), "left_anti")
     start = _max_id(target, id_col)
     return assign_dense_ids(fresh, ["first_batch_id", *key], start=start, id_col=id_col)
@@ -58,12 +59,13 @@ def upsert_dimension(
     key: Sequence[str],
     attrs: Sequence[str],
     id_col: str = "id",
+    order: str = "batch_id",
 ) -> DataFrame:
     """Type-1 upsert: new keys are added with fresh ids, existing members get
-    the attributes of the newest source batch holding them and keep their id,
-    members absent from the source keep their row."""
+    the attributes of the last source batch (by ``order``) holding them and
+    keep their id, members absent from the source keep their row."""
     key = list(key)
-    latest = latest_per_key(source, key, attrs)
+    latest = latest_per_key(source, key, attrs, order)
     added = new_members(target, latest, key, id_col).select(id_col, *key, *attrs)
     updated = (
         target.alias("t")
@@ -80,20 +82,23 @@ def upsert_dimension(
     return updated.unionByName(added)
 
 
-def insert_dimension(target: DataFrame, source: DataFrame, key: Sequence[str], id_col: str = "id") -> DataFrame:
+def insert_dimension(
+    target: DataFrame, source: DataFrame, key: Sequence[str], id_col: str = "id", order: str = "batch_id"
+) -> DataFrame:
     """Insert-only dimension: unseen keys are added, existing rows never change."""
     key = list(key)
-    firsts = source.groupBy(*key).agg(F.min("batch_id").alias("first_batch_id"))
+    firsts = source.groupBy(*key).agg(F.min(order).alias("first_batch_id"))
     added = new_members(target, firsts, key, id_col).select(id_col, *key)
     return target.select(id_col, *key).unionByName(added)
 
 
-def append_new_facts(target: DataFrame, source: DataFrame, key: Sequence[str], attrs: Sequence[str]) -> DataFrame:
-    """Rows of ``source`` whose key ``target`` lacks; the oldest batch wins.
-
-    Returns only the rows to append.
+def append_new_facts(
+    target: DataFrame, source: DataFrame, key: Sequence[str], attrs: Sequence[str], order: str = "batch_id"
+) -> DataFrame:
+    """Rows of ``source`` whose key ``target`` lacks; the first batch loaded
+    (by ``order``) wins. Returns only the rows to append.
     """
-    firsts = earliest_per_key(source, key, attrs).drop("first_batch_id")
+    firsts = earliest_per_key(source, key, attrs, order).drop("first_batch_id")
     return firsts.join(target.select(*key), list(key), "left_anti")
 
 

@@ -81,19 +81,14 @@ def latest_modified(df: DataFrame, group: Sequence[str] = ("batch_id",)) -> Data
     )
 
 
-def pivot_first(
-    df: DataFrame,
-    keys: Sequence[str],
-    group: Sequence[str] = ("batch_id",),
-    with_updated_at: bool = True,
-) -> DataFrame:
-    """One wide row per entity (``group`` + id, name, lat, lon).
-
-    Columns are the snake-cased declared ``keys``, each holding the first
-    non-null value in file order. Entities with a null id, name or position,
-    or with no property in any of their elements, are dropped. With
-    ``with_updated_at`` the row also gets the greatest ``modified`` over all
-    elements sharing the id, including elements that are themselves dropped.
+def entity_partials(df: DataFrame, keys: Sequence[str], group: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """Per entity (``group`` + id, name, lat, lon): for each declared key the
+    first non-null value as a (position, value) pair, the greatest
+    ``modified`` and whether any element had properties.
+
+    Partials of the same entity merge with :func:`merge_partials` (min of
+    the pairs, max of the rest), so a file split across several inputs gives
+    the same result as the whole file.
     """
     group = list(group)
     cols = {k: snake_case(k) for k in keys}
@@ -105,23 +100,60 @@ def pivot_first(
         element_latest_modified().alias("_m"),
         *[first_value_of(k).alias(f"_v_{c}") for k, c in cols.items()],
     )
-    # min_by skips rows whose ordering is null, so masking the position with
-    # the value's presence picks the first non-null value in file order.
-    entities = elements.groupBy(*group, *ENTITY).agg(
+    # min of (position, value) over the rows holding a value is the first
+    # non-null value in file order.
+    return elements.groupBy(*group, *ENTITY).agg(
         F.max("_has_props").alias("_has_props"),
         F.max("_m").alias("_m"),
         *[
-            F.min_by(F.col(f"_v_{c}"), F.when(F.col(f"_v_{c}").isNotNull(), F.col("entity_pos"))).alias(c)
+            F.min(F.when(F.col(f"_v_{c}").isNotNull(), F.struct(F.col("entity_pos").alias("pos"), F.col(f"_v_{c}").alias("v")))).alias(f"_f_{c}")
             for c in cols.values()
         ],
     )
+
+
+def merge_partials(partials: DataFrame, keys: Sequence[str], group: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """Combine partials of the same entity."""
+    group = list(group)
+    cols = [snake_case(k) for k in keys]
+    return partials.groupBy(*group, *ENTITY).agg(
+        F.max("_has_props").alias("_has_props"),
+        F.max("_m").alias("_m"),
+        *[F.min(f"_f_{c}").alias(f"_f_{c}") for c in cols],
+    )
+
+
+def finish_entities(
+    partials: DataFrame, keys: Sequence[str], group: Sequence[str] = ("batch_id",), with_updated_at: bool = True
+) -> DataFrame:
+    """Wide entity rows from merged partials: one text column per declared
+    key; entities with a null name or position, or without any property, are
+    dropped. ``updated_at`` is the greatest ``modified`` over all entities
+    sharing the id in the group, dropped ones included."""
+    group = list(group)
+    cols = [snake_case(k) for k in keys]
+    wide = partials.select(*group, *ENTITY, "_has_props", "_m", *[F.col(f"_f_{c}.v").alias(c) for c in cols])
     if with_updated_at:
-        by_id = Window.partitionBy(*group, "id")
-        entities = entities.withColumn("updated_at", F.max("_m").over(by_id))
-    kept = entities.where(
-        F.col("common_name").isNotNull()
-        & F.col("lat").isNotNull()
-        & F.col("lon").isNotNull()
-        & F.col("_has_props")
+        wide = wide.withColumn("updated_at", F.max("_m").over(Window.partitionBy(*group, "id")))
+    kept = wide.where(
+        F.col("common_name").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("_has_props")
     )
     return kept.drop("_has_props", "_m")
+
+
+def pivot_first(
+    df: DataFrame,
+    keys: Sequence[str],
+    group: Sequence[str] = ("batch_id",),
+    with_updated_at: bool = True,
+) -> DataFrame:
+    """One wide row per entity (``group`` + id, name, lat, lon).
+
+    Columns are the snake-cased declared ``keys``, each holding the first
+    non-null value in file order (element position, then list position).
+    Entities with a null id, name or position, or with no property in any of
+    their elements, are dropped. With ``with_updated_at`` the row also gets
+    the greatest ``modified`` over all elements sharing the id, including
+    elements that are themselves dropped.
+    """
+    return finish_entities(entity_partials(df, keys, group), keys, group, with_updated_at)

@@ -105,10 +105,14 @@ def bike_count_is_bad() -> Column:
     return bad
 
 
+def clean_bike_wide(wide: DataFrame) -> DataFrame:
+    """Typed dock rows from wide entity rows, quarantined batches removed."""
+    return _typed_bikes(_drop_quarantined(wide, bike_count_is_bad())).select(*BIKE_COLUMNS)
+
+
 def clean_bike_points(polls: DataFrame) -> DataFrame:
     """Typed dock rows: one per (batch, id, name, lat, lon) entity."""
-    wide = bike_points_wide(polls)
-    return _typed_bikes(_drop_quarantined(wide, bike_count_is_bad())).select(*BIKE_COLUMNS)
+    return clean_bike_wide(bike_points_wide(polls))
 
 
 # ---- charge connectors ------------------------------------------------------
@@ -141,10 +145,14 @@ def _typed_chargers(wide: DataFrame) -> DataFrame:
     )
 
 
+def clean_charger_wide(wide: DataFrame) -> DataFrame:
+    """Typed connector rows from wide entity rows, quarantined batches removed."""
+    return _typed_chargers(_drop_quarantined(wide, power_is_bad())).select(*CHARGER_COLUMNS)
+
+
 def clean_chargers(polls: DataFrame) -> DataFrame:
     """Typed connector rows: one per (batch, id, name, lat, lon) entity."""
-    wide = chargers_wide(polls)
-    return _typed_chargers(_drop_quarantined(wide, power_is_bad())).select(*CHARGER_COLUMNS)
+    return clean_charger_wide(chargers_wide(polls))
 
 
 # ---- roads ------------------------------------------------------------------
@@ -154,6 +162,27 @@ def _disruption_text() -> Column:
     return strip_token("disruption_id", "TIMS-")
 
 
+ROAD_RECORD_COLUMNS = [
+    "snapshot_path",
+    "entity_pos",
+    "street_name",
+    "closure",
+    "directions",
+    "distrupted_street_id",
+    "disrupted_street_id",
+    "disruption_id",
+    "start_lat",
+    "start_lon",
+    "end_lat",
+    "end_lon",
+    "severity",
+    "category",
+    "sub_category",
+    "start_date_time",
+    "end_date_time",
+]
+
+
 def road_records(polls: DataFrame) -> DataFrame:
     """One row per distinct element, with only the columns the cleaner reads."""
     narrow = polls.select(
@@ -202,10 +231,14 @@ def disruption_is_bad() -> Column:
     return F.coalesce(_bad_int(_disruption_text()), F.lit(False))
 
 
+def clean_road_records(records: DataFrame) -> DataFrame:
+    """Typed road rows from distinct records, quarantined batches removed."""
+    return _typed_roads(_drop_quarantined(records, disruption_is_bad())).select(*ROAD_COLUMNS)
+
+
 def clean_roads(polls: DataFrame) -> DataFrame:
     """Typed road rows: one per element (a segment listed twice gives two)."""
-    records = road_records(polls)
-    return _typed_roads(_drop_quarantined(records, disruption_is_bad())).select(*ROAD_COLUMNS)
+    return clean_road_records(road_records(polls))
 
 
 # ---- quarantine -------------------------------------------------------------

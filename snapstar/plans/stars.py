@@ -117,19 +117,21 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 # ---- bikes ------------------------------------------------------------------
 
 
-def dock_members(accepted: DataFrame) -> DataFrame:
+def dock_members(accepted: DataFrame, order: str = "batch_id") -> DataFrame:
     """Accepted dock rows in the dimension's shape, one per dock and batch."""
     return accepted.select(
         F.col("bike_point_id").alias("source_id"),
         "common_name",
         round_coord("lat").alias("lat"),
         round_coord("lon").alias("lon"),
-        "batch_id",
+        *dict.fromkeys(["batch_id", order]),
     )
 
 
-def upsert_dock_dimension(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
-    return upsert_dimension(dimension, dock_members(accepted), ["source_id"], ["common_name", "lat", "lon"]).select(
+def upsert_dock_dimension(dimension: DataFrame, accepted: DataFrame, order: str = "batch_id") -> DataFrame:
+    """Merge accepted dock batches; the last batch loaded (by ``order``) wins."""
+    members = dock_members(accepted, order)
+    return upsert_dimension(dimension, members, ["source_id"], ["common_name", "lat", "lon"], order=order).select(
         *DIM_BIKE_POINT.names
     )
 
@@ -151,10 +153,13 @@ def with_dock_ids(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     return rows.join(ids, "bike_point_id").withColumn("bike_point_id", F.col("_sid")).drop("_sid")
 
 
-def new_bike_facts(fact: DataFrame, dimension: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Facts to append: unseen (dock, updated_at) pairs, oldest batch winning."""
-    keyed = with_dock_ids(accepted.select("bike_point_id", "updated_at", *BIKE_MEASURES, "batch_id"), dimension)
-    return append_new_facts(fact, keyed, ["bike_point_id", "updated_at"], BIKE_MEASURES).select(*FCT_BIKES.names)
+def new_bike_facts(fact: DataFrame, dimension: DataFrame, accepted: DataFrame, order: str = "batch_id") -> DataFrame:
+    """Facts to append: unseen (dock, updated_at) pairs, first loaded batch winning."""
+    cols = ["bike_point_id", "updated_at", *BIKE_MEASURES, *dict.fromkeys(["batch_id", order])]
+    keyed = with_dock_ids(accepted.select(*cols), dimension)
+    return append_new_facts(fact, keyed, ["bike_point_id", "updated_at"], BIKE_MEASURES, order).select(
+        *FCT_BIKES.names
+    )
 
 
 # ---- chargers ---------------------------------------------------------------
