@@ -17,9 +17,18 @@ def parse_instant(c: Column | str) -> Column:
     """The instant an ISO-8601 text names, or null if it names none.
 
     The text is parsed as a whole, so ``03.55Z`` is later than ``03.5Z``
-    whatever the fraction lengths.
+    whatever the fraction lengths. Only date-times with a 'T' separator and
+    a 'Z' or offset suffix qualify; the check is a cheap shape test, and the
+    parser rejects malformed digits.
     """
     text = _col(c)
+    shaped = (F.substring(text, 11, 1) == "T") & (text.endswith("Z") | text.rlike(r"[+-]\d{2}:?\d{2}$"))
+    return F.when(shaped, F.try_to_timestamp(text))
+
+
+def parse_instant_strict(c: Column | str) -> Column:
+    """Like :func:`parse_instant`, also requiring the full ISO-8601 pattern."""
+    text = _col(c)
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
 
 

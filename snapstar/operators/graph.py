@@ -4,8 +4,8 @@ Min-label propagation with pointer jumping: each round every vertex takes
 the smallest label among itself and its neighbours, then jumps to its
 label's label. Labels only decrease, so the loop stops when a round changes
 nothing; pointer jumping makes long chains converge in a logarithmic number
-of rounds. Each round's labels are checkpointed to the shared folder to cut
-the lineage.
+of rounds. Each round's labels are written to the shared folder to cut the
+lineage.
 """
 
 from __future__ import annotations
@@ -13,17 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapstar.sources.storage import materialize
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``edges(src, dst)`` -> ``(vertex, component)`` where the component is
     the smallest vertex id in it (ids compare in their natural order)."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    labels = labels.unionByName(
-        edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
-        .withColumn("label", F.col("vertex"))
-    ).groupBy("vertex").agg(F.min("label").alias("label")).checkpoint(eager=True)
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "edges")
+    vertices = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex")))
+    labels = materialize(vertices.distinct().withColumn("label", F.col("vertex")), "labels")
     for _ in range(max_rounds):
         seen = both.join(labels.withColumnRenamed("vertex", "dst"), "dst").groupBy("src").agg(F.min("label").alias("_n"))
         stepped = (
@@ -31,9 +30,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             .select("vertex", F.least("label", F.coalesce("_n", "label")).alias("label"))
         )
         parent = stepped.select(F.col("vertex").alias("label"), F.col("label").alias("_pl"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("_pl", "label")).alias("label")
-        ).checkpoint(eager=True)
+        jumped = materialize(
+            stepped.join(parent, "label", "left").select(
+                "vertex", F.least("label", F.coalesce("_pl", "label")).alias("label")
+            ),
+            "labels",
+        )
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "vertex").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()

@@ -7,8 +7,8 @@ partitioned on the order, each partition numbers its rows locally with
 ``monotonically_increasing_id`` (partition index in the high bits, row
 position in the low 33 bits), and per-partition counts, one small row per
 partition, give each partition's offset. The range-partitioned frame is
-checkpointed to the shared folder first, so the counts and the ids come from
-the same materialised rows even if an executor is lost and work is redone.
+written to the shared folder first, so the counts and the ids come from the
+same materialised rows even if an executor is lost and work is redone.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapstar.session import shared_dir
+from snapstar.sources.storage import materialize
 
 
 def assign_dense_ids(
@@ -35,7 +35,6 @@ def assign_dense_ids(
     natural key), so the ids do not depend on partitioning.
     """
     spark = members.sparkSession
-    shared_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranked = (
@@ -43,8 +42,8 @@ def assign_dense_ids(
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    ranked = materialize(ranked, "ranked")
     counts = {r["_part"]: r["n"] for r in ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
     sizes = [counts.get(p, 0) for p in range(max(partitions, max(counts, default=0) + 1))]
     offsets = [0, *accumulate(sizes)][: len(sizes)]

@@ -1,41 +1,57 @@
-"""Shared inputs of the report jobs: cleaned and accepted rows per feed."""
+"""Shared inputs of the report jobs: cleaned and accepted rows per feed.
+
+Cleaning feeds several consumers in one job (the quarantine check, the
+batch validation, the accepted-row filter and the report itself), so each
+stage is materialised once with a reliable checkpoint in the shared folder.
+That cuts the lineage too: a lost executor recomputes from those files,
+not from the raw snapshots.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapstar.plans.cleaning import clean_bike_points, clean_chargers, clean_roads
+from snapstar.plans import cleaning
 from snapstar.plans.validation import accepted_rows, validate_bike_batches, validate_charger_batches, validate_road_batches
+from snapstar.sources.storage import materialize as write_and_read
 from snapstar.sources.tables import read_table
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it from there."""
+    return write_and_read(df, "input")
+
+
 def polls(spark: SparkSession, root: str, feed: str) -> DataFrame:
     table = {"bike_points": "dock_polls", "chargers": "connector_polls", "roads": "road_polls"}[feed]
     return read_table(spark, root, table)
 
 
 def cleaned_bikes(spark: SparkSession, root: str) -> DataFrame:
-    return clean_bike_points(read_table(spark, root, "dock_polls"))
+    wide = materialize(cleaning.bike_points_wide(read_table(spark, root, "dock_polls")))
+    return materialize(cleaning.clean_bike_wide(wide))
 
 
 def cleaned_chargers(spark: SparkSession, root: str) -> DataFrame:
-    return clean_chargers(read_table(spark, root, "connector_polls"))
+    wide = materialize(cleaning.chargers_wide(read_table(spark, root, "connector_polls")))
+    return materialize(cleaning.clean_charger_wide(wide))
 
 
 def cleaned_roads(spark: SparkSession, root: str) -> DataFrame:
-    return clean_roads(read_table(spark, root, "road_polls"))
+    records = materialize(cleaning.road_records(read_table(spark, root, "road_polls")))
+    return materialize(cleaning.clean_road_records(records))
 
 
 def accepted_bikes(spark: SparkSession, root: str) -> DataFrame:
     cleaned = cleaned_bikes(spark, root)
-    return accepted_rows(cleaned, validate_bike_batches(cleaned))
+    return materialize(accepted_rows(cleaned, validate_bike_batches(cleaned)))
 
 
 def accepted_chargers(spark: SparkSession, root: str) -> DataFrame:
     cleaned = cleaned_chargers(spark, root)
-    return accepted_rows(cleaned, validate_charger_batches(cleaned))
+    return materialize(accepted_rows(cleaned, validate_charger_batches(cleaned)))
 
 
 def accepted_roads(spark: SparkSession, root: str) -> DataFrame:
     cleaned = cleaned_roads(spark, root)
-    return accepted_rows(cleaned, validate_road_batches(cleaned))
+    return materialize(accepted_rows(cleaned, validate_road_batches(cleaned)))

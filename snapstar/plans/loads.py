@@ -19,6 +19,7 @@ from snapstar.session import fresh_dir
 from snapstar.sources.payloads import SOURCE_PLACE, land_payloads, parse_payloads, place_as_source, to_payloads
 from snapstar.sources.staging_csv import export_csv, read_csv_positional
 from snapstar.sources.tables import read_table
+from snapstar.sources.storage import materialize
 
 POLL_TABLES = {"bike_points": "dock_polls", "chargers": "connector_polls", "roads": "road_polls"}
 
@@ -41,7 +42,7 @@ def land_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Land every snapshot file's payload, then land them all again: the
     second landing replaces the first, batch by batch."""
     where = fresh_dir(spark, "landing")
-    payloads = raw_payloads(spark, root).checkpoint(eager=True)
+    payloads = materialize(raw_payloads(spark, root), "loads")
     land_payloads(payloads, where)
     land_payloads(payloads, where)
     landed = spark.read.schema(
@@ -197,7 +198,7 @@ def load_late_older_batch(spark: SparkSession, root: str) -> DataFrame:
     ok = accepted_rows(cleaned, validate_bike_batches(cleaned))
     # One row per batch: the halves are ranked over batch ids, not rows.
     halves = ok.select("batch_id").distinct().withColumn("_half", F.ntile(2).over(Window.orderBy("batch_id")))
-    tagged = ok.join(halves, "batch_id").checkpoint(eager=True)
+    tagged = materialize(ok.join(halves, "batch_id"), "loads")
     wh = _warehouse(spark, "late-backfill")
     wh.init_dimension("dim_bike_point", read_table(spark, root, "dock_registry"))
     for half in (2, 1):

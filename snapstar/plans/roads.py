@@ -163,3 +163,32 @@ def upsert_segment_dimension(spark: SparkSession, root: str) -> DataFrame:
 def insert_closure_kinds(spark: SparkSession, root: str) -> DataFrame:
     kinds = read_table(spark, root, "closure_kinds")
     return stars.insert_closure_kinds(kinds, accepted_roads(spark, root))
+
+
+def segment_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Disrupted segments grouped into stretches that share end points."""
+    from snapstar.functions.geo import round_coord
+    from snapstar.operators.graph import connected_components
+
+    rows = cleaned_roads(spark, root).where(
+        F.col("start_lat").isNotNull()
+        & F.col("start_lon").isNotNull()
+        & F.col("end_lat").isNotNull()
+        & F.col("end_lon").isNotNull()
+    )
+    seg = _segment()
+
+    def point(lat: str, lon: str) -> F.Column:
+        return F.concat(F.lit("P"), round_coord(lat).cast("string"), F.lit(","), round_coord(lon).cast("string"))
+
+    ends = rows.select(seg.alias("segment"), F.explode(F.array(point("start_lat", "start_lon"), point("end_lat", "end_lon"))).alias("point")).distinct()
+    # Segment vertices carry a \u0001 prefix so they sort before point
+    # vertices ('P...'): a component's smallest vertex is its smallest segment.
+    edges = ends.select(F.concat(F.lit("\u0001"), F.col("segment")).alias("src"), F.col("point").alias("dst"))
+    labels = connected_components(edges)
+    segments = labels.where(F.col("vertex").startswith("\u0001")).select(
+        F.substring("vertex", 2, 1 << 20).alias("disrupted_road_id"),
+        F.substring("component", 2, 1 << 20).alias("component_id"),
+    )
+    sizes = segments.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return segments.join(sizes, "component_id").select("disrupted_road_id", "component_id", "component_size")

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from snapstar.functions.geo import round_coord
 from snapstar.plans import stars
 from snapstar.plans.validation import accepted_rows, validate_bike_batches, validate_charger_batches, validate_road_batches
-from snapstar.sources.storage import child_dirs, exists
+from snapstar.sources.storage import child_dirs, exists, materialize
 
 COORD = T.DecimalType(8, 5)
 
@@ -242,7 +242,7 @@ class Warehouse:
         """Drop ``batches`` (a frame with ``batch_id``) from a staging table by
         writing its remaining rows as the next version."""
         remaining = self.read(name).join(batches.select("batch_id").distinct(), "batch_id", "left_anti")
-        return self.replace(name, remaining.checkpoint(eager=True))
+        return self.replace(name, materialize(remaining, "purge"))
 
     def fact_days(self, name: str, days: DataFrame) -> DataFrame:
         """The fact's rows on the given days only (partition pruning)."""
@@ -305,7 +305,7 @@ def load_bike_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
     """Validate staged dock batches, upsert the dock dimension, append unseen
     availability changes, purge loaded batches. Returns the validation report."""
     staged = wh.read("staging_bike_points")
-    report = validate_bike_batches(staged).checkpoint(eager=True)
+    report = materialize(validate_bike_batches(staged), "report")
     ok = accepted_rows(staged, report)
     dim = wh.replace("dim_bike_point", stars.upsert_dock_dimension(wh.read("dim_bike_point"), ok))
     _maybe_stop(stop_after, "dimension")
@@ -318,7 +318,7 @@ def load_bike_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
 
 def load_charger_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
     staged = wh.read("staging_chargers")
-    report = validate_charger_batches(staged).checkpoint(eager=True)
+    report = materialize(validate_charger_batches(staged), "report")
     ok = accepted_rows(staged, report)
     stations = wh.replace("dim_charging_station", stars.upsert_station_dimension(wh.read("dim_charging_station"), ok))
     connectors = wh.replace("dim_connector", stars.upsert_connector_dimension(wh.read("dim_connector"), ok))
@@ -332,7 +332,7 @@ def load_charger_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame
 
 def load_road_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
     staged = roads_from_staging(wh.read("staging_roads"))
-    report = validate_road_batches(staged).checkpoint(eager=True)
+    report = materialize(validate_road_batches(staged), "report")
     ok = accepted_rows(staged, report)
     disruptions = wh.replace("dim_disruption", stars.upsert_disruption_dimension(wh.read("dim_disruption"), ok))
     segments = wh.replace("dim_street_segment", stars.upsert_segment_dimension(wh.read("dim_street_segment"), ok))

@@ -22,3 +22,18 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet to a fresh folder under the shared folder
+    and return it read back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and computes the plan exactly once, unlike an
+    RDD checkpoint of an uncached plan, which runs it twice.
+    """
+    from snapstar.session import fresh_dir
+
+    where = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(where)
+    return df.sparkSession.read.schema(df.schema).parquet(where)

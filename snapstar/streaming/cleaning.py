@@ -23,7 +23,7 @@ from snapstar.operators.reshape import entity_partials, finish_entities, merge_p
 from snapstar.operators.snapshots import ELEMENT_KEY, tag_batch
 from snapstar.plans.cleaning import ROAD_RECORD_COLUMNS, clean_bike_wide, clean_charger_wide, clean_road_records
 from snapstar.plans.feeds import BIKE_POINTS, CHARGERS
-from snapstar.sources.storage import exists
+from snapstar.sources.storage import exists, materialize
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -74,7 +74,7 @@ class IncrementalCleaner:
 
     def process(self, rows: DataFrame, epoch_id: int) -> None:
         spark = rows.sparkSession
-        partials = self.to_partials(tag_batch(rows)).checkpoint(eager=True)
+        partials = materialize(self.to_partials(tag_batch(rows)), "stream")
         touched = sorted(r[0] for r in partials.select("batch_id").distinct().collect() if r[0] is not None)
         if not touched:
             return
@@ -82,9 +82,9 @@ class IncrementalCleaner:
         if exists(spark, self.state_dir):
             earlier = spark.read.schema(partials.schema).parquet(self.state_dir).where(F.col("batch_id").isin(touched))
             combined = earlier.select(*partials.columns).unionByName(partials)
-        merged = self.merge(combined).checkpoint(eager=True)
+        merged = materialize(self.merge(combined), "stream")
         _overwrite_batches(merged, self.state_dir)
-        cleaned = self.finish(merged).checkpoint(eager=True)
+        cleaned = materialize(self.finish(merged), "stream")
         _overwrite_batches(cleaned, self.staged_dir)
         counts = cleaned.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
         status = (
