@@ -1,0 +1,28 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, over the
+input tables registered as views under their own names. Tests compare each
+query with its SQL; the files sit beside this module, named by query."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+QUERIES_WITH_SQL = (
+    "hot_disruption_share",
+    "closure_pairs_by_batch",
+    "snapshot_inventory",
+    "file_lineage",
+    "late_files_report",
+    "arrival_lag_by_feed",
+    "retired_docks",
+    "dropped_entities_report",
+    "clean_bike_points",
+    "clean_roads",
+)
+
+
+def reference_sql(name: str) -> str:
+    return resources.files("snapstar.plans").joinpath(f"{name}.sql").read_text()
+
+
+def all_reference_sql() -> dict[str, str]:
+    return {name: reference_sql(name) for name in QUERIES_WITH_SQL}
