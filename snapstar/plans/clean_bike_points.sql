@@ -20,15 +20,16 @@ WITH e AS (
   SELECT DISTINCT batch_id FROM ent, (SELECT unnest([1, 2, 3, 4, 5]) AS k)
   WHERE (CASE k WHEN 1 THEN nb_bikes WHEN 2 THEN nb_docks WHEN 3 THEN nb_e_bikes WHEN 4 THEN nb_empty_docks
                 ELSE nb_standard_bikes END) <> ''
-    AND TRY_CAST(trim(CASE k WHEN 1 THEN nb_bikes WHEN 2 THEN nb_docks WHEN 3 THEN nb_e_bikes
-                 WHEN 4 THEN nb_empty_docks ELSE nb_standard_bikes END) AS INTEGER) IS NULL
+    AND NOT coalesce(regexp_full_match(trim(CASE k WHEN 1 THEN nb_bikes WHEN 2 THEN nb_docks WHEN 3 THEN nb_e_bikes
+                 WHEN 4 THEN nb_empty_docks ELSE nb_standard_bikes END), '[+-]?[0-9]+') AND TRY_CAST(trim(CASE k WHEN 1 THEN nb_bikes WHEN 2 THEN nb_docks WHEN 3 THEN nb_e_bikes
+                 WHEN 4 THEN nb_empty_docks ELSE nb_standard_bikes END) AS INTEGER) IS NOT NULL, false)
 )
 SELECT TRY_CAST(replace(ent.id, 'BikePoints_', '') AS INTEGER) AS bike_point_id, common_name, lat, lon,
-       TRY_CAST(nullif(trim(nb_bikes), '') AS INTEGER) AS nb_bikes,
-       TRY_CAST(nullif(trim(nb_docks), '') AS INTEGER) AS nb_docks,
-       TRY_CAST(nullif(trim(nb_e_bikes), '') AS INTEGER) AS nb_e_bikes,
-       TRY_CAST(nullif(trim(nb_empty_docks), '') AS INTEGER) AS nb_empty_docks,
-       TRY_CAST(nullif(trim(nb_standard_bikes), '') AS INTEGER) AS nb_standard_bikes,
+       CASE WHEN regexp_full_match(trim(nb_bikes), '[+-]?[0-9]+') THEN TRY_CAST(trim(nb_bikes) AS INTEGER) END AS nb_bikes,
+       CASE WHEN regexp_full_match(trim(nb_docks), '[+-]?[0-9]+') THEN TRY_CAST(trim(nb_docks) AS INTEGER) END AS nb_docks,
+       CASE WHEN regexp_full_match(trim(nb_e_bikes), '[+-]?[0-9]+') THEN TRY_CAST(trim(nb_e_bikes) AS INTEGER) END AS nb_e_bikes,
+       CASE WHEN regexp_full_match(trim(nb_empty_docks), '[+-]?[0-9]+') THEN TRY_CAST(trim(nb_empty_docks) AS INTEGER) END AS nb_empty_docks,
+       CASE WHEN regexp_full_match(trim(nb_standard_bikes), '[+-]?[0-9]+') THEN TRY_CAST(trim(nb_standard_bikes) AS INTEGER) END AS nb_standard_bikes,
        upd.updated_at, ent.batch_id
 FROM ent JOIN upd USING (batch_id, id)
 WHERE ent.batch_id NOT IN (SELECT batch_id FROM bad)

@@ -86,7 +86,8 @@ def bike_points_wide(polls: DataFrame) -> DataFrame:
     return pivot_first(tag_batch(polls), BIKE_POINTS.kept_keys)
 
 
-def _typed_bikes(wide: DataFrame) -> DataFrame:
+def typed_bikes(wide: DataFrame) -> DataFrame:
+    """Dock entity rows typed as staging rows (no quarantine applied)."""
     return wide.select(
         to_int_or_null(strip_token("id", "BikePoints_")).alias("bike_point_id"),
         "common_name",
@@ -107,7 +108,7 @@ def bike_count_is_bad() -> Column:
 
 def clean_bike_wide(wide: DataFrame) -> DataFrame:
     """Typed dock rows from wide entity rows, quarantined batches removed."""
-    return _typed_bikes(_drop_quarantined(wide, bike_count_is_bad())).select(*BIKE_COLUMNS)
+    return typed_bikes(_drop_quarantined(wide, bike_count_is_bad())).select(*BIKE_COLUMNS)
 
 
 def clean_bike_points(polls: DataFrame) -> DataFrame:
@@ -130,7 +131,8 @@ def power_is_bad() -> Column:
     return F.coalesce(_bad_int(_power_text()), F.lit(False))
 
 
-def _typed_chargers(wide: DataFrame) -> DataFrame:
+def typed_chargers(wide: DataFrame) -> DataFrame:
+    """Connector entity rows typed as staging rows (no quarantine applied)."""
     return wide.select(
         after_first("id", "-").alias("connector_id"),
         before_last("common_name", " Connector ").alias("station_name"),
@@ -147,7 +149,7 @@ def _typed_chargers(wide: DataFrame) -> DataFrame:
 
 def clean_charger_wide(wide: DataFrame) -> DataFrame:
     """Typed connector rows from wide entity rows, quarantined batches removed."""
-    return _typed_chargers(_drop_quarantined(wide, power_is_bad())).select(*CHARGER_COLUMNS)
+    return typed_chargers(_drop_quarantined(wide, power_is_bad())).select(*CHARGER_COLUMNS)
 
 
 def clean_chargers(polls: DataFrame) -> DataFrame:
@@ -207,7 +209,8 @@ def road_records(polls: DataFrame) -> DataFrame:
     return tag_batch(distinct_elements(narrow))
 
 
-def _typed_roads(records: DataFrame) -> DataFrame:
+def typed_roads(records: DataFrame) -> DataFrame:
+    """Distinct road records typed as staging rows (no quarantine applied)."""
     return records.select(
         "street_name",
         "closure",
@@ -233,7 +236,7 @@ def disruption_is_bad() -> Column:
 
 def clean_road_records(records: DataFrame) -> DataFrame:
     """Typed road rows from distinct records, quarantined batches removed."""
-    return _typed_roads(_drop_quarantined(records, disruption_is_bad())).select(*ROAD_COLUMNS)
+    return typed_roads(_drop_quarantined(records, disruption_is_bad())).select(*ROAD_COLUMNS)
 
 
 def clean_roads(polls: DataFrame) -> DataFrame:

@@ -1,25 +1,77 @@
 """Shared inputs of the report jobs: cleaned and accepted rows per feed.
 
-Cleaning feeds several consumers in one job (the quarantine check, the
-batch validation, the accepted-row filter and the report itself), so each
-stage is materialised once with a reliable checkpoint in the shared folder.
-That cuts the lineage too: a lost executor recomputes from those files,
-not from the raw snapshots.
+Cleaning feeds several consumers in one job (the quarantine check, the batch
+validation, the accepted-row filter and the report itself). The expensive
+part, one pass over the raw snapshots that pivots each entity, is written
+once as Parquet to a fresh folder in the shared folder; typing is row-wise on
+top of it, and the per-batch verdicts (quarantine and validation) are small
+aggregates, also written once. Consumers then read the entity files and
+semi-join the batch verdicts. Writing cuts the lineage too: a lost executor
+re-reads those files instead of re-reading the raw snapshots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from snapstar.plans import cleaning
-from snapstar.plans.validation import accepted_rows, validate_bike_batches, validate_charger_batches, validate_road_batches
-from snapstar.sources.storage import materialize as write_and_read
+from snapstar.plans.validation import validate_bike_batches, validate_charger_batches, validate_road_batches
+from snapstar.sources.storage import materialize
 from snapstar.sources.tables import read_table
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it from there."""
-    return write_and_read(df, "input")
+@dataclass(frozen=True)
+class FeedStages:
+    """Cleaned rows (quarantined batches removed), the validation report of
+    every cleaned batch, and the rows of accepted batches."""
+
+    cleaned: DataFrame
+    report: DataFrame
+    accepted: DataFrame
+
+
+def _stages(
+    rows: DataFrame,
+    bad: Column,
+    typed: Callable[[DataFrame], DataFrame],
+    columns: list[str],
+    validate: Callable[[DataFrame], DataFrame],
+    label: str,
+) -> FeedStages:
+    stored = materialize(rows, label)
+    quarantined = stored.where(bad).select("batch_id").distinct()
+    typed_rows = typed(stored).select(*columns)
+    report = materialize(validate(typed_rows).join(quarantined, "batch_id", "left_anti"), f"{label}-report")
+    cleaned = typed_rows.join(report.select("batch_id"), "batch_id", "left_semi")
+    accepted = typed_rows.join(report.where("accepted").select("batch_id"), "batch_id", "left_semi")
+    return FeedStages(cleaned, report, accepted)
+
+
+def bike_stages(spark: SparkSession, root: str) -> FeedStages:
+    wide = cleaning.bike_points_wide(read_table(spark, root, "dock_polls"))
+    return _stages(
+        wide, cleaning.bike_count_is_bad(), cleaning.typed_bikes, cleaning.BIKE_COLUMNS, validate_bike_batches,
+        "dock-entities",
+    )
+
+
+def charger_stages(spark: SparkSession, root: str) -> FeedStages:
+    wide = cleaning.chargers_wide(read_table(spark, root, "connector_polls"))
+    return _stages(
+        wide, cleaning.power_is_bad(), cleaning.typed_chargers, cleaning.CHARGER_COLUMNS, validate_charger_batches,
+        "connector-entities",
+    )
+
+
+def road_stages(spark: SparkSession, root: str) -> FeedStages:
+    records = cleaning.road_records(read_table(spark, root, "road_polls"))
+    return _stages(
+        records, cleaning.disruption_is_bad(), cleaning.typed_roads, cleaning.ROAD_COLUMNS, validate_road_batches,
+        "road-records",
+    )
 
 
 def polls(spark: SparkSession, root: str, feed: str) -> DataFrame:
@@ -28,30 +80,24 @@ def polls(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def cleaned_bikes(spark: SparkSession, root: str) -> DataFrame:
-    wide = materialize(cleaning.bike_points_wide(read_table(spark, root, "dock_polls")))
-    return materialize(cleaning.clean_bike_wide(wide))
+    return bike_stages(spark, root).cleaned
 
 
 def cleaned_chargers(spark: SparkSession, root: str) -> DataFrame:
-    wide = materialize(cleaning.chargers_wide(read_table(spark, root, "connector_polls")))
-    return materialize(cleaning.clean_charger_wide(wide))
+    return charger_stages(spark, root).cleaned
 
 
 def cleaned_roads(spark: SparkSession, root: str) -> DataFrame:
-    records = materialize(cleaning.road_records(read_table(spark, root, "road_polls")))
-    return materialize(cleaning.clean_road_records(records))
+    return road_stages(spark, root).cleaned
 
 
 def accepted_bikes(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = cleaned_bikes(spark, root)
-    return materialize(accepted_rows(cleaned, validate_bike_batches(cleaned)))
+    return bike_stages(spark, root).accepted
 
 
 def accepted_chargers(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = cleaned_chargers(spark, root)
-    return materialize(accepted_rows(cleaned, validate_charger_batches(cleaned)))
+    return charger_stages(spark, root).accepted
 
 
 def accepted_roads(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = cleaned_roads(spark, root)
-    return materialize(accepted_rows(cleaned, validate_road_batches(cleaned)))
+    return road_stages(spark, root).accepted

@@ -4,9 +4,27 @@ query with its SQL; the files sit beside this module, named by query."""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 QUERIES_WITH_SQL = (
+    "clean_chargers",
+    "validate_dock_batches",
+    "validate_charger_batches",
+    "validate_road_batches",
+    "dock_status_summary",
+    "network_bikes_by_poll",
+    "dock_net_flow_daily",
+    "dock_name_history",
+    "station_availability_by_poll",
+    "station_uptime_daily",
+    "disruption_daily_footprint",
+    "street_closure_top10",
+    "disruptions_active_in_window",
+    "missing_polls",
+    "route_feeds",
+    "colliding_connector_ids",
+    "unnest_properties",
     "hot_disruption_share",
     "closure_pairs_by_batch",
     "snapshot_inventory",
@@ -20,8 +38,14 @@ QUERIES_WITH_SQL = (
 )
 
 
+_PART = re.compile(r"\{([a-z_]+)\}")
+
+
 def reference_sql(name: str) -> str:
-    return resources.files("snapstar.plans").joinpath(f"{name}.sql").read_text()
+    """The SQL of ``name``, with every ``{other}`` replaced by the SQL of
+    ``other`` (shared steps such as the cleaners are written once)."""
+    text = resources.files("snapstar.plans").joinpath(f"{name}.sql").read_text()
+    return _PART.sub(lambda m: reference_sql(m.group(1)), text)
 
 
 def all_reference_sql() -> dict[str, str]:
