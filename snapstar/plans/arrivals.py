@@ -20,6 +20,7 @@ from snapstar.functions.paths import (
     stamp_from_path,
 )
 from snapstar.plans.feeds import LAKE_ROOT, POLL_INTERVAL_S
+from snapstar.sources.storage import materialize
 from snapstar.sources.tables import read_table
 
 # The poll schedule of the observation window: docks and connectors every
@@ -156,3 +157,66 @@ def arrival_lag(arrivals: DataFrame) -> DataFrame:
 
 def arrival_lag_by_feed(spark: SparkSession, root: str) -> DataFrame:
     return arrival_lag(read_table(spark, root, "feed_arrivals"))
+
+
+def transform_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Process every announced raw file once: route it to its feed's cleaner,
+    stage the cleaned rows of the files that clean, and report each file's
+    outcome ('unknown_feed', 'empty', 'rejected' or 'staged').
+
+    Announcements without a path are written out as errors. A file
+    announced several times is cleaned and staged once.
+    """
+    from snapstar.plans import cleaning, loads
+    from snapstar.plans import warehouse as W
+    from snapstar.plans.inputs import bike_stages, charger_stages, road_stages
+    from snapstar.session import fresh_dir
+
+    arrivals = read_table(spark, root, "feed_arrivals")
+    arrival_errors(arrivals).write.mode("errorifexists").parquet(fresh_dir(spark, "arrival-errors"))
+    files = first_announcements(arrivals).select(
+        "file_path", feed_from_path("file_path").alias("feed"), batch_id_from_path("file_path").alias("batch_id"),
+        "n_announcements",
+    )
+    tables = loads.POLL_TABLES
+    elements = None
+    rejected = None
+    for feed, table in tables.items():
+        counts = (
+            read_table(spark, root, table)
+            .select(F.col("snapshot_path").alias("file_path"), "entity_pos")
+            .distinct()
+            .groupBy("file_path")
+            .agg(F.count(F.lit(1)).alias("n_elements"))
+        )
+        elements = counts if elements is None else elements.unionByName(counts)
+        bad = cleaning.quarantined_batches(read_table(spark, root, table), feed).select("feed", "batch_id")
+        rejected = bad if rejected is None else rejected.unionByName(bad)
+    report = (
+        files.join(elements, "file_path", "left")
+        .join(rejected.withColumn("_rejected", F.lit(True)), ["feed", "batch_id"], "left")
+        .select(
+            "file_path",
+            "feed",
+            "batch_id",
+            "n_announcements",
+            F.coalesce("n_elements", F.lit(0)).cast("long").alias("n_elements"),
+            F.when(~F.col("feed").isin(*tables), F.lit("unknown_feed"))
+            .when(F.coalesce("n_elements", F.lit(0)) == 0, F.lit("empty"))
+            .when(F.coalesce("_rejected", F.lit(False)), F.lit("rejected"))
+            .otherwise(F.lit("staged"))
+            .alias("outcome"),
+        )
+    )
+    report = materialize(report, "transform-report")
+    staged = report.where(F.col("outcome") == "staged")
+    wh = W.Warehouse(spark, fresh_dir(spark, "transformed"))
+    for feed, stages, to_staging, table in (
+        ("bike_points", bike_stages, W.staged_bike_rows, "staging_bike_points"),
+        ("chargers", charger_stages, W.staged_charger_rows, "staging_chargers"),
+        ("roads", road_stages, W.staged_road_rows, "staging_roads"),
+    ):
+        batches = staged.where(F.col("feed") == feed).select("batch_id")
+        rows = stages(spark, root).cleaned.join(batches, "batch_id", "left_semi")
+        wh.stage(table, to_staging(rows))
+    return report.select("file_path", "feed", "n_announcements", "n_elements", "outcome")

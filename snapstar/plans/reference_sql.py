@@ -25,6 +25,7 @@ QUERIES_WITH_SQL = (
     "route_feeds",
     "colliding_connector_ids",
     "unnest_properties",
+    "transform_arrivals",
     "hot_disruption_share",
     "closure_pairs_by_batch",
     "snapshot_inventory",
