@@ -26,6 +26,31 @@ QUERIES_WITH_SQL = (
     "colliding_connector_ids",
     "unnest_properties",
     "transform_arrivals",
+    "upsert_dock_dimension",
+    "new_dock_members",
+    "load_bike_star",
+    "upsert_station_dimension",
+    "upsert_connector_dimension",
+    "load_charger_star",
+    "upsert_disruption_dimension",
+    "upsert_segment_dimension",
+    "insert_closure_kinds",
+    "load_road_star",
+    "idle_docks",
+    "dock_empty_spells",
+    "connector_status_durations",
+    "disruption_versions",
+    "segment_closure_changes",
+    "hub_vs_network_availability",
+    "latest_modified",
+    "snake_case_keys",
+    "check_schema_drift",
+    "pivot_dock_properties",
+    "stage_chargers",
+    "stage_roads",
+    "stage_bike_points",
+    "purge_loaded_batches",
+    "parse_modified_text",
     "hot_disruption_share",
     "closure_pairs_by_batch",
     "snapshot_inventory",

@@ -5,7 +5,7 @@ k AS (
 ), a AS (
   SELECT batch_id, count(*) AS ambiguous_stations FROM (
     SELECT batch_id, parent_station FROM (
-      SELECT DISTINCT batch_id, parent_station, station_name, lat::DECIMAL(8,5) AS lat, lon::DECIMAL(8,5) AS lon FROM c
+      SELECT DISTINCT batch_id, parent_station, station_name, lat::VARCHAR::DECIMAL(8,5) AS lat, lon::VARCHAR::DECIMAL(8,5) AS lon FROM c
     ) GROUP BY ALL HAVING count(*) > 1
   ) GROUP BY batch_id
 ), v AS (
