@@ -26,6 +26,9 @@ QUERIES_WITH_SQL = (
     "colliding_connector_ids",
     "unnest_properties",
     "transform_arrivals",
+    "docks_near_closed_segments",
+    "json_roundtrip_docks",
+    "load_late_older_batch",
     "upsert_dock_dimension",
     "new_dock_members",
     "load_bike_star",
