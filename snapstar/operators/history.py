@@ -53,8 +53,8 @@ def spells(df: DataFrame, key: Sequence[str], order: str, condition: Column) ->
     """Maximal runs of consecutive observations meeting ``condition``.
 
     One row per spell: ``started_at`` (order value of its first row),
-    ``ended_at`` (order value of the first row after it, null if none) and
-    ``n_states`` (rows in it).
+    ``last_at`` (of its last row), ``ended_at`` (order value of the first row
+    after it, null if none) and ``n_states`` (rows in it).
     """
     key = list(key)
     w = Window.partitionBy(*key).orderBy(order)
@@ -69,6 +69,7 @@ def spells(df: DataFrame, key: Sequence[str], order: str, condition: Column) ->
         .groupBy(*key, "_spell")
         .agg(
             F.min(order).alias("started_at"),
+            F.max(order).alias("last_at"),
             F.max_by("_next_at", order).alias("ended_at"),
             F.count(F.lit(1)).alias("n_states"),
         )

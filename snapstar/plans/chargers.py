@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapstar.functions.paths import batch_instant
 from snapstar.functions.text import after_first
+from snapstar.operators.history import spells
 from snapstar.operators.snapshots import distinct_elements, tag_batch
 from snapstar.plans import stars
 from snapstar.plans.inputs import accepted_chargers
@@ -119,3 +120,23 @@ def colliding_connector_ids(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("batch_id", "connector_id")
         .agg(F.array_sort(F.collect_list("id")).alias("raw_ids"))
     )
+
+
+# Statuses under which a connector cannot charge.
+FAULT_STATUSES = ("Faulted", "Unknown")
+
+
+def connector_fault_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive polls holding a connector in which it reported a
+    fault status: first and last batch of each run and its length in polls.
+    A poll that does not hold the connector does not break a run."""
+    ok = accepted_chargers(spark, root).where(F.col("parent_station").isNotNull() & F.col("connector_id").isNotNull())
+    faulty = F.coalesce(F.col("status").isin(*FAULT_STATUSES), F.lit(False))
+    found = spells(ok, ["parent_station", "connector_id"], "batch_id", faulty)
+    return found.select(
+        "parent_station",
+        "connector_id",
+        F.col("started_at").alias("first_batch_id"),
+        F.col("last_at").alias("last_batch_id"),
+        F.col("n_states").alias("n_polls"),
+    )

@@ -143,3 +143,23 @@ def retired_docks(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     return registry.join(seen, "source_id", "left_anti").select(*registry.columns)
+
+
+def dock_occupancy_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour of the poll: dock states seen, the share of docks with no
+    bike, the share with no free slot, and the mean bikes per dock. Shows when
+    rebalancing vans are needed."""
+    ok = accepted_bikes(spark, root)
+    counts = ok.groupBy(F.hour(batch_instant("batch_id")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("nb_bikes") == 0).alias("_empty"),
+        F.count_if(F.col("nb_empty_docks") == 0).alias("_full"),
+        F.avg("nb_bikes").alias("mean_bikes"),
+    )
+    return counts.select(
+        "hour",
+        "n_rows",
+        (F.col("_empty") / F.col("n_rows")).alias("share_empty"),
+        (F.col("_full") / F.col("n_rows")).alias("share_full"),
+        "mean_bikes",
+    )

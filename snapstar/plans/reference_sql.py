@@ -26,6 +26,8 @@ QUERIES_WITH_SQL = (
     "colliding_connector_ids",
     "unnest_properties",
     "transform_arrivals",
+    "dock_occupancy_hourly",
+    "connector_fault_streaks",
     "docks_near_closed_segments",
     "json_roundtrip_docks",
     "load_late_older_batch",

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from snapstar.session import apply_conf
+
 PROPERTY = T.StructType(
     [
         T.StructField("type_name", T.StringType()),
@@ -39,6 +41,29 @@ PLACE_POLLS = T.StructType(
     ]
 )
 
+# What the place cleaners read: the entity, its position in the file and each
+# property's key, value and modification time. Reading with this narrower
+# schema lets the Parquet reader skip the other property fields, which Spark
+# cannot prune by itself inside an array.
+CLEANER_PROPERTY = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("modified", T.StringType()),
+    ]
+)
+PLACE_POLLS_FOR_CLEANING = T.StructType(
+    [
+        T.StructField("snapshot_path", T.StringType()),
+        T.StructField("entity_pos", T.IntegerType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("common_name", T.StringType()),
+        T.StructField("additional_properties", T.ArrayType(CLEANER_PROPERTY)),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+    ]
+)
+
 ROAD_POLLS = T.StructType(
     [
         T.StructField("snapshot_path", T.StringType()),
@@ -110,10 +135,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table from ``root`` with its declared schema."""
+    """Read one input table from ``root`` with its declared schema.
+
+    Every job reads its inputs through here, so this also pins the session
+    settings the jobs assume (UTC wall clock, ANSI casts, adaptive execution).
+    """
+    apply_conf(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_places_for_cleaning(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a place table with only the fields the cleaners use."""
+    apply_conf(spark)
+    return spark.read.schema(PLACE_POLLS_FOR_CLEANING).parquet(table_path(root, name))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the cluster has
     cores (a small file is one row group, hence one task), so per-row work

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from snapstar.operators.keys import assign_dense_ids
 from snapstar.operators.merge import append_new_facts, insert_dimension, upsert_dimension, upsert_facts
 
