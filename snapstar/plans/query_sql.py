@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, over the
+"""SQL (DuckDB dialect) stating what some queries return, over the
 input tables registered as views under their own names. Tests compare each
 query with its SQL; the files sit beside this module, named by query."""
 
@@ -72,12 +72,12 @@ QUERIES_WITH_SQL = (
 _PART = re.compile(r"\{([a-z_]+)\}")
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The SQL of ``name``, with every ``{other}`` replaced by the SQL of
     ``other`` (shared steps such as the cleaners are written once)."""
     text = resources.files("snapstar.plans").joinpath(f"{name}.sql").read_text()
-    return _PART.sub(lambda m: reference_sql(m.group(1)), text)
+    return _PART.sub(lambda m: query_sql(m.group(1)), text)
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in QUERIES_WITH_SQL}
+def all_query_sql() -> dict[str, str]:
+    return {name: query_sql(name) for name in QUERIES_WITH_SQL}
