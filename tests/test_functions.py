@@ -78,3 +78,11 @@ def test_coordinates(spark):
     # One degree of latitude on the mean sphere.
     d = one(spark, haversine_m(F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(0.0)))
     assert abs(d - 111195.08) < 0.1
+
+
+def test_strict_instant_pattern(spark):
+    from snapstar.functions.timeparse import parse_instant_strict
+
+    assert one(spark, parse_instant_strict(F.lit("2026-03-01T10:00:03.123456Z"))) == datetime(2026, 3, 1, 10, 0, 3, 123456)
+    assert one(spark, parse_instant_strict(F.lit("2026-03-01T10:00:03.1234567Z"))) is None
+    assert one(spark, parse_instant_strict(F.lit("2026-03-01T10:00:03"))) is None
