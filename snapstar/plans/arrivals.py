@@ -76,6 +76,8 @@ def route_feeds(arrivals: DataFrame) -> DataFrame:
 
 
 def route_feeds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset: the distinct file paths its feed must process, with
+    announcement counts; announcements without a path are counted as errors."""
     return route_feeds(read_table(spark, root, "feed_arrivals"))
 
 
@@ -156,6 +158,8 @@ def arrival_lag(arrivals: DataFrame) -> DataFrame:
 
 
 def arrival_lag_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: how many files were announced, how many over an hour after
+    their poll time, the worst lag and how many were announced repeatedly."""
     return arrival_lag(read_table(spark, root, "feed_arrivals"))
 
 

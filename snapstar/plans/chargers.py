@@ -96,11 +96,17 @@ def station_uptime_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_station_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The charging-station dimension built from every accepted connector batch:
+    one member per parent station, name and stored position from the newest
+    batch holding it, ids ranked by (first batch, station id)."""
     empty = stars.empty(spark, stars.DIM_CHARGING_STATION)
     return stars.upsert_station_dimension(empty, accepted_chargers(spark, root))
 
 
 def upsert_connector_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The connector dimension built from every accepted connector batch: one
+    member per connector id, power and type from the newest batch holding it,
+    ids ranked by (first batch, connector id)."""
     empty = stars.empty(spark, stars.DIM_CONNECTOR)
     return stars.upsert_connector_dimension(empty, accepted_chargers(spark, root))
 

@@ -91,6 +91,8 @@ def stage_bike_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_chargers(spark: SparkSession, root: str) -> DataFrame:
+    """Stage cleaned connector rows twice (the second run replaces each batch)
+    and return the staging table: coordinates stored as decimal(8,5)."""
     wh = _warehouse(spark, "stage-chargers")
     rows = W.staged_charger_rows(clean_chargers(read_table(spark, root, "connector_polls")))
     wh.stage("staging_chargers", rows)
@@ -99,6 +101,8 @@ def stage_chargers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_roads(spark: SparkSession, root: str) -> DataFrame:
+    """Stage cleaned road rows twice under the staging column names (segment id
+    right-trimmed, coordinates as decimal(8,5)) and return the staging table."""
     wh = _warehouse(spark, "stage-roads")
     rows = W.staged_road_rows(clean_roads(read_table(spark, root, "road_polls")))
     wh.stage("staging_roads", rows)
@@ -132,18 +136,27 @@ def road_warehouse(spark: SparkSession, root: str, label: str = "road-star") ->
 
 
 def load_bike_star(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every cleaned dock batch, load the accepted ones into the bike star
+    (dimension first, then new availability changes, then purge) and return
+    the availability fact."""
     wh = bike_warehouse(spark, root)
     W.load_bike_star(wh)
     return wh.read("fct_bikes_availability_change")
 
 
 def load_charger_star(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every cleaned connector batch, load the accepted ones into the
+    charger star (station and connector dimensions, then new status changes,
+    then purge) and return the status fact."""
     wh = charger_warehouse(spark, root)
     W.load_charger_star(wh)
     return wh.read("fct_connector_availability_change")
 
 
 def load_road_star(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every cleaned road batch, load the accepted ones into the road star
+    (disruption, segment and closure-type dimensions, then the upserted
+    disrupted-segment fact, then purge) and return the fact."""
     wh = road_warehouse(spark, root)
     W.load_road_star(wh)
     return wh.read("fct_disrupted_segment")

@@ -151,16 +151,25 @@ def closure_pairs_by_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_disruption_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The disruption dimension built from every accepted road batch: category,
+    subcategory and severity from the newest batch holding each disruption,
+    ids ranked by (first batch, disruption id)."""
     empty = stars.empty(spark, stars.DIM_DISRUPTION)
     return stars.upsert_disruption_dimension(empty, accepted_roads(spark, root))
 
 
 def upsert_segment_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The street-segment dimension built from every accepted road batch: stored
+    coordinates and street name from the newest batch holding each segment
+    (id right-trimmed), ids ranked by (first batch, segment id)."""
     empty = stars.empty(spark, stars.DIM_STREET_SEGMENT)
     return stars.upsert_segment_dimension(empty, accepted_roads(spark, root))
 
 
 def insert_closure_kinds(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded closure-type dimension plus every (closure, directions) pair of
+    the accepted road batches it lacks; existing rows never change, new ids
+    follow the greatest existing one by (first batch, closure, directions)."""
     kinds = read_table(spark, root, "closure_kinds")
     return stars.insert_closure_kinds(kinds, accepted_roads(spark, root))
 
