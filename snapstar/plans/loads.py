@@ -6,10 +6,11 @@ Each job returns its result read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapstar.operators.keys import assign_dense_ids
 from snapstar.operators.snapshots import distinct_elements, tag_batch
 from snapstar.plans import warehouse as W
 from snapstar.plans.cleaning import clean_bike_points, clean_chargers, clean_roads
@@ -209,8 +210,12 @@ def load_late_older_batch(spark: SparkSession, root: str) -> DataFrame:
     a late backfill; return the dock dimension."""
     cleaned = cleaned_bikes(spark, root)
     ok = accepted_rows(cleaned, validate_bike_batches(cleaned))
-    # One row per batch: the halves are ranked over batch ids, not rows.
-    halves = ok.select("batch_id").distinct().withColumn("_half", F.ntile(2).over(Window.orderBy("batch_id")))
+    # Rank the distinct batch ids (distributed), then split at ceil(n / 2):
+    # the first half, rounded up, is the older one.
+    ranked = assign_dense_ids(ok.select("batch_id").distinct(), ["batch_id"], id_col="_rank")
+    n_batches = ranked.count()
+    older = (n_batches + 1) // 2
+    halves = ranked.select("batch_id", F.when(F.col("_rank") <= older, 1).otherwise(2).alias("_half"))
     tagged = materialize(ok.join(halves, "batch_id"), "loads")
     wh = _warehouse(spark, "late-backfill")
     wh.init_dimension("dim_bike_point", read_table(spark, root, "dock_registry"))
