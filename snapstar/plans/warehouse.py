@@ -242,7 +242,7 @@ class Warehouse:
         """Drop ``batches`` (a frame with ``batch_id``) from a staging table by
         writing its remaining rows as the next version."""
         remaining = self.read(name).join(batches.select("batch_id").distinct(), "batch_id", "left_anti")
-        return self.replace(name, materialize(remaining, "purge"))
+        return self.replace(name, remaining)
 
     def fact_days(self, name: str, days: DataFrame) -> DataFrame:
         """The fact's rows on the given days only (partition pruning)."""
@@ -306,7 +306,7 @@ def load_bike_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
     availability changes, purge loaded batches. Returns the validation report."""
     staged = wh.read("staging_bike_points")
     report = materialize(validate_bike_batches(staged), "report")
-    ok = accepted_rows(staged, report)
+    ok = materialize(accepted_rows(staged, report), "accepted")
     dim = wh.replace("dim_bike_point", stars.upsert_dock_dimension(wh.read("dim_bike_point"), ok))
     _maybe_stop(stop_after, "dimension")
     fact = wh.fact_days("fct_bikes_availability_change", ok.select(F.to_date("updated_at")))
@@ -319,7 +319,7 @@ def load_bike_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
 def load_charger_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
     staged = wh.read("staging_chargers")
     report = materialize(validate_charger_batches(staged), "report")
-    ok = accepted_rows(staged, report)
+    ok = materialize(accepted_rows(staged, report), "accepted")
     stations = wh.replace("dim_charging_station", stars.upsert_station_dimension(wh.read("dim_charging_station"), ok))
     connectors = wh.replace("dim_connector", stars.upsert_connector_dimension(wh.read("dim_connector"), ok))
     _maybe_stop(stop_after, "dimension")
@@ -333,7 +333,7 @@ def load_charger_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame
 def load_road_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
     staged = roads_from_staging(wh.read("staging_roads"))
     report = materialize(validate_road_batches(staged), "report")
-    ok = accepted_rows(staged, report)
+    ok = materialize(accepted_rows(staged, report), "accepted")
     disruptions = wh.replace("dim_disruption", stars.upsert_disruption_dimension(wh.read("dim_disruption"), ok))
     segments = wh.replace("dim_street_segment", stars.upsert_segment_dimension(wh.read("dim_street_segment"), ok))
     closures = wh.replace("dim_closure_type", stars.insert_closure_kinds(wh.read("dim_closure_type"), ok))
