@@ -26,11 +26,13 @@ from snapstar.sources.tables import read_places_for_cleaning, read_table, spread
 @dataclass(frozen=True)
 class FeedStages:
     """Cleaned rows (quarantined batches removed), the validation report of
-    every cleaned batch, and the rows of accepted batches."""
+    every cleaned batch, the rows of accepted batches, and the batches
+    quarantined because a chosen value is not an integer."""
 
     cleaned: DataFrame
     report: DataFrame
     accepted: DataFrame
+    quarantined: DataFrame
 
 
 def _stages(
@@ -45,9 +47,9 @@ def _stages(
     quarantined = stored.where(bad).select("batch_id").distinct()
     typed_rows = typed(stored).select(*columns)
     report = materialize(validate(typed_rows).join(quarantined, "batch_id", "left_anti"), f"{label}-report")
-    cleaned = typed_rows.join(report.select("batch_id"), "batch_id", "left_semi")
-    accepted = typed_rows.join(report.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    return FeedStages(cleaned, report, accepted)
+    cleaned = typed_rows.join(report.select("batch_id"), "batch_id", "left_semi").select(*columns)
+    accepted = typed_rows.join(report.where("accepted").select("batch_id"), "batch_id", "left_semi").select(*columns)
+    return FeedStages(cleaned, report, accepted, quarantined)
 
 
 def bike_stages(spark: SparkSession, root: str) -> FeedStages:
