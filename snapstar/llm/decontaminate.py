@@ -88,7 +88,7 @@ def report_contamination(spark: SparkSession, root: str) -> DataFrame:
 def _without_spans(text, spans):
     if not spans:
         return text
-    places = [m.span() for m in _WORD.finditer(text)]
+    places = [m.span() for m in _WORD.finditer(text.translate(_LOWER))]
     kept, at = [], 0
     for span in spans:
         kept.append(text[at : places[span["start"]][0]])

@@ -5,7 +5,7 @@ components are the result. The join is exact:
 
 1. One global order of all n-grams puts rare ones first. Frequencies come from a
    table of counters of fixed size, which every task fills over all texts.
-2. Two sets that reach the threshold share an n-gram among the first few of that
+2. Two sets that reach the threshold share n-grams among the first few of that
    order. Texts are therefore joined on these n-grams to their smallest holder,
    and the components of that graph are the groups in which links are possible.
 3. Each group's sets are stored in a prefix tree and probed with all sets of the
@@ -19,6 +19,7 @@ Sets and n-grams are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapstar.llm.words import SPACED, mix, ngrams, word_hashes
+from snapstar.llm.words import SPACED, distinct, mix, ngrams, word_hashes
 from snapstar.operators.graph import connected_components
 from snapstar.sources.storage import materialize
 
@@ -84,7 +85,7 @@ def _text_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     for _, bounds, hashes in word_hashes(column, SPACED):
         for a, b in zip(bounds[:-1], bounds[1:]):
             grams = ngrams(hashes[a:b], min(words, b - a)) if b > a else hashes[:0]
-            yield np.unique(grams)
+            yield distinct(grams)
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -154,10 +155,7 @@ def _describe(words: int, percent: int, ranks):
 
 def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(src, dst)`` between set keys, enough to connect all that are linked."""
-    holders = sets.select("set_key", F.explode("rare").alias("gram"))
-    shared = holders.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
-    touching = holders.join(shared, "gram").where("set_key != low").select(F.col("set_key").alias("src"), F.col("low").alias("dst"))
-    groups = connected_components(touching.distinct())
+    groups = connected_components(_possible_links(sets, percent))
 
     # One text stands for all that have its set.
     members = sets.join(groups, sets.set_key == groups.vertex).groupBy("set_key", "component").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
@@ -174,6 +172,33 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     return materialize(dealt.mapInArrow(_join_cells(percent), "src long, dst long"), "links")
 
 
+def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(src, dst)`` of set keys that connect all sets which may be linked.
+
+    Linked sets are of similar size, and the closer their sizes, the more of their rare
+    n-grams they share. Sets are therefore compared within pairs of size classes, and
+    only those that share enough rare n-grams there are joined to a smallest holder.
+    """
+    share = percent / 100
+    width = share**-0.5  # from one size class to the next
+    holders = sets.select("set_key", F.floor(F.log("n_shingles") / math.log(width)).cast("int").alias("own"), F.explode("rare").alias("gram"))
+    shared = holders.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
+    holders = holders.join(shared.select("gram"), "gram").distinct()
+    other = F.explode(F.sequence(F.col("own") - 3, F.col("own") + 3)).alias("other")
+    holders = holders.select("gram", "set_key", "own", other)
+    holders = holders.select("gram", "set_key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), (F.col("own") > F.col("other")).alias("upper"))
+
+    place = ["gram", "a", "b"]
+    sides = F.when(F.col("a") == F.col("b"), F.min("set_key") < F.max("set_key")).otherwise(F.min("upper") < F.max("upper"))
+    met = holders.join(holders.groupBy(*place).agg(sides.alias("met")).where("met").select(*place), place)
+    smaller, larger = F.pow(F.lit(width), "a"), F.pow(F.lit(width), F.col("b") + 1)
+    least = 1 + share * (smaller - share * larger) / (1 + share) - 1e-6
+    enough = met.groupBy("set_key", "a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("set_key", "a", "b")
+    met = materialize(met.join(enough, ["set_key", "a", "b"]).select(*place, "set_key"), "rare-ngrams")
+    lowest = met.groupBy(*place).agg(F.min("set_key").alias("low"))
+    return met.join(lowest, place).where("set_key != low").select(F.col("set_key").alias("src"), F.col("low").alias("dst")).distinct()
+
+
 def _ship(words: int):
     """The n-gram sets of the texts; a text that only shares its id is left out."""
 

@@ -12,6 +12,7 @@ then simply unseen words.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapstar.llm.words import Piece, WordRule, pieces
+from snapstar.llm.words import HashTable, Piece, WordRule, pieces
 from snapstar.sources.storage import materialize
 
 MAX_ENTRIES = 200_000
@@ -32,31 +33,23 @@ LETTERS = WordRule(lambda c: c < 0x80 and not 97 <= c <= 122)
 
 @dataclass
 class LanguageModel:
-    """Sorted hashes of words (size 0) and n-grams by size, each with a row of log
-    frequencies; row -1 is for what the model lacks."""
+    """Known words (size 0) and n-grams by size, each with a row of log frequencies in
+    the languages; the last row is for what the model lacks."""
 
     languages: list[str]
-    hashes: dict[int, np.ndarray]
+    known: dict[int, HashTable]
     scores: dict[int, np.ndarray]
 
-    def lookup(self, size: int, hashes: np.ndarray) -> np.ndarray:
-        """Row of each hash, or -1."""
-        known = self.hashes[size]
-        if not len(known):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        return np.where(known[at] == hashes, at, -1)
-
     def score_words(self, piece: Piece) -> np.ndarray:
         """Log frequency of each word of the piece in each language."""
-        rows = self.lookup(0, piece.hashes(piece.starts, piece.ends))
+        rows = self.known[0].find(piece.hashes(piece.starts, piece.ends))
         out = self.scores[0][rows]
         unseen = np.flatnonzero(rows < 0)
         for size in range(LONGEST, 0, -1):
             if not len(unseen):
                 break
             starts, ends, owners = character_runs(piece, unseen, size)
-            rows = self.lookup(size, piece.hashes(starts, ends))
+            rows = self.known[size].find(piece.hashes(starts, ends))
             owners, rows = owners[rows >= 0], rows[rows >= 0]
             counts = np.bincount(owners, minlength=len(unseen))
             for i in range(len(self.languages)):
@@ -69,10 +62,9 @@ class LanguageModel:
 def character_runs(piece: Piece, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and word (as a position in ``chosen``) of every run of ``size``
     characters within the chosen words."""
-    begins = np.flatnonzero((piece.data & 0xC0) != 0x80)  # bytes at which a UTF-8 character starts
-    begins = np.append(begins, len(piece.data))
-    first, last = np.searchsorted(begins, piece.starts[chosen]), np.searchsorted(begins, piece.ends[chosen])
-    runs = np.maximum(0, last - first - size + 1)
+    begins, index = piece.characters
+    first = index[piece.starts[chosen]]
+    runs = np.maximum(0, index[piece.ends[chosen]] - first - size + 1)
     owners = np.repeat(np.arange(len(chosen)), runs)
     at = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + first[owners]
     return begins[at], begins[at + size], owners
@@ -89,16 +81,17 @@ def train(labelled: DataFrame) -> LanguageModel:
     sums = {r["size"]: np.array(r[2:], float) for r in counts.groupBy("size").agg(F.count("*"), *[F.sum(f"n{i}") for i in range(len(languages))]).collect()}
     least = _least_counts(counts.groupBy((F.col("size") > 0).alias("gram"), "total").count().collect())
     kept = counts.where(F.when(F.col("size") > 0, F.col("total") >= least[True]).otherwise(F.col("total") >= least[False]))
-    table = kept.drop("total").toPandas().sort_values("hash").to_numpy(np.int64)
-    hashes, scores = {}, {}
+    table = kept.drop("total").toPandas().to_numpy(np.int64)
+    known, scores = {}, {}
     for size in range(LONGEST + 1):
         own = table[table[:, 0] == size]
-        order = np.argsort(own[:, 1].view(np.uint64) if len(own) else own[:, 1])
-        hashes[size] = np.ascontiguousarray(own[order, 1]).view(np.uint64)
+        hashes = np.ascontiguousarray(own[:, 1]).view(np.uint64)
+        order = np.argsort(hashes)
+        known[size] = HashTable(hashes[order])
         frequency = (np.vstack([own[order, 2:], np.zeros((1, len(languages)))]) + 0.5) / (sums.get(size, np.ones(len(languages))) + 1)
         scores[size] = np.log(frequency)
         scores[size][-1] = 0
-    return LanguageModel(languages, hashes, scores)
+    return LanguageModel(languages, known, scores)
 
 
 def _least_counts(histogram: list) -> dict[bool, int]:
@@ -116,45 +109,30 @@ def _least_counts(histogram: list) -> dict[bool, int]:
 
 
 def _count(languages: list[str]):
-    def packed(parts):
-        keys = np.concatenate([k for k, _ in parts])
-        order = np.lexsort((keys["hash"], keys["kind"]))
-        keys, counts = keys[order], np.concatenate([n for _, n in parts])[order]
-        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        return keys[new], np.add.reduceat(counts, new)
-
-    def rows(keys, counts):
-        size, language = np.divmod(keys["kind"], len(languages))
-        return pa.RecordBatch.from_arrays([pa.array(size, pa.int32()), pa.array(keys["hash"].view(np.int64)), pa.array(language, pa.int32()), pa.array(counts)], ["size", "hash", "language", "n"])
-
-    def keyed(size, language, hashes, counts):
-        keys = np.empty(len(hashes), [("hash", np.uint64), ("kind", np.int64)])
-        keys["hash"], keys["kind"] = hashes, size * len(languages) + language
-        return keys, counts
+    def rows(size, language, parts):
+        hashes, counts = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        columns = [np.full(len(new), size, np.int32), hashes[new].view(np.int64), np.full(len(new), language, np.int32), np.add.reduceat(counts[order], new)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["size", "hash", "language", "n"])
 
     def run(batches):
-        parts, held = [], 0
+        found, held = defaultdict(list), 0
         for batch in batches:
             tongues = np.array([languages.index(x) for x in batch.column("lang").to_pylist()])
-            for language in np.unique(tongues):
+            for language in np.unique(tongues).tolist():
                 texts = batch.column("text").filter(pa.array(tongues == language))
                 for piece in pieces(texts, LETTERS):
-                    hashes, first, times = np.unique(piece.hashes(piece.starts, piece.ends), return_index=True, return_counts=True)
-                    parts.append(keyed(0, language, hashes, times))
-                    held += len(hashes)
-                    for size in range(1, LONGEST + 1):
-                        starts, ends, owners = character_runs(piece, first, size)
-                        grams, code = np.unique(piece.hashes(starts, ends), return_inverse=True)
-                        parts.append(keyed(size, language, grams, np.bincount(code, times[owners], len(grams)).astype(np.int64)))
-                        held += len(grams)
+                    for size in range(LONGEST + 1) if len(piece.starts) else ():
+                        starts, ends = character_runs(piece, np.arange(len(piece.starts)), size)[:2] if size else (piece.starts, piece.ends)
+                        counted = np.unique(piece.hashes(starts, ends), return_counts=True)
+                        found[size, language].append(counted)
+                        held += len(counted[0])
                     if held > TASK_COUNTS:
-                        parts = [packed(parts)]
-                        held = len(parts[0][0])
-                        if held > TASK_COUNTS // 2:
-                            yield rows(*parts[0])
-                            parts, held = [], 0
-        if held:
-            yield rows(*packed(parts))
+                        yield from (rows(*kind, parts) for kind, parts in found.items())
+                        found, held = defaultdict(list), 0
+        yield from (rows(*kind, parts) for kind, parts in found.items())
 
     return run
 

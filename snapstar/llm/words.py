@@ -10,6 +10,7 @@ long a text is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
@@ -79,6 +80,14 @@ class Piece:
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(rule.weight[data] * up[: len(data)], out=self._sums[1:])
 
+    @cached_property
+    def characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each UTF-8 character starts, and the first character at or after each byte."""
+        begins = (self.data & 0xC0) != 0x80
+        index = np.zeros(len(self.data) + 1, np.int64)
+        np.cumsum(begins, out=index[1:])
+        return np.append(np.flatnonzero(begins), len(self.data)), index
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of any runs of bytes; equal runs have equal hashes."""
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + np.uint64(1))
@@ -137,3 +146,31 @@ def ngrams(hashes: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         out = out * np.uint64(_BASE) + hashes[i : i + len(out)]
     return mix(out)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The hashes without repeats, sorted."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]]
+
+
+class HashTable:
+    """Finds hashes among sorted, distinct ones by their leading 20 bits."""
+
+    def __init__(self, known: np.ndarray):
+        leading = (known >> np.uint64(44)).astype(np.int64)
+        self._first = np.searchsorted(leading, np.arange(1 << 20))
+        self._depth = int(np.bincount(leading).max()) if len(known) else 0
+        self._size, self._known = len(known), np.append(known, np.zeros(self._depth, np.uint64))
+
+    def __len__(self) -> int:
+        return self._size
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among the known ones, or -1."""
+        at, found = self._first[(hashes >> np.uint64(44)).astype(np.int64)], np.full(len(hashes), -1)
+        for _ in range(self._depth):
+            same = (self._known[at] == hashes) & (at < self._size)
+            found[same] = at[same]
+            at = np.minimum(at + 1, self._size)
+        return found

@@ -25,7 +25,7 @@ def test_held_out_accuracy_with_a_whole_and_a_small_vocabulary(spark, monkeypatc
     monkeypatch.setattr(language, "MAX_ENTRIES", entries)
     docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string, lang string, lang_pred string")
     model = language.train(docs.where("doc_id % 2 = 0"))
-    assert len(model.hashes[0]) <= entries
+    assert len(model.known[0]) <= entries
     rows = language.predict(docs.where("doc_id % 2 = 1"), model, ["doc_id", "lang"]).collect()
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
     assert all(0 <= r.score <= 1 for r in rows)
@@ -36,7 +36,7 @@ def test_counts_are_those_of_the_texts(spark, monkeypatch):
     docs = spark.createDataFrame([("ab ab, é", "x"), ("ab", "y"), (None, "x"), ("ab", None)], "text string, lang string")
     model = language.train(docs)
     assert model.languages == ["x", "y"]
-    assert {n: len(h) for n, h in model.hashes.items()} == {0: 2, 1: 3, 2: 1, 3: 0, 4: 0}
+    assert {n: len(h) for n, h in model.known.items()} == {0: 2, 1: 3, 2: 1, 3: 0, 4: 0}
     common = model.scores[0][:-1].max(axis=0)
     assert np.allclose(np.exp(common), [(2 + 0.5) / (3 + 1), (1 + 0.5) / (1 + 1)])
 
