@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstar.llm.words import SPACED, distinct, mix, ngrams, word_hashes
@@ -35,7 +35,11 @@ from snapstar.sources.storage import materialize
 #: Counters of the frequency table (2^22, 16 MB a task) and the pieces it travels in.
 COUNTER_BITS, SLICES = 22, 64
 #: N-grams that a block of a large group may hold.
-BLOCK_NGRAMS = 1 << 17
+BLOCK_NGRAMS = 1 << 19
+#: Sets that hold an n-gram, up to which they are compared pair by pair.
+FEW_HOLDERS = 24
+#: Rows of a few numbers each, tens of megabytes in all.
+BROADCAST_ROWS = 1_000_000
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -77,6 +81,12 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), words=3, percent=90)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Marks a written table for broadcast if it has no more than BROADCAST_ROWS rows; a
+    larger one is joined by a shuffle."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 # --- n-gram sets ------------------------------------------------------------
 
 
@@ -160,8 +170,8 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     # One text stands for all that have its set.
     members = sets.join(groups, sets.set_key == groups.vertex).groupBy("set_key", "component").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks"))
-    members = members.join(blocks, "component").select("set_key", "component", "doc_id", "blocks")
-    found = texts.join(members, texts.doc_id.eqNullSafe(members.doc_id)).select("text", "set_key", "component", "blocks")
+    members = materialize(members.join(blocks, "component").select("set_key", "component", "doc_id", "blocks"), "members")
+    found = texts.join(broadcast_if_small(members), texts.doc_id.eqNullSafe(members.doc_id)).select("text", "set_key", "component", "blocks")
     found = found.mapInArrow(_ship(words), "component long, set_key long, blocks int, grams binary")
 
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
@@ -175,28 +185,50 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
 def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(src, dst)`` of set keys that connect all sets which may be linked.
 
-    Linked sets are of similar size, and the closer their sizes, the more of their rare
-    n-grams they share. Sets are therefore compared within pairs of size classes, and
-    only those that share enough rare n-grams there are joined to a smallest holder.
+    The closer the sizes of two linked sets, the more of their rare n-grams they share.
+    Where few sets hold an n-gram, every pair of them is counted, and pairs with too few
+    common n-grams are left out. The holders of a common n-gram, say one of a large group
+    of copies, are joined to the smallest of them instead, so pairs stay in proportion.
     """
+    holders = sets.select("set_key", F.col("n_shingles").alias("n"), F.explode("rare").alias("gram"))
+    shared = holders.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("gram")
+    holders = holders.join(broadcast_if_small(materialize(shared, "shared-ngrams")), "gram").distinct()
+    counts = holders.groupBy("gram").agg((F.count("*") > FEW_HOLDERS).alias("common"))
+    holders = holders.join(counts, "gram")
+    common = holders.groupBy("set_key").agg(F.count_if("common").alias("n_common"))
+    holders = materialize(holders.join(common, "set_key"), "rare-ngrams")
+
+    rare = holders.where("not common").select("gram", F.struct("n", "set_key", "n_common").alias("x"))
+    pairs = rare.join(rare.withColumnRenamed("x", "y"), "gram").where((F.col("x") < F.col("y")) & (100 * F.col("x.n") >= percent * F.col("y.n")))
+    pairs = pairs.groupBy("x", "y").agg(F.count("*").alias("both"))
+    enough = F.col("both") + F.least("x.n_common", "y.n_common") >= _least_common(F.col("x.n"), F.col("y.n"), percent)
+    pairs = pairs.where(enough).select(F.col("x.set_key").alias("src"), F.col("y.set_key").alias("dst"))
+    return pairs.unionByName(_stars(holders.where("common"), percent)).distinct()
+
+
+def _least_common(smaller: Column, larger: Column, percent: int) -> Column:
+    """How many of their rare n-grams two linked sets of these sizes share at least."""
     share = percent / 100
-    width = share**-0.5  # from one size class to the next
-    holders = sets.select("set_key", F.floor(F.log("n_shingles") / math.log(width)).cast("int").alias("own"), F.explode("rare").alias("gram"))
-    shared = holders.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
-    holders = holders.join(shared.select("gram"), "gram").distinct()
+    return 1 + share * (smaller - share * larger) / (1 + share) - 1e-6
+
+
+def _stars(holders: DataFrame, percent: int) -> DataFrame:
+    """Joins the holders of each n-gram to the smallest one of similar size, if they hold
+    enough n-grams in common with sets of that size."""
+    width = (percent / 100) ** -0.5  # from one size class to the next; linked sets are at most 3 apart
+    own = F.floor(F.log("n") / math.log(width)).cast("int").alias("own")
     other = F.explode(F.sequence(F.col("own") - 3, F.col("own") + 3)).alias("other")
-    holders = holders.select("gram", "set_key", "own", other)
+    holders = holders.select("gram", "set_key", own).select("gram", "set_key", "own", other)
     holders = holders.select("gram", "set_key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), (F.col("own") > F.col("other")).alias("upper"))
 
     place = ["gram", "a", "b"]
-    sides = F.when(F.col("a") == F.col("b"), F.min("set_key") < F.max("set_key")).otherwise(F.min("upper") < F.max("upper"))
-    met = holders.join(holders.groupBy(*place).agg(sides.alias("met")).where("met").select(*place), place)
-    smaller, larger = F.pow(F.lit(width), "a"), F.pow(F.lit(width), F.col("b") + 1)
-    least = 1 + share * (smaller - share * larger) / (1 + share) - 1e-6
-    enough = met.groupBy("set_key", "a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("set_key", "a", "b")
-    met = materialize(met.join(enough, ["set_key", "a", "b"]).select(*place, "set_key"), "rare-ngrams")
-    lowest = met.groupBy(*place).agg(F.min("set_key").alias("low"))
-    return met.join(lowest, place).where("set_key != low").select(F.col("set_key").alias("src"), F.col("low").alias("dst")).distinct()
+    met = F.when(F.col("a") == F.col("b"), F.min("set_key") < F.max("set_key")).otherwise(F.min("upper") < F.max("upper"))
+    holders = holders.join(holders.groupBy(*place).agg(met.alias("met")).where("met").select(*place), place)
+    least = _least_common(F.pow(F.lit(width), "a"), F.pow(F.lit(width), F.col("b") + 1), percent)
+    enough = holders.groupBy("set_key", "a", "b").agg(F.count("*").alias("both")).where(F.col("both") >= least)
+    holders = materialize(holders.join(enough, ["set_key", "a", "b"]).select(*place, "set_key"), "common-ngrams")
+    lowest = holders.groupBy(*place).agg(F.min("set_key").alias("low"))
+    return holders.join(lowest, place).where("set_key != low").select(F.col("set_key").alias("src"), F.col("low").alias("dst"))
 
 
 def _ship(words: int):

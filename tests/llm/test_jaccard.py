@@ -58,6 +58,7 @@ def test_matches_all_pairs(spark, k, percent, monkeypatch):
 def test_blocks_of_large_groups_lose_no_link(spark, monkeypatch):
     rows = made_up_texts(1, families=2, copies=40)
     monkeypatch.setattr(jaccard, "BLOCK_NGRAMS", 300)
+    monkeypatch.setattr(jaccard, "FEW_HOLDERS", 5)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, jaccard.near_duplicates(docs, 3, 90).collect()), key=str) == brute_force(rows, 3, 90)
 
