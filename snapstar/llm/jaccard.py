@@ -201,17 +201,15 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     rare = holders.where("not common").select("gram", F.struct("n", "set_key", "n_common").alias("x"))
     pairs = rare.join(rare.withColumnRenamed("x", "y"), "gram").where((F.col("x") < F.col("y")) & (100 * F.col("x.n") >= percent * F.col("y.n")))
     pairs = pairs.groupBy("x", "y").agg(F.count("*").alias("both"))
-    enough = F.col("both") + F.least("x.n_common", "y.n_common") >= _least_common(F.col("x.n"), F.col("y.n"), percent)
+    # A set's rare n-grams are its first n - ceil(share * n) + 1 in the order; the overlap
+    # of a linked pair can miss no more of them than the larger set has others.
+    overlap = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent) - 1e-9)
+    least = overlap + 1 - F.ceil(percent * F.col("y.n") / 100 - 1e-9)
+    enough = F.col("both") + F.least("x.n_common", "y.n_common") >= least
     pairs = pairs.where(enough).select(F.col("x.set_key").alias("src"), F.col("y.set_key").alias("dst"))
     return pairs.unionByName(_stars(holders.where("common"), percent)).distinct()
 
 
-def _least_common(smaller: Column, larger: Column, percent: int) -> Column:
-    """How many of their rare n-grams two linked sets of these sizes share at least."""
-    share = percent / 100
-    return 1 + share * (smaller - share * larger) / (1 + share) - 1e-6
-
-
 def _stars(holders: DataFrame, percent: int) -> DataFrame:
     """Joins the holders of each n-gram to the smallest one of similar size, if they hold
     enough n-grams in common with sets of that size."""
@@ -224,7 +222,9 @@ def _stars(holders: DataFrame, percent: int) -> DataFrame:
     place = ["gram", "a", "b"]
     met = F.when(F.col("a") == F.col("b"), F.min("set_key") < F.max("set_key")).otherwise(F.min("upper") < F.max("upper"))
     holders = holders.join(holders.groupBy(*place).agg(met.alias("met")).where("met").select(*place), place)
-    least = _least_common(F.pow(F.lit(width), "a"), F.pow(F.lit(width), F.col("b") + 1), percent)
+    share = percent / 100  # the bound of single pairs, for the smallest and largest set of the classes
+    smallest, largest = F.pow(F.lit(width), "a"), F.pow(F.lit(width), F.col("b") + 1)
+    least = share * (smallest - share * largest) / (1 + share) - 1e-6
     enough = holders.groupBy("set_key", "a", "b").agg(F.count("*").alias("both")).where(F.col("both") >= least)
     holders = materialize(holders.join(enough, ["set_key", "a", "b"]).select(*place, "set_key"), "common-ngrams")
     lowest = holders.groupBy(*place).agg(F.min("set_key").alias("low"))
