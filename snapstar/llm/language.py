@@ -43,7 +43,7 @@ class LanguageModel:
     def score_words(self, piece: Piece) -> np.ndarray:
         """Log frequency of each word of the piece in each language."""
         rows = self.known[0].find(piece.hashes(piece.starts, piece.ends))
-        out = self.scores[0][rows]
+        out = self.scores[0][rows].astype(np.float64)
         unseen = np.flatnonzero(rows < 0)
         for size in range(LONGEST, 0, -1):
             if not len(unseen):
@@ -89,7 +89,7 @@ def train(labelled: DataFrame) -> LanguageModel:
         order = np.argsort(hashes)
         known[size] = HashTable(hashes[order])
         frequency = (np.vstack([own[order, 2:], np.zeros((1, len(languages)))]) + 0.5) / (sums.get(size, np.ones(len(languages))) + 1)
-        scores[size] = np.log(frequency)
+        scores[size] = np.log(frequency).astype(np.float32)
         scores[size][-1] = 0
     return LanguageModel(languages, known, scores)
 
@@ -113,7 +113,7 @@ def _count(languages: list[str]):
         hashes, counts = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(hashes)
         hashes = hashes[order]
-        new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
         columns = [np.full(len(new), size, np.int32), hashes[new].view(np.int64), np.full(len(new), language, np.int32), np.add.reduceat(counts[order], new)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["size", "hash", "language", "n"])
 

@@ -159,7 +159,7 @@ class HashTable:
 
     def __init__(self, known: np.ndarray):
         leading = (known >> np.uint64(44)).astype(np.int64)
-        self._first = np.searchsorted(leading, np.arange(1 << 20))
+        self._first = np.searchsorted(leading, np.arange(1 << 20)).astype(np.int32)
         self._depth = int(np.bincount(leading).max()) if len(known) else 0
         self._size, self._known = len(known), np.append(known, np.zeros(self._depth, np.uint64))
 
