@@ -15,7 +15,6 @@ from snapstar.functions.text import (
     before_last,
     blank_to_null,
     is_integer_text,
-    snake_case,
     snake_case_column,
     strip_token,
     to_int_or_null,
@@ -38,7 +37,6 @@ __all__ = [
     "is_integer_text",
     "parse_instant",
     "round_coord",
-    "snake_case",
     "snake_case_column",
     "staging_path",
     "stamp_from_path",

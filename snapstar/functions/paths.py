@@ -42,7 +42,7 @@ def feed_from_path(path: Column | str) -> Column:
 
 def feed_from_uri(uri: Column | str, root: str = "store://transit-lake/") -> Column:
     """The feed of a dataset URI: the segment right after the lake root."""
-    rest = F.when(_col(uri).startswith(root), F.substring(_col(uri), len(root) + 1, 1 << 30))
+    rest = F.when(_col(uri).startswith(root), F.substr(_col(uri), F.lit(len(root) + 1)))
     return F.substring_index(rest, "/", 1)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Date, 'T', time, optional fraction of 1 to 6 digits (microseconds at most),
 # then 'Z' or an offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +23,7 @@ def parse_instant(c: Column | str) -> Column:
     parser rejects malformed digits.
     """
     text = _col(c)
-    shaped = (F.substring(text, 11, 1) == "T") & (text.endswith("Z") | text.rlike(r"[+-]\d{2}:?\d{2}$"))
+    shaped = (F.substring(text, 11, 1) == "T") & (text.endswith("Z") | text.rlike(r"T.*[+-]\d{2}(:?\d{2})?$"))
     return F.when(shaped, F.try_to_timestamp(text))
 
 

@@ -15,12 +15,11 @@ element, so the only shuffle is one aggregate keyed by the entity.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapstar.functions.text import snake_case
 from snapstar.functions.timeparse import parse_instant
 
 PROPS = "additional_properties"
@@ -81,7 +80,7 @@ def latest_modified(df: DataFrame, group: Sequence[str] = ("batch_id",)) -> Data
     )
 
 
-def entity_partials(df: DataFrame, keys: Sequence[str], group: Sequence[str] = ("batch_id",)) -> DataFrame:
+def entity_partials(df: DataFrame, keys: Mapping[str, str], group: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Per entity (``group`` + id, name, lat, lon): for each declared key the
     first non-null value as a (position, value) pair, the greatest
     ``modified`` and whether any element had properties.
@@ -91,7 +90,7 @@ def entity_partials(df: DataFrame, keys: Sequence[str], group: Sequence[str] = (
     the same result as the whole file.
     """
     group = list(group)
-    cols = {k: snake_case(k) for k in keys}
+    cols = dict(keys)
     elements = df.where(F.col("id").isNotNull()).select(
         *group,
         "entity_pos",
@@ -112,10 +111,10 @@ def entity_partials(df: DataFrame, keys: Sequence[str], group: Sequence[str] = (
     )
 
 
-def merge_partials(partials: DataFrame, keys: Sequence[str], group: Sequence[str] = ("batch_id",)) -> DataFrame:
+def merge_partials(partials: DataFrame, keys: Mapping[str, str], group: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Combine partials of the same entity."""
     group = list(group)
-    cols = [snake_case(k) for k in keys]
+    cols = list(keys.values())
     return partials.groupBy(*group, *ENTITY).agg(
         F.max("_has_props").alias("_has_props"),
         F.max("_m").alias("_m"),
@@ -124,14 +123,14 @@ def merge_partials(partials: DataFrame, keys: Sequence[str], group: Sequence[str
 
 
 def finish_entities(
-    partials: DataFrame, keys: Sequence[str], group: Sequence[str] = ("batch_id",), with_updated_at: bool = True
+    partials: DataFrame, keys: Mapping[str, str], group: Sequence[str] = ("batch_id",), with_updated_at: bool = True
 ) -> DataFrame:
     """Wide entity rows from merged partials: one text column per declared
     key; entities with a null name or position, or without any property, are
     dropped. ``updated_at`` is the greatest ``modified`` over all entities
     sharing the id in the group, dropped ones included."""
     group = list(group)
-    cols = [snake_case(k) for k in keys]
+    cols = list(keys.values())
     wide = partials.select(*group, *ENTITY, "_has_props", "_m", *[F.col(f"_f_{c}.v").alias(c) for c in cols])
     if with_updated_at:
         wide = wide.withColumn("updated_at", F.max("_m").over(Window.partitionBy(*group, "id")))
@@ -143,13 +142,13 @@ def finish_entities(
 
 def pivot_first(
     df: DataFrame,
-    keys: Sequence[str],
+    keys: Mapping[str, str],
     group: Sequence[str] = ("batch_id",),
     with_updated_at: bool = True,
 ) -> DataFrame:
     """One wide row per entity (``group`` + id, name, lat, lon).
 
-    Columns are the snake-cased declared ``keys``, each holding the first
+    ``keys`` maps each declared key to its column, each holding the first
     non-null value in file order (element position, then list position).
     Entities with a null id, name or position, or with no property in any of
     their elements, are dropped. With ``with_updated_at`` the row also gets

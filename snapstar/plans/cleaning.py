@@ -83,7 +83,7 @@ def _drop_quarantined(df: DataFrame, bad: Column) -> DataFrame:
 
 def bike_points_wide(polls: DataFrame) -> DataFrame:
     """Dock entities with their kept counts still as text, plus ``updated_at``."""
-    return pivot_first(tag_batch(polls), BIKE_POINTS.kept_keys)
+    return pivot_first(tag_batch(polls), BIKE_POINTS.kept_columns)
 
 
 def typed_bikes(wide: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def clean_bike_points(polls: DataFrame) -> DataFrame:
 
 
 def chargers_wide(polls: DataFrame) -> DataFrame:
-    return pivot_first(tag_batch(polls), CHARGERS.kept_keys)
+    return pivot_first(tag_batch(polls), CHARGERS.kept_columns)
 
 
 def _power_text(c: str = "power") -> Column:

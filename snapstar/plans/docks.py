@@ -138,7 +138,7 @@ def retired_docks(spark: SparkSession, root: str) -> DataFrame:
     seen = (
         read_table(spark, root, "dock_polls")
         .where(F.col("id").rlike(r"^BikePoints_[0-9]+$"))
-        .select(F.substring(F.col("id"), len("BikePoints_") + 1, 64).try_cast("int").alias("source_id"))
+        .select(F.substring_index("id", "_", -1).try_cast("int").alias("source_id"))
         .where(F.col("source_id").isNotNull())
         .distinct()
     )

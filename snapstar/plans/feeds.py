@@ -7,6 +7,25 @@ from dataclasses import dataclass, field
 
 from snapstar.functions.geo import round_coord
 
+# The column that each declared property key is cleaned into.
+KEY_COLUMNS = {
+    "NbBikes": "nb_bikes",
+    "NbEmptyDocks": "nb_empty_docks",
+    "NbDocks": "nb_docks",
+    "NbStandardBikes": "nb_standard_bikes",
+    "NbEBikes": "nb_e_bikes",
+    "TerminalName": "terminal_name",
+    "Installed": "installed",
+    "Locked": "locked",
+    "InstallDate": "install_date",
+    "RemovalDate": "removal_date",
+    "Temporary": "temporary",
+    "ParentStation": "parent_station",
+    "Status": "status",
+    "ConnectorType": "connector_type",
+    "Power": "power",
+}
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -19,6 +38,11 @@ class FeedSpec:
     staging_key: tuple[str, ...] = ()
     length_limits: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def kept_columns(self) -> dict[str, str]:
+        """The column of each kept key."""
+        return {key: KEY_COLUMNS[key] for key in self.kept_keys}
+
     @property
     def declared_keys(self) -> tuple[str, ...]:
         return self.dropped_keys + self.kept_keys

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from snapstar.plans import cleaning
 from snapstar.plans.validation import validate_bike_batches, validate_charger_batches, validate_road_batches
 from snapstar.sources.storage import materialize
-from snapstar.sources.tables import read_places_for_cleaning, read_table, spread
+from snapstar.sources.tables import read_places_for_cleaning, read_table
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def _stages(
 
 
 def bike_stages(spark: SparkSession, root: str) -> FeedStages:
-    wide = cleaning.bike_points_wide(spread(read_places_for_cleaning(spark, root, "dock_polls")))
+    wide = cleaning.bike_points_wide(read_places_for_cleaning(spark, root, "dock_polls"))
     return _stages(
         wide, cleaning.bike_count_is_bad(), cleaning.typed_bikes, cleaning.BIKE_COLUMNS, validate_bike_batches,
         "dock-entities",
@@ -61,7 +61,7 @@ def bike_stages(spark: SparkSession, root: str) -> FeedStages:
 
 
 def charger_stages(spark: SparkSession, root: str) -> FeedStages:
-    wide = cleaning.chargers_wide(spread(read_places_for_cleaning(spark, root, "connector_polls")))
+    wide = cleaning.chargers_wide(read_places_for_cleaning(spark, root, "connector_polls"))
     return _stages(
         wide, cleaning.power_is_bad(), cleaning.typed_chargers, cleaning.CHARGER_COLUMNS, validate_charger_batches,
         "connector-entities",

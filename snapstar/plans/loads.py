@@ -82,7 +82,7 @@ def stage_bike_points(spark: SparkSession, root: str) -> DataFrame:
     """Stage cleaned dock rows twice (the second run replaces each batch),
     export staging as CSV and read it back by position."""
     wh = _warehouse(spark, "stage-bikes")
-    rows = W.staged_bike_rows(clean_bike_points(read_table(spark, root, "dock_polls")))
+    rows = materialize(W.staged_bike_rows(clean_bike_points(read_table(spark, root, "dock_polls"))), "cleaned")
     wh.stage("staging_bike_points", rows)
     wh.stage("staging_bike_points", rows)
     staged = wh.read("staging_bike_points")
@@ -95,7 +95,7 @@ def stage_chargers(spark: SparkSession, root: str) -> DataFrame:
     """Stage cleaned connector rows twice (the second run replaces each batch)
     and return the staging table: coordinates stored as decimal(8,5)."""
     wh = _warehouse(spark, "stage-chargers")
-    rows = W.staged_charger_rows(clean_chargers(read_table(spark, root, "connector_polls")))
+    rows = materialize(W.staged_charger_rows(clean_chargers(read_table(spark, root, "connector_polls"))), "cleaned")
     wh.stage("staging_chargers", rows)
     wh.stage("staging_chargers", rows)
     return wh.read("staging_chargers")
@@ -105,7 +105,7 @@ def stage_roads(spark: SparkSession, root: str) -> DataFrame:
     """Stage cleaned road rows twice under the staging column names (segment id
     right-trimmed, coordinates as decimal(8,5)) and return the staging table."""
     wh = _warehouse(spark, "stage-roads")
-    rows = W.staged_road_rows(clean_roads(read_table(spark, root, "road_polls")))
+    rows = materialize(W.staged_road_rows(clean_roads(read_table(spark, root, "road_polls"))), "cleaned")
     wh.stage("staging_roads", rows)
     wh.stage("staging_roads", rows)
     return wh.read("staging_roads")

@@ -20,11 +20,12 @@ from snapstar.sources.storage import materialize
 POLL_MINUTES = 30
 
 
-def dock_location_clusters(spark: SparkSession, root: str, docks_per_area: int = 2, seed: int = 7) -> DataFrame:
+def dock_location_clusters(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """Group the docks of the loaded dimension into service areas with
     k-means on a local flat projection of their positions.
 
-    The number of areas is ``round(sqrt(n / docks_per_area))``, at least 1.
+    The number of areas is ``round(sqrt(n / 2))`` for n docks, at least 2, where n
+    counts distinct places; docks that share one place make one area.
     Returns each dock with its area, the area's centre and size, and the
     dock's distance to that centre.
     """
@@ -33,9 +34,8 @@ def dock_location_clusters(spark: SparkSession, root: str, docks_per_area: int =
         "source_id", "common_name", F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon")
     )
     docks = materialize(positions, "dock-positions")
-    stats = docks.agg(F.count(F.lit(1)).alias("n"), F.avg("lat").alias("lat0")).collect()[0]
+    stats = docks.agg(F.count_distinct("lat", "lon").alias("n"), F.avg("lat").alias("lat0")).collect()[0]
     n, lat0 = int(stats["n"]), float(stats["lat0"] or 0.0)
-    k = max(1, min(n, round(math.sqrt(n / docks_per_area)))) if n else 1
     scale = math.cos(math.radians(lat0))
     features = VectorAssembler(inputCols=["y", "x"], outputCol="features").transform(
         docks.withColumns({"y": F.col("lat"), "x": F.col("lon") * F.lit(scale)})
@@ -43,8 +43,9 @@ def dock_location_clusters(spark: SparkSession, root: str, docks_per_area: int =
     if n < 2:
         areas = features.withColumn("area_id", F.lit(0))
     else:
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="area_id").fit(features)
-        areas = model.transform(features)
+        # Random starts among distinct places always give as many centres as asked for.
+        kmeans = KMeans(k=max(2, round(math.sqrt(n / 2))), initMode="random", seed=seed, featuresCol="features", predictionCol="area_id")
+        areas = kmeans.fit(features.dropDuplicates(["lat", "lon"])).transform(features)
     centres = areas.groupBy("area_id").agg(
         F.avg("lat").alias("area_lat"), F.avg("lon").alias("area_lon"), F.count(F.lit(1)).alias("area_docks")
     )

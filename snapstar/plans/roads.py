@@ -196,8 +196,8 @@ def segment_network_components(spark: SparkSession, root: str) -> DataFrame:
     edges = ends.select(F.concat(F.lit("\u0001"), F.col("segment")).alias("src"), F.col("point").alias("dst"))
     labels = connected_components(edges)
     segments = labels.where(F.col("vertex").startswith("\u0001")).select(
-        F.substring("vertex", 2, 1 << 20).alias("disrupted_road_id"),
-        F.substring("component", 2, 1 << 20).alias("component_id"),
+        F.substr("vertex", F.lit(2)).alias("disrupted_road_id"),
+        F.substr("component", F.lit(2)).alias("component_id"),
     )
     sizes = segments.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return segments.join(sizes, "component_id").select("disrupted_road_id", "component_id", "component_size")

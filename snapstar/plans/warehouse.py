@@ -198,8 +198,8 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's next version and return it read back."""
         spec = TABLES[name]
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
+        # An interrupted write leaves an unfinished version, whose number is not used again.
+        nxt = 1 + max((int(d[2:]) for d in child_dirs(self.spark, self.path(name)) if d.startswith("v=")), default=0)
         out = self._prepare(spec, df)
         if spec.partition_by:
             # One file per partition value where it fits; adaptive execution
@@ -221,10 +221,17 @@ class Warehouse:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(name))
 
-    def stage(self, name: str, df: DataFrame) -> None:
+    def stage(self, name: str, df: DataFrame, batches: DataFrame | None = None) -> None:
         """Write cleaned batches to staging, replacing any earlier copy of
-        each batch present in ``df`` and leaving other batches alone."""
+        each batch present in ``df`` and leaving other batches alone.
+        ``batches`` (a frame with ``batch_id``) names all batches that are
+        staged again; those of which ``df`` has no rows lose their earlier copy."""
         spec = TABLES[name]
+        if batches is not None and self.exists(name):
+            emptied = batches.select("batch_id").distinct().join(df.select("batch_id"), "batch_id", "left_anti")
+            emptied = materialize(emptied.join(self.read(name).select("batch_id"), "batch_id", "left_semi"), "emptied")
+            if not emptied.isEmpty():
+                self.purge(name, emptied)
         where = self.current_path(name)
         if where is None:
             self.replace(name, df)

@@ -1,5 +1,5 @@
 """CSV export of staging tables and the positional read-back a bulk loader
-does: header skipped, columns bound by position, empty fields read as null."""
+does: header skipped, columns bound by position. Null is written as \\N, which keeps it apart from ''."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "emptyValue": "",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",

@@ -148,14 +148,3 @@ def read_places_for_cleaning(spark: SparkSession, root: str, name: str) -> DataF
     """Read a place table with only the fields the cleaners use."""
     apply_conf(spark)
     return spark.read.schema(PLACE_POLLS_FOR_CLEANING).parquet(table_path(root, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has
-    cores (a small file is one row group, hence one task), so per-row work
-    after it runs in parallel. Large inputs already have enough splits and
-    pass through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

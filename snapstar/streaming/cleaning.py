@@ -117,7 +117,7 @@ class IncrementalCleaner:
 
 
 def dock_cleaner(root: str) -> IncrementalCleaner:
-    keys = BIKE_POINTS.kept_keys
+    keys = BIKE_POINTS.kept_columns
     return IncrementalCleaner(
         root,
         to_partials=lambda rows: entity_partials(rows, keys),
@@ -127,7 +127,7 @@ def dock_cleaner(root: str) -> IncrementalCleaner:
 
 
 def connector_cleaner(root: str) -> IncrementalCleaner:
-    keys = CHARGERS.kept_keys
+    keys = CHARGERS.kept_columns
     return IncrementalCleaner(
         root,
         to_partials=lambda rows: entity_partials(rows, keys),

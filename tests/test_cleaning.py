@@ -20,29 +20,22 @@ def by_id(rows):
     return {r["bike_point_id"]: r for r in rows}
 
 
-def test_bike_cleaner_values_and_names(spark):
-    rows = [place(P1, 0, "BikePoints_2", "River Street , Clerkenwell", 51.52, -0.10, dock_props(NbEBikes="4"))]
-    out = by_id(clean_bike_points(places_df(spark, rows)).collect())
-    r = out[2]
-    assert r["common_name"] == "River Street , Clerkenwell"
-    assert (r["nb_bikes"], r["nb_e_bikes"], r["nb_docks"]) == (5, 4, 20)
-    assert r["batch_id"] == "260302T000000"
+def test_bike_cleaner_keeps_names_as_they_are(spark):
+    name = "Kestrel  Wharf (Söder) "
+    rows = [place(P1, 4, "BikePoints_815", name, 51.47, 0.02, dock_props(NbBikes="11", NbDocks="31"))]
+    [r] = clean_bike_points(places_df(spark, rows)).collect()
+    assert (r["bike_point_id"], r["common_name"], r["batch_id"]) == (815, name, "260302T000000")
+    assert (r["nb_bikes"], r["nb_docks"], r["nb_e_bikes"]) == (11, 31, 2)
 
 
 def test_first_non_null_value_and_latest_modified(spark):
-    props = [
-        prop("NbBikes", None),
-        prop("NbBikes", "7"),
-        prop("NbBikes", "9"),
-        *[prop(k, v) for k, v in COUNTS if k != "NbBikes"],
-        # The newest modification is on a dropped key; it still counts.
-        prop("TerminalName", "001", "2026-03-01T11:09:21.557Z"),
-        prop("Installed", "true", "2026-03-01T11:09:21.5Z"),
-    ]
-    rows = [place(P1, 0, "BikePoints_1", "Dock", 51.5, -0.1, props)]
-    r = clean_bike_points(places_df(spark, rows)).collect()[0]
-    assert r["nb_bikes"] == 7
-    assert r["updated_at"] == datetime(2026, 3, 1, 11, 9, 21, 557000)
+    others = [prop(k, v, "2026-02-27T23:59:58Z") for k, v in COUNTS if k != "NbDocks"]
+    repeated = [prop("NbDocks", None), prop("NbDocks", "18"), prop("NbDocks", "27")]
+    # The latest instant stands on a key that is not kept, with the shorter fraction.
+    unkept = [prop("Locked", "false", "2026-03-01T18:40:07.061Z"), prop("Temporary", "false", "2026-03-01T18:40:07.3Z")]
+    [r] = clean_bike_points(places_df(spark, [place(P1, 0, "BikePoints_9", "Dock", 51.5, -0.1, others + repeated + unkept)])).collect()
+    assert r["nb_docks"] == 18
+    assert r["updated_at"] == datetime(2026, 3, 1, 18, 40, 7, 300000)
 
 
 def test_dropped_entities_and_blank_counts(spark):
@@ -83,26 +76,24 @@ def test_relanded_file_and_renamed_duplicate(spark):
     assert report["key_violations"] == 1 and not report["accepted"]
 
 
-def test_charger_cleaner(spark):
+def connector(pos, number, power, **modified):
+    """A connector of the made-up station QK9, whose address holds the word Connector."""
+    values = {"ParentStation": "ChargePointVR-QK9", "Status": "Charging", "ConnectorType": "Type 2", "Power": power, "LastUpdated": "-"}
+    props = [prop(k, v, modified.get(k, "2026-02-20T00:00:00Z")) for k, v in values.items()]
     path = "chargers/raw/2026-03-02/20260302T000000.json"
-    props = [
-        prop("ParentStation", "ChargePointESB-UT05X7"),
-        prop("Status", "Available", "2026-03-01T10:04:36.52Z"),
-        prop("ConnectorType", "CCS"),
-        prop("Power", "43 kW"),
-        prop("LastUpdated", "x", "2026-03-01T11:09:21.557Z"),
-    ]
-    rows = [
-        place(path, 0, "EsbChargePoint_ChargePointESB-UT05X7-3", "21 Bridge Road Station UT05X7 Connector 3", 51.5, -0.1, props)
-    ]
-    r = clean_chargers(places_df(spark, rows)).collect()[0]
-    assert r["connector_id"] == "UT05X7-3"
-    assert r["station_name"] == "21 Bridge Road Station UT05X7"
-    assert r["power_kw"] == 43
-    assert r["updated_at"] == datetime(2026, 3, 1, 11, 9, 21, 557000)
-    bad = rows + [place(path, 1, "X_ChargePointESB-UT05X7-4", "A Station UT05X7 Connector 4", 51.5, -0.1,
-                        [prop("Power", "7.4kW"), prop("Status", "Available")])]
-    assert clean_chargers(places_df(spark, bad)).count() == 0
+    return place(path, pos, f"VoltRow_ChargePointVR-QK9-{number}", f"Connector Yard 5 Station QK9 Connector {number}", 51.6, 0.1, props)
+
+
+def test_charger_ids_names_units_and_instants(spark):
+    rows = [connector(0, 12, "150 kW", Status="2026-03-01T05:00:00.9Z", LastUpdated="2026-03-01T05:00:01Z"), connector(1, 2, "7kW")]
+    found = {r["connector_id"]: r for r in clean_chargers(places_df(spark, rows)).collect()}
+    assert {i: r["power_kw"] for i, r in found.items()} == {"QK9-12": 150, "QK9-2": 7}
+    assert {r["station_name"] for r in found.values()} == {"Connector Yard 5 Station QK9"}
+    assert found["QK9-12"]["updated_at"] == datetime(2026, 3, 1, 5, 0, 1)
+
+
+def test_fractional_power_quarantines_the_batch(spark):
+    assert clean_chargers(places_df(spark, [connector(0, 1, "22kW"), connector(1, 2, "3.6kW")])).count() == 0
 
 
 def test_station_ambiguity(spark):
@@ -116,18 +107,14 @@ def test_station_ambiguity(spark):
     assert report["ambiguous_stations"] == 1 and not report["accepted"]
 
 
-def test_road_cleaner_both_spellings(spark):
+def test_road_ids_of_both_spellings_and_repeated_records(spark):
     path = "roads/raw/2026-03-11/20260311T000000.json"
-    common = dict(street_name="HIGH ST ", closure="Closed", directions="Both directions", severity="Moderate",
-                  category="Works", sub_category="Utility works", start_lat=51.5, start_lon=-0.1, end_lat=51.6,
-                  end_lon=-0.2, start_date_time="2026-03-01T10:00:00Z", end_date_time=None)
-    rows = [
-        road(path, 0, distrupted_street_id="TIMS-21344046186", disruption_id="TIMS-213440", **common),
-        road(path, 1, disrupted_street_id="TIMS-21344046187", disruption_id="TIMS-213440", **common),
-        road(path, 1, disrupted_street_id="TIMS-21344046187", disruption_id="TIMS-213440", **common),  # re-landed
-        road(path, 2, distrupted_street_id="TIMS-21344046186", disruption_id="TIMS-213440", **common),  # listed twice
-    ]
-    out = clean_roads(roads_df(spark, rows)).orderBy("disrupted_road_id").collect()
-    assert [r["disrupted_road_id"] for r in out] == ["TIMS-21344046186", "TIMS-21344046186", "TIMS-21344046187"]
-    assert out[0]["disruption_id"] == 213440
-    assert out[0]["end_date_time"] is None and out[0]["start_date_time"] == datetime(2026, 3, 1, 10, 0)
+
+    def record(pos, column, number):
+        return road(path, pos, **{column: f"TIMS-{number:012d}"}, disruption_id="TIMS-88", closure="Open", start_date_time="2026-02-11T22:15:00+01")
+
+    old, new = record(0, "distrupted_street_id", 5), record(1, "disrupted_street_id", 6)
+    listed_again = record(7, "distrupted_street_id", 5)  # a row of its own, unlike a re-landed copy
+    found = clean_roads(roads_df(spark, [old, new, new, listed_again])).collect()
+    assert sorted(r["disrupted_road_id"] for r in found) == ["TIMS-000000000005"] * 2 + ["TIMS-000000000006"]
+    assert {(r["disruption_id"], r["start_date_time"], r["end_date_time"]) for r in found} == {(88, datetime(2026, 2, 11, 21, 15), None)}

@@ -11,7 +11,6 @@ from snapstar.functions import (
     haversine_m,
     parse_instant,
     round_coord,
-    snake_case,
     snake_case_column,
     staging_path,
     to_int_or_null,
@@ -37,21 +36,21 @@ def test_feed_from_uri(spark):
 
 
 def test_snake_case_rules(spark):
-    assert snake_case("NbEBikes") == "nb_e_bikes"
-    assert snake_case("ParentStation") == "parent_station"
-    assert snake_case("TerminalName") == "terminal_name"
-    for key in ["NbEBikes", "ParentStation", "ABCDef", "Nb2Bikes", "lower"]:
-        assert one(spark, snake_case_column(F.lit(key))) == snake_case(key)
+    names = {"NbEBikes": "nb_e_bikes", "ABCDef": "abc_def", "Dock2Gate": "dock2_gate", "lower": "lower"}
+    assert {key: one(spark, snake_case_column(F.lit(key))) for key in names} == names
+
+
+def test_declared_columns_follow_the_rule(spark):
+    from snapstar.plans.feeds import KEY_COLUMNS
+
+    assert {key: one(spark, snake_case_column(F.lit(key))) for key in KEY_COLUMNS} == KEY_COLUMNS
 
 
 def test_connector_text_rules(spark):
-    assert one(spark, after_first(F.lit("EsbChargePoint_ChargePointESB-UT05X7-3"))) == "UT05X7-3"
-    assert one(spark, after_first(F.lit("NoHyphen"))) is None
-    name = "21 Bridge Road Station UT05X7 Connector 3"
-    assert one(spark, before_last(F.lit(name))) == "21 Bridge Road Station UT05X7"
-    tricky = "9 Connector Road Station S1 Connector 2"
-    assert one(spark, before_last(F.lit(tricky))) == "9 Connector Road Station S1"
-    assert one(spark, before_last(F.lit("Plain name"))) == "Plain name"
+    assert one(spark, after_first(F.lit("VoltRow_VR-QK9-12"))) == "QK9-12"
+    assert one(spark, after_first(F.lit("none"))) is None
+    assert one(spark, before_last(F.lit("A Connector B Connector 4"))) == "A Connector B"
+    assert one(spark, before_last(F.lit("Connectors 4"))) == "Connectors 4"
 
 
 def test_integer_text(spark):
@@ -65,6 +64,7 @@ def test_instants_compare_after_parsing(spark):
     short, long_ = "2026-03-01T10:00:03.5Z", "2026-03-01T10:00:03.55Z"
     assert one(spark, parse_instant(F.lit(long_))) > one(spark, parse_instant(F.lit(short)))
     assert one(spark, parse_instant(F.lit("2026-03-01T10:00:03+01:00"))) == datetime(2026, 3, 1, 9, 0, 3)
+    assert one(spark, parse_instant(F.lit("2026-03-01T10:00:03-05"))) == datetime(2026, 3, 1, 15, 0, 3)
     assert one(spark, parse_instant(F.lit("2026-03-01"))) is None
     assert one(spark, parse_instant(F.lit("junk"))) is None
     assert one(spark, fraction_digits(F.lit(long_))) == 2

@@ -43,3 +43,44 @@ def test_restage_reject_and_rerun(spark):
     fact = sorted((r["bike_point_id"], r["nb_standard_bikes"]) for r in wh.read("fct_bikes_availability_change").collect())
     assert fact == [(7, 5), (8, 2)]
     assert sorted({r["batch_id"] for r in wh.read("staging_bike_points").collect()}) == [B2]
+
+
+def test_unfinished_versions_and_emptied_batches(spark):
+    wh = W.Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    at = datetime(2026, 3, 1, 10)
+    rows = staged(spark, [dock(1, "Dock", 5, at, B1), dock(2, "New", 3, at, B2)])
+    wh.stage("staging_bike_points", rows)
+    rows.limit(0).write.parquet(f"{wh.path('dim_bike_point')}/v=000001/half-written")  # no _SUCCESS beside it
+    assert not wh.exists("dim_bike_point")
+    W.load_bike_star(wh)
+    assert wh.read("dim_bike_point").count() == wh.read("fct_bikes_availability_change").count() == 2
+
+    wh.stage("staging_bike_points", rows)
+    wh.stage("staging_bike_points", rows.where(rows.batch_id == B2), batches=rows)
+    assert [r["batch_id"] for r in wh.read("staging_bike_points").collect()] == [B2]
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark):
+    from snapstar.sources.staging_csv import export_csv, read_csv_positional
+
+    rows = staged(spark, [dock(1, "", 5, None, B1), dock(2, None, 3, None, B1), dock(3, ' a "b",\n', 3, None, B1)])
+    where = tempfile.mkdtemp(prefix="csv-") + "/export"
+    export_csv(rows, where)
+    assert sorted(map(str, read_csv_positional(spark, where, rows.schema).collect())) == sorted(map(str, rows.collect()))
+
+
+def test_stream_load_refuses_the_second_part_of_a_file(spark):
+    import pytest
+
+    from helpers import place, places_df, prop
+    from snapstar.streaming.loading import BikeStreamLoader
+
+    counts = [prop(k, "4") for k in ("NbBikes", "NbDocks", "NbEBikes", "NbEmptyDocks", "NbStandardBikes")]
+    path = "bike_points/raw/2026-03-02/20260302T000000.json"
+    first, second = (places_df(spark, [place(path, n, f"BikePoints_{n}", "Dock", 51.5, -0.1, counts)]) for n in (1, 2))
+    loader = BikeStreamLoader(W.Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-")))
+    loader.process(first, 0)
+    loader.process(first.union(first), 1)  # landed again
+    assert loader.wh.read("fct_bikes_availability_change").count() == 1
+    with pytest.raises(ValueError, match="arrive whole"):
+        loader.process(second, 2)
