@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapstar.sources.storage import materialize
@@ -25,6 +25,7 @@ COLLISIONS = 42
 #: Width of the windows for radius 1, and how much they grow from step to step.
 WIDTH, GROWTH = 2.72, 1.15
 BLOCK_VECTORS, BLOCK_QUERIES = 8_000, 2_000
+MOST_TASKS = 50_000
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -40,10 +41,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     blocks, query_blocks = -(-vectors.count() // BLOCK_VECTORS) or 1, -(-queries.count() // BLOCK_QUERIES) or 1
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
     query_block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("query_block")
-    every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
-    vectors = vectors.select("vec_id", "embedding", "length", block, every(query_blocks, "query_block"))
-    queries = queries.select("vec_id", "embedding", "length", every(blocks, "block"), query_block)
+    vectors = vectors.select("vec_id", "embedding", "length", block, _every(query_blocks).alias("query_block"))
+    queries = queries.select("vec_id", "embedding", "length", _every(blocks).alias("block"), query_block)
     cell = ["length", "block", "query_block"]
+    tasks = min(blocks * query_blocks, MOST_TASKS)  # by number, or small blocks would share a task
+    vectors, queries = vectors.repartition(tasks, *cell), queries.repartition(tasks, *cell)
 
     def search(own: pa.Table, asked: pa.Table) -> pa.Table:
         index = CollisionIndex(own["vec_id"].to_numpy(), _matrix(own)) if len(own) and len(asked) else None
@@ -63,6 +65,10 @@ def search_hundredths(spark: SparkSession, root: str) -> DataFrame:
     return nearest(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def _every(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def _usable(table: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     table = table.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))

@@ -75,7 +75,8 @@ def find_captures(files: DataFrame, folder: str, urls: DataFrame) -> DataFrame:
     tops = sorted(files.collect())
     shared = urls.sparkSession.sparkContext.broadcast(([t.first_key for t in tops], [t.last_key for t in tops], [(t.archive, t["index"], t.directory) for t in tops]))
     wanted = urls.select(url_key(F.col("url")).alias("key")).distinct().mapInArrow(_files_of(shared), "file int, key string")
-    wanted = wanted.repartition("file").sortWithinPartitions("file", "key")
+    # A number of its own keeps the partitions apart: they are small, but what they read is not.
+    wanted = wanted.repartition(len(tops) or 1, "file").sortWithinPartitions("file", "key")
     schema = "key string, page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
     return wanted.mapInArrow(_read(shared, folder), schema)
 
