@@ -116,8 +116,12 @@ def violating_rows(
         F.when(F.col("_long"), F.lit("too_long")),
     ]
     for amb_key, amb_attrs, amb_name in ambiguity:
-        tuples = F.size(F.collect_set(F.struct(*amb_attrs)).over(Window.partitionBy(batch, *amb_key)))
-        flagged = flagged.withColumn(f"_{amb_name}", tuples > 1)
+        # One key may hold a large part of a batch, so its rows are joined to the few
+        # ambiguous keys instead of meeting in a window.
+        place, attrs = [batch, *amb_key], F.struct(*amb_attrs)
+        found = df.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(place)]).agg((F.min(attrs) < F.max(attrs)).alias(f"_{amb_name}"))
+        same = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(place)]
+        flagged = flagged.join(found.where(f"_{amb_name}"), same, "left").drop(*[f"_k{i}" for i in range(len(place))])
         reasons.append(F.when(F.col(f"_{amb_name}"), F.lit(amb_name)))
     flagged = flagged.withColumn("violations", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
     return flagged.where(F.size("violations") > 0).select(*checked, "violations")
