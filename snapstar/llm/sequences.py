@@ -85,7 +85,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str | None = None,
     ranks = spark.sparkContext.broadcast(read_ranks(tokenizer))
     found = texts.mapInArrow(_tokenise(ranks, order, length), "slot long, n_tokens int, doc_ids array<long>, tokens binary")
     file = F.floor(F.col("slot") / (order.size / files)).cast("int").alias("range")
-    dealt = found.select(file, "*").repartition(files, "range").sortWithinPartitions("range", "slot")
+    dealt = found.select(file, "*").repartitionById(files, F.col("range")).sortWithinPartitions("range", "slot")
     written = materialize(dealt.mapInArrow(_write(folder), "range int, slot long, file string, offset long, n_tokens int, doc_ids array<long>"), "sequences")
 
     # Where each file begins in the order: one row for each file.
