@@ -24,7 +24,7 @@ PROJECTIONS = 60
 COLLISIONS = 42
 #: Width of the windows for radius 1, and how much they grow from step to step.
 WIDTH, GROWTH = 2.72, 1.15
-BLOCK_VECTORS, BLOCK_QUERIES = 8_000, 2_000
+BLOCK_VECTORS, BLOCK_QUERIES = 16_000, 1_000
 MOST_TASKS = 50_000
 
 
@@ -84,37 +84,65 @@ class CollisionIndex:
     """The vectors of one block, sorted along each of the random lines."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray):
-        self.ids, self.points = ids, points
+        self.ids, self.points, self.squares = ids, points, (points**2).sum(axis=1)
         self.lines = np.random.default_rng(points.shape[1]).standard_normal((points.shape[1], PROJECTIONS))
         values = (points @ self.lines).T
         self.order = np.argsort(values, axis=1)
         self.values = np.take_along_axis(values, self.order, axis=1)
+        self.first_radius = self._usual_distance()
+
+    def _usual_distance(self) -> float:
+        """How far a vector's nearest other is, by the median of a few vectors. Searches
+        begin with this radius; a larger or smaller one changes their cost only."""
+        some = self.points[:: max(1, len(self.points) // 16)]
+        squares = self.squares + (some**2).sum(axis=1)[:, None] - 2 * some @ self.points.T
+        apart = np.where(squares > 1e-9 * self.squares, squares, np.inf).min(axis=1)
+        apart = apart[np.isfinite(apart)]
+        return float(np.sqrt(np.median(apart))) if len(apart) else 1e-9
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
         """Ids and distances of the nearest vectors, nearest first."""
-        count, at = len(self.ids), query @ self.lines
-        low = np.array([np.searchsorted(v, x) for v, x in zip(self.values, at)])
-        high = low.copy()
-        hits, open_ = np.zeros(count, np.int64), self.ids != query_id
+        at, radius = query @ self.lines, self.first_radius
+        low, high = self._windows(at, radius)
+        hits, open_ = self._count(low, high), self.ids != query_id
         found_ids, found = np.zeros(0, np.int64), np.zeros(0)
-        # The first windows hold about k vectors on the median line.
-        near = [v[min(h + k, count - 1)] - v[max(h - k, 0)] for v, h in zip(self.values, low)]
-        radius = max(float(np.median(near)) / WIDTH, 1e-9)
-        while open_.any():
-            half = radius * WIDTH / 2
-            lower = np.array([np.searchsorted(v, x - half) for v, x in zip(self.values, at)])
-            upper = np.array([np.searchsorted(v, x + half, "right") for v, x in zip(self.values, at)])
-            lower, upper = np.minimum(lower, low), np.maximum(upper, high)
-            entered = [part for o, a, b, c, d in zip(self.order, lower, low, high, upper) for part in (o[a:b], o[c:d])]
-            hits += np.bincount(np.concatenate(entered), minlength=count)
-            low, high = lower, upper
+        while True:
             fresh = np.flatnonzero(open_ & (hits >= COLLISIONS))
             open_[fresh] = False
+            fresh = self._closest(fresh, query, k)
             distances = np.sqrt(((self.points[fresh] - query) ** 2).sum(axis=1))
             found_ids, found = np.append(found_ids, self.ids[fresh]), np.append(found, distances)
             best = np.lexsort((found_ids, found))[:k]
             found_ids, found = found_ids[best], found[best]
-            if len(found) == k and found[-1] <= radius:
-                break
+            if len(found) == k and found[-1] <= radius or not open_.any():
+                return list(zip(found_ids.tolist(), found.tolist()))
             radius *= GROWTH
-        return list(zip(found_ids.tolist(), found.tolist()))
+            lower, upper = self._windows(at, radius)
+            entered = [part for o, a, b, c, d in zip(self.order, lower, low, high, upper) for part in (o[a:b], o[c:d])]
+            hits += np.bincount(np.concatenate(entered), minlength=len(hits))
+            low, high = lower, upper
+
+    def _windows(self, at: np.ndarray, radius: float) -> tuple[list[int], list[int]]:
+        half = radius * WIDTH / 2
+        low = [int(v.searchsorted(x)) for v, x in zip(self.values, at - half)]
+        return low, [int(v.searchsorted(x, "right")) for v, x in zip(self.values, at + half)]
+
+    def _count(self, low: list[int], high: list[int]) -> np.ndarray:
+        """In how many windows each vector lies. Of a window that holds most vectors, those
+        outside are counted."""
+        size, inside, outside, wide = len(self.ids), [self.order[0][:0]], [self.order[0][:0]], 0
+        for o, a, b in zip(self.order, low, high):
+            if 2 * (b - a) > size:
+                wide += 1
+                outside += [o[:a], o[b:]]
+            else:
+                inside.append(o[a:b])
+        return wide + np.bincount(np.concatenate(inside), minlength=size) - np.bincount(np.concatenate(outside), minlength=size)
+
+    def _closest(self, rows: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
+        """The rows that can be among the ``k`` nearest; leaves a margin for rounding."""
+        if len(rows) <= k:
+            return rows
+        squares = self.squares[rows] - self.points[rows] @ (2 * query)
+        margin = 1e-9 * (self.squares[rows] + query @ query)
+        return rows[~(squares - margin > np.partition(squares + margin, k - 1)[k - 1])]
