@@ -227,7 +227,7 @@ def load_late_older_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def create_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
     """Declare all twelve warehouse tables, load the three feeds into them,
-    and describe each column: type, keys, references, length limit, rows."""
+    and describe each column: type, NOT NULL, keys, references, length limit, rows."""
     wh = load_all(spark, root, "declared")
     for name in W.TABLES:
         if not wh.exists(name):
@@ -245,6 +245,7 @@ def create_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
                     pos,
                     f.name,
                     f.dataType.simpleString(),
+                    True,  # no warehouse column takes nulls
                     f.name in spec.primary_key,
                     f.name in spec.unique,
                     spec.foreign_keys.get(f.name),
@@ -260,6 +261,7 @@ def create_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
             T.StructField("position", T.IntegerType()),
             T.StructField("column_name", T.StringType()),
             T.StructField("data_type", T.StringType()),
+            T.StructField("not_null", T.BooleanType()),
             T.StructField("primary_key", T.BooleanType()),
             T.StructField("unique_key", T.BooleanType()),
             T.StructField("references", T.StringType()),
