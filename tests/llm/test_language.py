@@ -31,6 +31,29 @@ def test_held_out_accuracy_with_a_whole_and_a_small_vocabulary(spark, monkeypatc
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+@pytest.mark.parametrize("entries", [0, 40])
+def test_rare_words_and_runs_count_as_much_as_broadcast_ones(spark, monkeypatch, entries):
+    docs = spark.createDataFrame([*made_up_rows(300), (900, None, "aa", ""), (901, "zzzz ka-ka ñañaña", None, "")], "doc_id long, text string, lang string, source string")
+
+    def found():
+        model = language.train(docs.where("doc_id % 3 = 0"))
+        return {r.doc_id: (r.lang_pred, r.score) for r in language.predict(docs, model, ["doc_id"]).collect()}
+
+    whole = found()
+    monkeypatch.setattr(language, "MAX_ENTRIES", entries)
+    parted = found()
+    assert {d: lang for d, (lang, _) in parted.items()} == {d: lang for d, (lang, _) in whole.items()}
+    assert all(parted[d][1] == pytest.approx(whole[d][1], rel=1e-4) for d in whole)
+
+
+def test_a_small_language_keeps_its_words_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_ENTRIES", 3)
+    rows = [("abc bca cab", "large")] * 50 + [("acb bac cba", "small")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    docs = spark.createDataFrame([("acb",), ("cba bac",)], "text string")
+    assert [r.lang_pred for r in language.predict(docs, model, ["text"]).collect()] == ["small", "small"]
+
+
 def test_counts_are_those_of_the_texts(spark, monkeypatch):
     monkeypatch.setattr(language, "TASK_COUNTS", 8)
     docs = spark.createDataFrame([("ab ab, é", "x"), ("ab", "y"), (None, "x"), ("ab", None)], "text string, lang string")
