@@ -2,7 +2,8 @@
 
 A tree builder adds the end tags that pages leave out, such as those of paragraphs, list
 items and table cells. Rendering then leaves out what is not shown: scripts, styles, the
-head, hidden elements and those that the page's own simple style rules hide. Blocks stand
+head, hidden elements and those that the page's own simple style rules hide on an ordinary
+screen. Blocks stand
 on lines of their own, paragraphs and headings between blank lines, list items behind
 their marker, and the cells of a table below each other.
 """
@@ -10,6 +11,7 @@ their marker, and the cells of a table below each other.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ def _set(names: str) -> frozenset[str]:
 
 
 VOID = _set("area base br col embed hr img input link meta param source track wbr")
+IN_HEAD = _set("base link meta title script style template noscript")
 UNSEEN = _set("head script style template noscript title iframe object svg math canvas audio video select datalist textarea")
 SPACED = _set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset")
 BLOCKS = SPACED | _set("html body address article aside details summary dialog dd div dt figcaption footer form header hgroup legend li main nav section tr td th caption thead tbody tfoot hr center menu")
@@ -37,9 +40,55 @@ CLOSES = {
     "body": (_set("head"), _set("html")),
 }
 _HIDING = re.compile(r"(?:^|[;{\s])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_SHOWS = re.compile(r"(?:^|[;\s])(display|visibility)\s*:\s*([\w-]+)", re.I)
+_NO_STYLE = re.compile(r"""(?s)/\*.*?\*/|"[^"\n]*"|'[^'\n]*'""")
+_BRACE = re.compile(r"([^{}]*)([{}])")
 _SIMPLE = re.compile(r"^([a-z][a-z0-9]*)?([.#][\w-]+)?$", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+#: An ordinary screen, in pixels, and what else media queries may ask of it.
+SCREEN = {"width": 1280, "height": 800}
+_ORDINARY = {"all": True, "screen": True, "print": False, "speech": False, "(orientation:landscape)": True, "(orientation:portrait)": False, "(hover:hover)": True, "(hover:none)": False, "(pointer:fine)": True, "(pointer:coarse)": False}
+_LENGTH = re.compile(r"\((?:(min|max)-)?(?:device-)?(width|height)(:|[<>]=?)([\d.]+)(px|r?em)\)")
+
+
+def _fits(condition: str) -> bool | None:
+    """Whether an ordinary screen meets one condition of a media query; None if unknown."""
+    condition = re.sub(r"\s", "", condition)
+    if not (m := _LENGTH.fullmatch(condition)) or m[4].count(".") > 1 or m[4] == ".":
+        return _ORDINARY.get(condition)
+    own, asked = SCREEN[m[2]], float(m[4]) * (1 if m[5] == "px" else 16)
+    if m[1] == "min" or m[3][0] == ">":
+        return own > asked or (own == asked and m[3] != ">")
+    if m[1] == "max" or m[3][0] == "<":
+        return own < asked or (own == asked and m[3] != "<")
+    return own == asked
+
+
+def on_screen(media: str) -> bool:
+    """Whether styles for these media apply to an ordinary screen. Those with unknown
+    conditions don't, so they hide no text."""
+    for query in media.lower().split(","):
+        no, rest = re.fullmatch(r"(?s)\s*(?:(not)\b|only\b)?(.*)", query).groups()
+        met = [_fits(c) for c in re.split(r"\band\b", rest)] if rest.strip() else [True]
+        if (False in met) if no else all(met):
+            return True
+    return False
+
+
+def style_rules(css: str) -> Iterator[tuple[str, str]]:
+    """Selectors and declarations of the rules that apply to an ordinary screen."""
+    blocks: list[tuple[str, bool]] = []  # what stands before each open brace, and if it applies
+    for text, brace in _BRACE.findall(_NO_STYLE.sub("", css)):
+        if brace == "{":
+            head = text.rsplit(";", 1)[-1].strip()
+            applies = not blocks or (blocks[-1][1] and blocks[-1][0].startswith("@"))
+            if head[:6].lower() == "@media":
+                applies = applies and on_screen(head[6:])
+            blocks.append((head, applies))
+        elif blocks:
+            head, applies = blocks.pop()
+            if applies and not head.startswith("@"):
+                yield head, text
 
 
 class Node:
@@ -56,12 +105,17 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
-        self.open, self.hidden = [self.root], set()
+        self.open = [self.root]
+        self.hiding: dict[tuple, set[str]] = {}  # by selector, the properties that hide it
+
+    @property
+    def hidden(self) -> set[tuple]:
+        return {selector for selector, properties in self.hiding.items() if properties}
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body") and any(n.tag == tag for n in self.open):
             return
-        if self.open[-1].tag == "head" and tag not in UNSEEN | VOID:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._close(_set("head"), _set("html"))
         if tag in CLOSES:
             self._close(*CLOSES[tag])
@@ -79,12 +133,22 @@ class TreeBuilder(HTMLParser):
         self._close({tag}, _set("table") if tag not in BLOCKS else frozenset())
 
     def handle_data(self, data):
-        if self.open[-1].tag == "style":
-            for selectors, rules in _RULE.findall(re.sub(r"(?s)/\*.*?\*/", "", data)):
-                if _HIDING.search(rules):
-                    self.hidden.update(m.groups() for s in selectors.split(",") if s.strip() and (m := _SIMPLE.match(s.strip())))
+        if self.open[-1].tag == "style" and on_screen(self.open[-1].attributes.get("media", "")):
+            for selectors, rules in style_rules(data):
+                if shows := _SHOWS.findall(rules):
+                    for m in filter(None, (_SIMPLE.match(s.strip()) for s in selectors.split(",") if s.strip())):
+                        self._restyle(self.hiding.setdefault(m.groups(), set()), shows)
+        elif self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._close(_set("head"), _set("html"))
         self.open[-1].children.append(data)
 
+    @staticmethod
+    def _restyle(properties: set[str], shows: list[tuple[str, str]]) -> None:
+        """Later declarations replace earlier ones of the same property."""
+        for name, value in shows:
+            hides = value.lower() in ("none", "hidden", "collapse")
+            (properties.add if hides else properties.discard)(name.lower())
+
     def _close(self, tags, limits):
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
@@ -169,7 +233,7 @@ def render(page: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(page or "")
     builder.close()
-    flows, exact = [Flow()], 0
+    flows, exact, hidden = [Flow()], 0, builder.hidden
     todo: list[tuple[Node | str, bool]] = [(builder.root, False)]
     while todo:  # a stack of its own, as pages may be nested more deeply than Python allows
         node, leaving = todo.pop()
@@ -183,7 +247,7 @@ def render(page: str | None) -> str:
             flows[-1]._end_line(keep=True)
         elif node.tag == "img":
             flows[-1].add(node.attributes.get("alt", ""), False)
-        elif not _hidden(node, builder.hidden):
+        elif not _hidden(node, hidden):
             exact += node.tag == "pre"
             _enter(node, flows)
             todo.append((node, True))

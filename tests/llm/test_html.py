@@ -13,6 +13,10 @@ CASES = {
     "unseen elements": ('<html><head><title>t</title></head><body>a<script>x="</p>"</script><!-- c --><style>p{}</style><template>t</template>b', "ab"),
     "hidden elements": ('<p hidden>x</p><p style="color:red; display : none">x</p><p style="VISIBILITY:hidden">x</p><p>seen', "seen"),
     "hidden by styles": ("<style>/* .b{display:none} */ .a, p#q{display:none} i{visibility:hidden}</style><p class='c a'>x</p><p id=q>x</p><i>x</i><p class=b>seen", "seen"),
+    "styles for print": ("<style>@media print{.a{display:none} .b{display:none}} .c{display:none}</style><style media=print>p{display:none}</style><p class=a>one<p class=b>two<p class=c>x", "one\n\ntwo"),
+    "styles for other screens": ("<style>@media screen and (max-width: 40em){.a{display:none}} @media (min-width:600px){.b{display:none}} @media not print{.c{display:none}}</style><p class=a>seen<p class=b>x<p class=c>x", "seen"),
+    "shown again on wide screens": ("<style>.a{display:none} @media (min-width:600px){.a{display:block}}</style><p class=a>seen", "seen"),
+    "text closes the head": ("<head><title>t</title>\n text <b>more</b><p>end", "text more\n\nend"),
     "exact text": ("<pre>a  b\n  c</pre>d", "a  b\n  c\n\nd"),
     "entities": ("&lt;a&gt; &amp; &eacute;&#233;&nbsp;x", "<a> & éé x"),
     "body without head's end": ("<head><meta charset=utf-8><p>text", "text"),
