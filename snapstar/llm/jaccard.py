@@ -52,28 +52,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     linked row has an id. Repeated rows are all returned; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ranks = docs.sparkSession.sparkContext.broadcast(_frequency_ranks(texts, words))
-    sets = materialize(texts.mapInArrow(_describe(words, percent, ranks), "doc_id long, n_shingles long, set_key long, rare array<long>"), "ngram-sets")
+    return _group_texts(texts, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _group_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """For every text also ``text_key``, the hash of the text itself, ``set_key`` and
+    ``component``, the name of its group; texts without words have neither of these two."""
+    ranks = texts.sparkSession.sparkContext.broadcast(_frequency_ranks(texts, words))
+    described = texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(_describe(words, percent, ranks), "doc_id long, text_key long, n_shingles long, set_key long, rare array<long>")
+    sets = materialize(described, "ngram-sets")
     links = _links(texts, sets, words, percent)
 
     classes = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     grouped = classes.join(connected_components(links), classes.set_key == F.col("vertex"), "left")
     grouped = grouped.select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("set_key", "component_id")
-    found = sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(named, "set_key", "left")
-    return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    named = grouped.join(smallest, "component").select("set_key", "component", "component_id")
+    found = sets.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(named, "set_key", "left")
+    return found.select("doc_id", "text_key", "n_shingles", "set_key", "component", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each linked group, the row
-    with the smallest doc_id stays. Rows without an id stay, and of rows that repeat
-    an id one does."""
-    groups = near_duplicates(docs, words, percent)
-    leaders = groups.where("component_id is null or doc_id is null or doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(leaders, docs.doc_id.eqNullSafe(leaders.doc_id), "left_semi")
-    with_id = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return with_id.unionByName(kept.where("doc_id is null"))
+    with the smallest doc_id stays. Rows without an id stay, as do different texts
+    under one id; of rows that repeat both, one does."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    first = _group_texts(texts, words, percent).where("doc_id = component_id")
+    # An id can stand for several texts of a group.
+    chosen = first.where("n_shingles > 0").groupBy("component", "doc_id").agg(F.min(F.struct("set_key", "text_key"))["text_key"].alias("text_key"))
+    leaders = chosen.select("doc_id", "text_key").unionByName(first.where("n_shingles = 0").select("doc_id", "text_key"))
+    kept = docs.join(leaders, (docs.doc_id.cast("long") == leaders.doc_id) & (F.xxhash64(docs.text) == leaders.text_key), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +163,8 @@ def _describe(words: int, percent: int, ranks):
                     rare.append(grams[np.argsort(order, kind="stable")[: n - must_share + 1]])
                 ends.append(ends[-1] + (len(rare[-1]) if n else 0))
             flat = np.concatenate(rare).view(np.int64) if rare else np.zeros(0, np.int64)
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "rare"])
+            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_key", "rare"])
 
     return run
 

@@ -91,6 +91,12 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(leaders)
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, "a b c d e f"), (1, "u v w x y z"), (1, "A b c d e f"), (1, "u v w x y z"), (2, "u v w x y z"), (2, "k l m n o p")]
+    kept = jaccard.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in kept) == [(1, "a b c d e f"), (1, "u v w x y z"), (2, "k l m n o p")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.near_duplicates(docs).count() == 0
