@@ -19,8 +19,6 @@ from snapstar.sources.storage import materialize
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.9
-#: A rule has at most so many tokens.
-MOST_TOKENS = 3
 
 
 class DomainRule(NamedTuple):
@@ -78,14 +76,20 @@ def domain_rule(host: Column, path: Column, rules: tuple[DomainRule, ...]) -> Co
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """``(tokens, key, verdict, confidence, support)`` from ``(tokens, verdict)``.
 
-    MIN_SUPPORT and MOST_TOKENS bound the number of rules whatever the number of URLs.
+    MIN_SUPPORT bounds the number of rules whatever the number of URLs. A rule is left out
+    if one with a token less has the same verdict and at least its confidence: that one
+    matches the same URLs and decides them alike.
     """
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     mined = FPGrowth(minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets).associationRules
     verdict = F.regexp_extract(F.element_at("consequent", 1), "^verdict:(.*)$", 1)
-    rules = mined.where(F.element_at("consequent", 1).startswith("verdict:") & (F.size("antecedent") <= MOST_TOKENS))
-    longest = F.array_max(F.transform("antecedent", lambda t: F.struct(F.length(t), t.alias("token"))))["token"]
-    return rules.select(F.col("antecedent").alias("tokens"), longest.alias("key"), verdict.alias("verdict"), "confidence", "support")
+    rules = mined.where(F.element_at("consequent", 1).startswith("verdict:"))
+    rules = materialize(rules.select(F.array_sort("antecedent").alias("tokens"), verdict.alias("verdict"), "confidence", "support"), "mined-rules")
+    parts = rules.where(F.size("tokens") > 1).withColumn("part", F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t))))
+    shorter = rules.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("reached"))
+    needless = parts.join(shorter, ["part", "verdict"]).where("reached >= confidence").select("tokens", "verdict").distinct()
+    longest = F.array_max(F.transform("tokens", lambda t: F.struct(F.length(t), t.alias("token"))))["token"]
+    return rules.join(needless, ["tokens", "verdict"], "left_anti").select("tokens", longest.alias("key"), "verdict", "confidence", "support")
 
 
 def judge(pages: DataFrame, keep: list[str], rules: tuple[DomainRule, ...] = DOMAIN_RULES) -> DataFrame:

@@ -47,6 +47,12 @@ def test_parts_rules_and_mined_verdicts(spark):
             assert r.verdict == "allow"
 
 
+def test_long_rules_stay_unless_a_shorter_one_does(spark):
+    rows = [("abcd", "block"), ("abc", "allow"), ("abd", "allow"), ("acd", "allow"), ("bcd", "allow"), ("xy", "block")]
+    labelled = spark.createDataFrame([(list(t), v) for t, v in rows * 10], "tokens array<string>, verdict string")
+    assert sorted(("".join(r.tokens), r.verdict) for r in urls.mine_rules(labelled).collect()) == [("abcd", "block"), ("x", "block"), ("y", "block")]
+
+
 @pytest.mark.parametrize("rows", [[], [None], ["http://a.com/"]])
 def test_nothing_to_learn_from(spark, rows):
     pages = spark.createDataFrame([(1, u) for u in rows], "page_id long, url string")
