@@ -1,10 +1,10 @@
 """Word and n-gram hashes of whole Arrow text columns, computed with numpy.
 
-A word is a run of bytes that are not separators, after A-Z are lower-cased.
-All separators are ASCII, so words can be cut from UTF-8 bytes directly. Every
-word gets a 64-bit hash; equal words have equal hashes on every machine. Texts
-are handled in pieces of about PIECE bytes, so memory stays bounded however
-long a text is.
+A word is a run of bytes that are not separators, after A-Z are lower-cased
+(SPACED_EXACT keeps capitals). All separators are ASCII, so words can be cut
+from UTF-8 bytes directly. Every word gets a 64-bit hash; equal words have equal
+hashes on every machine. Texts are handled in pieces of about PIECE bytes, so
+memory stays bounded however long a text is.
 """
 
 from __future__ import annotations
@@ -31,15 +31,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 class WordRule:
     """Which bytes separate words, with the hash weight of every other byte."""
 
-    def __init__(self, is_separator):
+    def __init__(self, is_separator, exact: bool = False):
         codes = np.arange(256)
-        lower = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
+        lower = codes if exact else np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
         self.inside = np.array([not is_separator(int(c)) for c in lower])
         self.weight = mix(lower.astype(np.uint64) + np.uint64(1))
 
 
 #: Words between white space: any run of bytes other than 0x20 and 0x09-0x0D.
 SPACED = WordRule(lambda c: c == 0x20 or 0x09 <= c <= 0x0D)
+#: The same words with capitals told apart.
+SPACED_EXACT = WordRule(lambda c: c == 0x20 or 0x09 <= c <= 0x0D, exact=True)
 #: Words of ASCII digits, letters and everything beyond ASCII.
 ALPHANUMERIC = WordRule(lambda c: c < 0x80 and not (48 <= c <= 57 or 97 <= c <= 122))
 
@@ -154,6 +156,18 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
     return hashes[np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]]
 
 
+def repeated(hashes: np.ndarray) -> np.ndarray:
+    """Marks the hashes that occur more than once."""
+    found = np.zeros(len(hashes), bool)
+    shift = np.uint64(61 - min(30, len(hashes).bit_length()))
+    slots = (hashes >> shift).astype(np.int64)
+    maybe = np.flatnonzero(np.bincount(slots)[slots] > 1) if len(hashes) else slots
+    order = maybe[np.argsort(hashes[maybe], kind="stable")]
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
 class HashTable:
     """Finds hashes among sorted, distinct ones by their leading 20 bits."""
 
