@@ -69,7 +69,7 @@ class Piece:
     """
 
     def __init__(self, first: int, offsets: np.ndarray, data: np.ndarray, rule: WordRule):
-        self.first, self.data = first, data
+        self.first, self.offsets, self.data = first, offsets, data
         inside = rule.inside[data]
         fresh = np.empty(len(data) + 1, bool)  # a word that covers this byte starts here
         fresh[0] = True
