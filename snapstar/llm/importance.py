@@ -30,12 +30,16 @@ BUCKETS = 1 << BUCKET_BITS
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def _joined(column: pa.Array):
-    """(first row, bounds, word hashes, pieces) of whole texts; each row comes once."""
+def _texts(column: pa.Array):
+    """(first row, bounds, word hashes, characters in words, symbols) of whole texts; the
+    last two are sums for each text. Each row comes once."""
     for first, own in groupby(pieces(column, SPACED_EXACT), lambda p: p.first):
-        own = list(own)
-        hashes = np.concatenate([p.hashes(p.starts, p.ends) for p in own])
-        yield first, own[0].bounds if len(own) == 1 else np.array([0, len(hashes)]), hashes, own
+        parts = [(p.bounds, p.hashes(p.starts, p.ends), *_characters(p)) for p in own]
+        if len(parts) == 1:
+            yield first, *parts[0]
+        else:  # a long text
+            hashes = np.concatenate([p[1] for p in parts])
+            yield first, np.array([0, len(hashes)]), hashes, sum(p[2] for p in parts), sum(p[3] for p in parts)
 
 
 def _buckets(bounds: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +59,7 @@ def learn_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         counts = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             chosen = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
-            for first, bounds, hashes, _ in _joined(batch.column("text")):
+            for first, bounds, hashes, *_ in _texts(batch.column("text")):
                 texts, found = _buckets(bounds, hashes)
                 counts[0] += np.bincount(found, minlength=BUCKETS)
                 counts[1] += np.bincount(found[chosen[first : first + len(bounds) - 1][texts]], minlength=BUCKETS)
@@ -86,15 +90,10 @@ def _repeated_words(bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return _in_texts(bounds, np.cumsum(change[:-1]) > 0)
 
 
-def _characters(own: list[Piece]) -> tuple[np.ndarray, np.ndarray]:
+def _characters(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the characters in its words and its symbols."""
-    letters, symbols = 0, 0
-    for p in own:
-        begins = np.append(0, np.cumsum((p.data & 0xC0) != 0x80))
-        inside = np.append(0, np.cumsum(begins[p.ends] - begins[p.starts]))
-        ends = np.searchsorted(p.starts, p.offsets)
-        letters, symbols = letters + np.diff(inside[ends]), symbols + _in_texts(p.offsets, _SYMBOL[p.data])
-    return letters, symbols
+    begins = np.append(0, np.cumsum((piece.data & 0xC0) != 0x80))
+    return _in_texts(piece.bounds, begins[piece.ends] - begins[piece.starts]), _in_texts(piece.offsets, _SYMBOL[piece.data])
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -115,12 +114,12 @@ def judge_texts(docs: DataFrame, ratios: np.ndarray, keep: list[str]) -> DataFra
     def run(batches):
         for batch in batches:
             parts = []
-            for first, bounds, hashes, own in _joined(batch.column("text")):
+            for first, bounds, hashes, letters, symbols in _texts(batch.column("text")):
                 texts, found = _buckets(bounds, hashes)
                 rows = len(bounds) - 1
                 sums = np.bincount(texts, shared.value[found], rows) / np.maximum(1, np.bincount(texts, minlength=rows))
                 lines = [_repeated_lines(t.as_py() or b"") for t in batch.column("text").slice(first, rows).cast(pa.binary())]
-                parts.append([np.diff(bounds), *_characters(own), np.array(lines), _repeated_words(bounds, hashes), sums])
+                parts.append([np.diff(bounds), letters, symbols, np.array(lines), _repeated_words(bounds, hashes), sums])
             columns = [pa.array(np.concatenate(c)) for c in zip(*parts)] or [pa.array([], pa.int64())] * 5 + [pa.array([], pa.float64())]
             yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", *names, "score"])
 

@@ -14,5 +14,5 @@ def sample_labels(labels: DataFrame, most: int = MOST_LABELS) -> DataFrame:
     no more. Being bounded (a few megabytes), they are marked for broadcast, so texts can
     be joined to them where they are."""
     share = min(1.0, most / max(1, labels.count()))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    chance = F.pmod(F.xxhash64(F.lit("labels"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     return F.broadcast(labels.where(chance < share))

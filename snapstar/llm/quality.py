@@ -4,11 +4,13 @@ A text's features are its n-grams, present or not: words, pairs of words, and on
 three word shapes in a row. A shape says what a word starts and ends with and whether it
 repeats the one before, so it also tells apart texts whose words the model never saw.
 Each feature is scaled by how much more often it occurs in good texts than in bad ones
-(the log-count ratio, from all labelled texts), and a hinge-loss model is fitted on the
-scaled features by dual coordinate descent. A logistic curve turns margins into scores.
+(the log-count ratio), and a hinge-loss model is fitted on the scaled features by dual
+coordinate descent. A logistic curve turns margins into scores.
 
-The machine is fitted on a sample of labelled texts that holds about SAMPLE_FEATURES
-features, half of each label; this bounds what reaches Spark's driver.
+Ratios and machine are learned from a bounded sample of labelled rows (MOST_LABELS in
+``snapstar.llm.labels``), so labels can be sent to the texts. The machine is fitted on
+those that hold about SAMPLE_FEATURES features, half of each label; this bounds what
+reaches Spark's driver.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapstar.llm.labels import sample_labels
 from snapstar.llm.words import SPACED, Piece, mix, ngrams, pieces
 
 FEATURE_BITS = 18
@@ -44,32 +47,30 @@ class QualityModel:
     offset: float
 
 
-def _piece_features(piece: Piece) -> np.ndarray:
-    """Sorted, distinct ``text * _SIZE + feature`` of the texts in the piece."""
-    words = piece.hashes(piece.starts, piece.ends)
+def _edges(piece: Piece) -> np.ndarray:
+    """What each word starts and ends with."""
     first, second, last = (_CLASSES[piece.data[i]] for i in (piece.starts, np.minimum(piece.starts + 1, piece.ends - 1), piece.ends - 1))
-    repeats = np.append(False, words[1:] == words[:-1])[: len(words)]
-    shapes = mix((first << np.uint64(32)) | (second << np.uint64(16)) | (last << np.uint64(1)) | repeats.astype(np.uint64))
-    texts = np.repeat(np.arange(len(piece.bounds) - 1), np.diff(piece.bounds))
-    found = []
-    for kind, (values, size) in enumerate([(words, 1), (words, 2), (shapes, 1), (shapes, 2), (shapes, 3)]):
-        grams = ngrams(values, size)
-        whole = texts[: len(grams)] == texts[size - 1 :]  # within one text
-        codes = mix(grams[whole] + np.uint64(kind)) >> np.uint64(64 - FEATURE_BITS)
-        found.append(texts[: len(grams)][whole] * _SIZE + codes.astype(np.int64))
-    keys = np.sort(np.concatenate(found))
-    return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+    return (first << np.uint64(32)) | (second << np.uint64(16)) | (last << np.uint64(1))
 
 
 def features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yields (first row, rows, text of each feature, feature); each row comes once."""
-    for first, own in groupby(pieces(column, SPACED), lambda p: p.first):
-        own = iter(own)
-        piece = next(own)
-        keys, rows = _piece_features(piece), len(piece.bounds) - 1
-        for more in own:  # a long text goes on
-            keys = np.union1d(keys, _piece_features(more))
-        yield first, rows, keys // _SIZE, keys % _SIZE
+    for row, own in groupby(pieces(column, SPACED), lambda p: p.first):
+        bounds, words, edges = zip(*((p.bounds, p.hashes(p.starts, p.ends), _edges(p)) for p in own))
+        words, edges = np.concatenate(words), np.concatenate(edges)
+        bounds = bounds[0] if len(bounds) == 1 else np.array([0, len(words)])  # a long text comes in several pieces
+        repeats = np.append(False, words[1:] == words[:-1])[: len(words)]
+        shapes = mix(edges | repeats.astype(np.uint64))
+        texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        found = []
+        for kind, (values, size) in enumerate([(words, 1), (words, 2), (shapes, 1), (shapes, 2), (shapes, 3)]):
+            grams = ngrams(values, size)
+            whole = texts[: len(grams)] == texts[size - 1 :]  # within one text
+            codes = mix(grams[whole] + np.uint64(kind)) >> np.uint64(64 - FEATURE_BITS)
+            found.append(texts[: len(grams)][whole] * _SIZE + codes.astype(np.int64))
+        keys = np.sort(np.concatenate(found))
+        keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+        yield row, len(bounds) - 1, keys // _SIZE, keys % _SIZE
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -77,12 +78,12 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     without a text, an id or a label take no part. With labels of one kind only, or none,
     every text gets the share of label 1, or 0.5."""
     docs = docs.select("doc_id", "text").where("text is not null")
-    labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
-    labelled = docs.join(labels, "doc_id")
-    counted = labelled.select("text", "label").mapInArrow(_count, "feature int, bad long, good long").groupBy("feature").agg(F.sum("bad"), F.sum("good"))
-    table = np.array([tuple(r) for r in counted.collect()], np.int64).reshape(-1, 3)
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label in (0, 1) and doc_id is not null")
+    labelled = docs.join(sample_labels(labels), "doc_id")
+    counted = labelled.select("text", "label").mapInArrow(_count, "feature int, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    table = counted.toArrow()
     counts = np.zeros((2, _SIZE + 1))
-    counts[:, table[:, 0]] = table[:, 1:].T
+    counts[:, table["feature"].to_numpy()] = table["bad"].to_numpy(), table["good"].to_numpy()
     texts, counts = counts[:, _SIZE], counts[:, :_SIZE]  # the last place counts texts
     if not texts.all():
         share = texts[1] / texts.sum() if texts.sum() else 0.5
@@ -92,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     share = [min(1.0, SAMPLE_FEATURES / 2 / max(1, n)) for n in counts.sum(axis=1)]
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    some = docs.where(chance < max(share)).join(labels.where(chance < F.when(F.col("label") == 1, share[1]).otherwise(share[0])), "doc_id")
+    some = docs.join(sample_labels(labels).where(chance < F.when(F.col("label") == 1, share[1]).otherwise(share[0])), "doc_id")
     rows = some.select("doc_id", "text", "label").mapInArrow(_list, "doc_id long, label int, features binary").collect()
     rows.sort(key=lambda r: (r.doc_id * 0x9E3779B97F4A7C15 % (1 << 64), r.label, r.features))
     vectors = [np.frombuffer(r.features, np.int32) for r in rows]

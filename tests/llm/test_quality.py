@@ -38,7 +38,7 @@ def test_features_of_long_texts_do_not_depend_on_pieces(monkeypatch):
     whole = {(first + t, f) for first, _, ts, fs in quality.features(column) for t, f in zip(ts.tolist(), fs.tolist())}
     monkeypatch.setattr(words, "PIECE", 90)
     parts = {(first + t, f) for first, _, ts, fs in quality.features(column) for t, f in zip(ts.tolist(), fs.tolist())}
-    assert parts <= whole and len(whole - parts) <= 2  # n-grams across a cut
+    assert parts == whole
 
 
 @pytest.mark.parametrize("given", [[], [(1, 1), (2, 1)], [(1, 0)]])
