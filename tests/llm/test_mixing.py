@@ -4,6 +4,8 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from snapstar.llm import mixing
 
 
@@ -76,3 +78,33 @@ def test_empty_and_wordless_tables(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, " ", None)], "doc_id long, text string, source string")
     assert [r.copies for r in mixing.mix_sources(docs, ["doc_id"]).collect()] == [0, 0]
     assert mixing.take_mix(docs.limit(0)).count() == 0
+
+
+def test_chances_follow_the_weights(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "'w w' as text", "if(id % 5 = 0, 'a', 'b') as source", "1 + id % 3 as worth")
+    mixed = mixing.mix_sources(docs, ["source", "worth"], weight=F.col("row.worth")).where("row.source = 'b'")
+    found = {r.worth: (r.copies, r.target / r.source_size) for r in mixed.groupBy("row.worth", "target", "source_size").agg(F.avg("copies").alias("copies")).collect()}
+    for worth, (copies, ratio) in found.items():
+        assert abs(copies - int(ratio) - (ratio - int(ratio)) * worth / 2) < 0.03
+
+
+def test_the_rows_taken_are_the_first_in_pareto_order(spark):
+    """Chances and ranks are computed again in Python from the rows' hashes."""
+    rows = [(i, "w " * (1 + i % 7), "only") for i in range(500)] + [(1000 + i, "w " * 40, "rest") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    hashes = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64(F.lit(17), "doc_id", "text").alias("h")).collect()}
+    found = mixing.mix_sources(docs, ["doc_id", "source"], weight=F.col("size")).collect()
+    for source in ("only", "rest"):
+        own = [r for r in found if r.row.source == source]
+        ratio = own[0].target / own[0].source_size
+        certain, part = int(ratio), ratio - int(ratio)
+        usual = sum(r["size"] ** 2 for r in own) / own[0].source_size
+
+        def rank(r):
+            chance, inclusion = (hashes[r.row.doc_id] % (1 << 52) + 0.5) / (1 << 52), min(part * r["size"] / usual, 1 - 1e-9)
+            return chance / (1 - chance) * (1 - inclusion) / inclusion
+
+        words = 0
+        for r in sorted(own, key=rank) if part else []:
+            assert r.copies == certain + (words + r["size"] / 2 <= part * own[0].source_size)
+            words += r["size"]
