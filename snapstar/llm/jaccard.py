@@ -38,8 +38,8 @@ COUNTER_BITS, SLICES = 22, 64
 BLOCK_NGRAMS = 1 << 19
 #: Sets that hold an n-gram, up to which they are compared pair by pair.
 FEW_HOLDERS = 24
-#: Rows of a few numbers each, tens of megabytes in all.
-BROADCAST_ROWS = 1_000_000
+#: Rows of up to four numbers that are sent to all tasks, some 20 MB in all.
+BROADCAST_ROWS = 400_000
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,13 +76,27 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     """The rows of ``docs`` without near duplicates: of each linked group, the row
     with the smallest doc_id stays. Rows without an id stay, as do different texts
     under one id; of rows that repeat both, one does."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    first = _group_texts(texts, words, percent).where("doc_id = component_id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    found = materialize(_group_texts(texts, words, percent), "groups")
+    first = found.where("doc_id = component_id")
     # An id can stand for several texts of a group.
     chosen = first.where("n_shingles > 0").groupBy("component", "doc_id").agg(F.min(F.struct("set_key", "text_key"))["text_key"].alias("text_key"))
-    leaders = chosen.select("doc_id", "text_key").unionByName(first.where("n_shingles = 0").select("doc_id", "text_key"))
-    kept = docs.join(leaders, (docs.doc_id.cast("long") == leaders.doc_id) & (F.xxhash64(docs.text) == leaders.text_key), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
+    leaders = chosen.select("doc_id", "text_key").unionByName(first.where("n_shingles = 0").select("doc_id", "text_key").distinct())
+
+    # Most rows stay, so the texts are compared with those that don't and with repeated ones.
+    rows = found.groupBy("doc_id", "text_key").agg(F.count("*").alias("n"))
+    rows = rows.join(leaders.withColumn("stays", F.lit(True)), ["doc_id", "text_key"], "left")
+    others = rows.where("stays is null or n > 1").select(F.col("doc_id").alias("own_id"), "text_key", "stays")
+    others = _broadcast_if_small(materialize(others, "not-kept"))
+    same = (docs.doc_id.cast("long") == others.own_id) & (F.xxhash64(docs.text) == others.text_key)
+    repeated = docs.join(others.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, same, "left_anti").unionByName(repeated)
+
+
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Marks a written table for broadcast if it has no more than BROADCAST_ROWS rows, so
+    that what it is joined to stays in place; a larger one is joined by a shuffle."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -90,12 +104,6 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), words=3, percent=90)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Marks a written table for broadcast if it has no more than BROADCAST_ROWS rows; a
-    larger one is joined by a shuffle."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 # --- n-gram sets ------------------------------------------------------------
 
 
@@ -180,7 +188,7 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     members = sets.join(groups, sets.set_key == groups.vertex).groupBy("set_key", "component").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks"))
     members = materialize(members.join(blocks, "component").select("set_key", "component", "doc_id", "blocks"), "members")
-    found = texts.join(broadcast_if_small(members), texts.doc_id.eqNullSafe(members.doc_id)).select("text", "set_key", "component", "blocks")
+    found = texts.join(_broadcast_if_small(members), texts.doc_id.eqNullSafe(members.doc_id)).select("text", "set_key", "component", "blocks")
     found = found.mapInArrow(_ship(words), "component long, set_key long, blocks int, grams binary")
 
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
@@ -201,7 +209,7 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     """
     holders = sets.select("set_key", F.col("n_shingles").alias("n"), F.explode("rare").alias("gram"))
     shared = holders.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("gram")
-    holders = holders.join(broadcast_if_small(materialize(shared, "shared-ngrams")), "gram").distinct()
+    holders = holders.join(_broadcast_if_small(materialize(shared, "shared-ngrams")), "gram").distinct()
     counts = holders.groupBy("gram").agg((F.count("*") > FEW_HOLDERS).alias("common"))
     holders = holders.join(counts, "gram")
     common = holders.groupBy("set_key").agg(F.count_if("common").alias("n_common"))
