@@ -102,9 +102,11 @@ def append_new_facts(
     return firsts.join(target.select(*key), list(key), "left_anti")
 
 
-def upsert_facts(target: DataFrame, source: DataFrame, key: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+def upsert_facts(
+    target: DataFrame, source: DataFrame, key: Sequence[str], attrs: Sequence[str], order: str = "batch_id"
+) -> DataFrame:
     """Insert new keys and overwrite the attributes of existing ones with the
-    newest batch's values; rows never go away."""
-    latest = latest_per_key(source, key, attrs).drop("first_batch_id")
+    values of the last batch (by ``order``); rows never go away."""
+    latest = latest_per_key(source, key, attrs, order).drop("first_batch_id")
     kept = target.join(latest.select(*key), list(key), "left_anti")
     return kept.unionByName(latest.select(*target.columns))

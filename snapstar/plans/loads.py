@@ -108,7 +108,7 @@ def stage_roads(spark: SparkSession, root: str) -> DataFrame:
     rows = materialize(W.staged_road_rows(clean_roads(read_table(spark, root, "road_polls"))), "cleaned")
     wh.stage("staging_roads", rows)
     wh.stage("staging_roads", rows)
-    return wh.read("staging_roads")
+    return wh.read("staging_roads").withColumn("disrupted_segment_id", F.rtrim("disrupted_segment_id"))
 
 
 # ---- loads --------------------------------------------------------------------
@@ -230,8 +230,7 @@ def create_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
     and describe each column: type, NOT NULL, keys, references, length limit, rows."""
     wh = load_all(spark, root, "declared")
     for name in W.TABLES:
-        if not wh.exists(name):
-            wh.replace(name, spark.createDataFrame([], W.TABLES[name].schema))
+        wh.create(name)
     rows = []
     counts = {}
     for name in W.TABLES:
@@ -245,7 +244,7 @@ def create_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
                     pos,
                     f.name,
                     f.dataType.simpleString(),
-                    True,  # no warehouse column takes nulls
+                    spec.not_null,
                     f.name in spec.primary_key,
                     f.name in spec.unique,
                     spec.foreign_keys.get(f.name),

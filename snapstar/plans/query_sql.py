@@ -66,6 +66,8 @@ QUERIES_WITH_SQL = (
     "dropped_entities_report",
     "clean_bike_points",
     "clean_roads",
+    "load_announced_files",
+    "profile_star_tables",
 )
 
 

@@ -165,28 +165,28 @@ def new_bike_facts(fact: DataFrame, dimension: DataFrame, accepted: DataFrame, o
 # ---- chargers ---------------------------------------------------------------
 
 
-def station_members(accepted: DataFrame) -> DataFrame:
+def station_members(accepted: DataFrame, order: str = "batch_id") -> DataFrame:
     return accepted.select(
         F.col("parent_station").alias("source_station_id"),
         F.col("station_name").alias("name"),
         round_coord("lat").alias("lat"),
         round_coord("lon").alias("lon"),
-        "batch_id",
+        *dict.fromkeys(["batch_id", order]),
     )
 
 
-def upsert_station_dimension(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
-    return upsert_dimension(dimension, station_members(accepted), ["source_station_id"], ["name", "lat", "lon"]).select(
+def upsert_station_dimension(dimension: DataFrame, accepted: DataFrame, order: str = "batch_id") -> DataFrame:
+    return upsert_dimension(dimension, station_members(accepted, order), ["source_station_id"], ["name", "lat", "lon"], order=order).select(
         *DIM_CHARGING_STATION.names
     )
 
 
-def connector_members(accepted: DataFrame) -> DataFrame:
-    return accepted.select(F.col("connector_id").alias("source_id"), "power_kw", "connector_type", "batch_id")
+def connector_members(accepted: DataFrame, order: str = "batch_id") -> DataFrame:
+    return accepted.select(F.col("connector_id").alias("source_id"), "power_kw", "connector_type", *dict.fromkeys(["batch_id", order]))
 
 
-def upsert_connector_dimension(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
-    return upsert_dimension(dimension, connector_members(accepted), ["source_id"], ["power_kw", "connector_type"]).select(
+def upsert_connector_dimension(dimension: DataFrame, accepted: DataFrame, order: str = "batch_id") -> DataFrame:
+    return upsert_dimension(dimension, connector_members(accepted, order), ["source_id"], ["power_kw", "connector_type"], order=order).select(
         *DIM_CONNECTOR.names
     )
 
@@ -206,51 +206,51 @@ def with_charger_ids(rows: DataFrame, stations: DataFrame, connectors: DataFrame
     )
 
 
-def new_connector_facts(fact: DataFrame, stations: DataFrame, connectors: DataFrame, accepted: DataFrame) -> DataFrame:
+def new_connector_facts(fact: DataFrame, stations: DataFrame, connectors: DataFrame, accepted: DataFrame, order: str = "batch_id") -> DataFrame:
     keyed = with_charger_ids(
-        accepted.select("parent_station", "connector_id", "updated_at", "status", "batch_id"), stations, connectors
+        accepted.select("parent_station", "connector_id", "updated_at", "status", order), stations, connectors
     )
     key = ["charging_station_id", "connector_id", "updated_at"]
-    return append_new_facts(fact, keyed, key, ["status"]).select(*FCT_CONNECTORS.names)
+    return append_new_facts(fact, keyed, key, ["status"], order).select(*FCT_CONNECTORS.names)
 
 
 # ---- roads ------------------------------------------------------------------
 
 
-def disruption_members(accepted: DataFrame) -> DataFrame:
+def disruption_members(accepted: DataFrame, order: str = "batch_id") -> DataFrame:
     return accepted.select(
         F.col("disruption_id").alias("source_id"),
         "category",
         F.col("sub_category").alias("subcategory"),
         "severity",
-        "batch_id",
+        *dict.fromkeys(["batch_id", order]),
     )
 
 
-def upsert_disruption_dimension(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
+def upsert_disruption_dimension(dimension: DataFrame, accepted: DataFrame, order: str = "batch_id") -> DataFrame:
     return upsert_dimension(
-        dimension, disruption_members(accepted), ["source_id"], ["category", "subcategory", "severity"]
+        dimension, disruption_members(accepted, order), ["source_id"], ["category", "subcategory", "severity"], order=order
     ).select(*DIM_DISRUPTION.names)
 
 
-def segment_members(accepted: DataFrame) -> DataFrame:
+def segment_members(accepted: DataFrame, order: str = "batch_id") -> DataFrame:
     return accepted.select(
         F.rtrim("disrupted_road_id").alias("source_id"),
         *[round_coord(c).alias(c) for c in ("start_lat", "start_lon", "end_lat", "end_lon")],
         "street_name",
-        "batch_id",
+        *dict.fromkeys(["batch_id", order]),
     )
 
 
-def upsert_segment_dimension(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
+def upsert_segment_dimension(dimension: DataFrame, accepted: DataFrame, order: str = "batch_id") -> DataFrame:
     attrs = ["start_lat", "start_lon", "end_lat", "end_lon", "street_name"]
-    return upsert_dimension(dimension, segment_members(accepted), ["source_id"], attrs).select(
+    return upsert_dimension(dimension, segment_members(accepted, order), ["source_id"], attrs, order=order).select(
         *DIM_STREET_SEGMENT.names
     )
 
 
-def insert_closure_kinds(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
-    return insert_dimension(dimension, accepted.select("closure", "directions", "batch_id"), ["closure", "directions"])
+def insert_closure_kinds(dimension: DataFrame, accepted: DataFrame, order: str = "batch_id") -> DataFrame:
+    return insert_dimension(dimension, accepted.select("closure", "directions", order), ["closure", "directions"], order=order)
 
 
 def with_road_ids(rows: DataFrame, closures: DataFrame, disruptions: DataFrame, segments: DataFrame) -> DataFrame:
@@ -268,15 +268,15 @@ def with_road_ids(rows: DataFrame, closures: DataFrame, disruptions: DataFrame,
 
 
 def upsert_segment_facts(
-    fact: DataFrame, closures: DataFrame, disruptions: DataFrame, segments: DataFrame, accepted: DataFrame
+    fact: DataFrame, closures: DataFrame, disruptions: DataFrame, segments: DataFrame, accepted: DataFrame, order: str = "batch_id"
 ) -> DataFrame:
     keyed = with_road_ids(
         accepted.select(
-            "closure", "directions", "disruption_id", "disrupted_road_id", "start_date_time", "end_date_time", "batch_id"
+            "closure", "directions", "disruption_id", "disrupted_road_id", "start_date_time", "end_date_time", order
         ),
         closures,
         disruptions,
         segments,
     )
     key = ["closure_type_id", "disruption_id", "segment_id"]
-    return upsert_facts(fact, keyed, key, ["start_date_time", "end_date_time"]).select(*FCT_SEGMENTS.names)
+    return upsert_facts(fact, keyed, key, ["start_date_time", "end_date_time"], order).select(*FCT_SEGMENTS.names)

@@ -2,12 +2,17 @@
 as Parquet folders under one root, and the loads that move batches from
 staging into the stars.
 
-Tables that are rewritten (dimensions, staging after a purge, the road fact)
-are versioned: a new version is written to its own folder and becomes current
-once Spark has committed it (``_SUCCESS``), so a job never overwrites a path
-it is reading and a stop mid-write leaves the previous version current.
+Tables that are rewritten (dimensions, the road fact) are versioned: a new
+version is written to its own folder and becomes current once Spark has
+committed it (``_SUCCESS``), so a job never overwrites a path it is reading and
+a stop mid-write leaves the previous version current.
+Staged rows are written once, partitioned by batch. What is versioned is only a
+small list that says which write holds each staged batch: staging a batch again
+points to its new rows, and purging it takes it off the list, so neither reads
+or writes any other row. Files of batches off the list can be expired by age.
 Change facts are append-only and partitioned by day; the conflict check of an
 append reads only the days present in the new batches.
+No column of a dimension or fact takes nulls: a write that holds one fails.
 
 A load validates every staged batch first, then writes the dimensions, then
 the fact, then purges the loaded batches from staging. Rerunning a load that
@@ -17,9 +22,10 @@ idempotent and fact appends skip keys already present.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +35,7 @@ from snapstar.plans.validation import accepted_rows, validate_bike_batches, vali
 from snapstar.sources.storage import child_dirs, exists, materialize
 
 COORD = T.DecimalType(8, 5)
+STAGED_BATCHES = "batch_id string, write_id string"
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -81,7 +88,7 @@ STAGING_ROADS = _schema(
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: columns (all NOT NULL), keys and storage layout."""
+    """A warehouse table: columns, keys and storage layout."""
 
     name: str
     kind: str
@@ -93,6 +100,11 @@ class TableSpec:
     foreign_keys: dict[str, str] = field(default_factory=dict)
     lengths: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def not_null(self) -> bool:
+        """Whether writes refuse nulls. Staging takes them; validation rejects their batches."""
+        return self.kind != "staging"
+
 
 TABLES = {
     spec.name: spec
@@ -183,6 +195,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         spec = TABLES[name]
+        if spec.kind == "staging":
+            return self._read_staged(spec)
         where = self.current_path(name)
         if where is None:
             return self.spark.createDataFrame([], spec.schema)
@@ -190,27 +204,36 @@ class Warehouse:
         return df.select(*spec.schema.names)
 
     def _prepare(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        out = df.select(*[self._column(spec, f) for f in spec.schema.fields])
         if "updated_date" in spec.partition_by:
             out = out.withColumn("updated_date", F.to_date("updated_at"))
         return out
 
+    def _column(self, spec: TableSpec, field: T.StructField) -> Column:
+        value = F.col(field.name).cast(field.dataType)
+        if spec.not_null:
+            refusal = F.raise_error(F.lit(f"{spec.name}.{field.name} takes no nulls"))
+            value = F.coalesce(value, refusal.cast(field.dataType))
+        return value.alias(field.name)
+
+    def _next_version(self, name: str) -> str:
+        # An interrupted write leaves an unfinished version, whose number is not used again.
+        found = [int(d[2:]) for d in child_dirs(self.spark, self.path(name)) if d.startswith("v=")]
+        return f"{self.path(name)}/v={1 + max(found, default=0):06d}"
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's next version and return it read back."""
-        spec = TABLES[name]
-        # An interrupted write leaves an unfinished version, whose number is not used again.
-        nxt = 1 + max((int(d[2:]) for d in child_dirs(self.spark, self.path(name)) if d.startswith("v=")), default=0)
-        out = self._prepare(spec, df)
-        if spec.partition_by:
-            # One file per partition value where it fits; adaptive execution
-            # splits a partition that is too large for one task.
-            out = out.hint("rebalance", *spec.partition_by)
-        writer = out.write.mode("errorifexists")
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(f"{self.path(name)}/v={nxt:06d}")
+        self._prepare(TABLES[name], df).write.mode("errorifexists").parquet(self._next_version(name))
         return self.read(name)
 
+    def create(self, name: str) -> None:
+        """Make the table, without rows, unless it exists."""
+        spec = TABLES[name]
+        if spec.kind == "staging":
+            self.stage(name, self.spark.createDataFrame([], spec.schema))
+        elif not self.exists(name):
+            self.append(name, self.spark.createDataFrame([], spec.schema)) if not spec.versioned else self.replace(name, self.read(name))
+
     def append(self, name: str, df: DataFrame) -> None:
         spec = TABLES[name]
         out = self._prepare(spec, df)
@@ -221,35 +244,48 @@ class Warehouse:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(name))
 
+    # -- staging --------------------------------------------------------------
+
+    def staged_batches(self, name: str) -> DataFrame:
+        """``(batch_id, write_id)`` of the batches that are staged."""
+        where = self.current_path(name)
+        return self.spark.read.schema(STAGED_BATCHES).parquet(where) if where else self.spark.createDataFrame([], STAGED_BATCHES)
+
+    def _read_staged(self, spec: TableSpec) -> DataFrame:
+        writes: dict[str, list[str]] = {}
+        for r in self.staged_batches(spec.name).collect():  # one row for each batch
+            writes.setdefault(r.write_id, []).append(r.batch_id)
+        if not writes:
+            return self.spark.createDataFrame([], spec.schema)
+        schema = T.StructType([*spec.schema.fields, T.StructField("write_id", T.StringType())])
+        rows = f"{self.path(spec.name)}/rows"
+        stored = self.spark.read.schema(schema).option("basePath", rows).parquet(*[f"{rows}/write_id={w}" for w in writes])
+        current = F.lit(False)
+        for write_id, batches in writes.items():
+            current = current | ((F.col("write_id") == write_id) & F.col("batch_id").isin(batches))
+        return stored.where(current).select(*spec.schema.names)
+
     def stage(self, name: str, df: DataFrame, batches: DataFrame | None = None) -> None:
-        """Write cleaned batches to staging, replacing any earlier copy of
-        each batch present in ``df`` and leaving other batches alone.
-        ``batches`` (a frame with ``batch_id``) names all batches that are
+        """Stage the batches in ``df``, replacing any earlier copy of each and leaving other
+        batches alone. ``batches`` (a frame with ``batch_id``) names all batches that are
         staged again; those of which ``df`` has no rows lose their earlier copy."""
         spec = TABLES[name]
-        if batches is not None and self.exists(name):
-            emptied = batches.select("batch_id").distinct().join(df.select("batch_id"), "batch_id", "left_anti")
-            emptied = materialize(emptied.join(self.read(name).select("batch_id"), "batch_id", "left_semi"), "emptied")
-            if not emptied.isEmpty():
-                self.purge(name, emptied)
-        where = self.current_path(name)
-        if where is None:
-            self.replace(name, df)
-            return
-        (
-            self._prepare(spec, df)
-            .hint("rebalance", *spec.partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*spec.partition_by)
-            .parquet(where)
-        )
-
-    def purge(self, name: str, batches: DataFrame) -> DataFrame:
-        """Drop ``batches`` (a frame with ``batch_id``) from a staging table by
-        writing its remaining rows as the next version."""
-        remaining = self.read(name).join(batches.select("batch_id").distinct(), "batch_id", "left_anti")
-        return self.replace(name, remaining)
+        write_id = f"w{uuid.uuid4().hex}"
+        where = f"{self.path(name)}/rows/write_id={write_id}"
+        self._prepare(spec, df).hint("rebalance", *spec.partition_by).write.partitionBy(*spec.partition_by).parquet(where)
+        written = self.spark.read.schema(spec.schema).parquet(where).select("batch_id").distinct()
+        written = materialize(written, "staged-batches")
+        again = written if batches is None else written.unionByName(batches.select("batch_id"))
+        others = self.staged_batches(name).join(again, "batch_id", "left_anti")
+        self._list_staged(name, others.unionByName(written.withColumn("write_id", F.lit(write_id))))
+
+    def purge(self, name: str, batches: DataFrame) -> None:
+        """Drop ``batches`` (a frame with ``batch_id``) from a staging table. Rows are neither
+        read nor written."""
+        self._list_staged(name, self.staged_batches(name).join(batches.select("batch_id"), "batch_id", "left_anti"))
+
+    def _list_staged(self, name: str, staged: DataFrame) -> None:
+        staged.select("batch_id", "write_id").coalesce(1).write.mode("errorifexists").parquet(self._next_version(name))
 
     def fact_days(self, name: str, days: DataFrame) -> DataFrame:
         """The fact's rows on the given days only (partition pruning)."""
@@ -278,12 +314,13 @@ def staged_charger_rows(cleaned: DataFrame) -> DataFrame:
 
 
 def staged_road_rows(cleaned: DataFrame) -> DataFrame:
-    """Cleaned road rows under the staging names, the segment id right-trimmed."""
+    """Cleaned road rows under the staging names. The segment id keeps its trailing spaces,
+    as batches are validated with them; the merges remove them."""
     return cleaned.select(
         "street_name",
         "closure",
         "directions",
-        F.rtrim("disrupted_road_id").alias("disrupted_segment_id"),
+        F.col("disrupted_road_id").alias("disrupted_segment_id"),
         "disruption_id",
         *[round_coord(c).alias(c) for c in ("start_lat", "start_lon", "end_lat", "end_lon")],
         "severity",
@@ -308,45 +345,75 @@ def _maybe_stop(stop_after: str | None, step: str) -> None:
         raise LoadStopped(f"stopped after {step}")
 
 
-def load_bike_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Staged:
+    """What a load works on: the verdict on every staged batch, and the accepted rows with
+    ``load_order``, in which their batches count as loaded."""
+
+    report: DataFrame
+    accepted: DataFrame
+
+
+def _staged(rows: DataFrame, report: DataFrame, order: DataFrame | None) -> Staged:
+    report = materialize(report, "report")
+    ok = accepted_rows(rows, report)
+    ok = ok.withColumn("load_order", F.col("batch_id")) if order is None else ok.join(order, "batch_id")
+    return Staged(report, materialize(ok, "accepted"))
+
+
+def staged_bikes(wh: Warehouse, order: DataFrame | None = None) -> Staged:
+    """The staged dock batches. ``order`` (batch_id, load_order as text) says in which order
+    they are loaded, by default that of their ids."""
+    rows = wh.read("staging_bike_points")
+    return _staged(rows, validate_bike_batches(rows), order)
+
+
+def staged_chargers(wh: Warehouse, order: DataFrame | None = None) -> Staged:
+    rows = wh.read("staging_chargers")
+    return _staged(rows, validate_charger_batches(rows), order)
+
+
+def staged_roads(wh: Warehouse, order: DataFrame | None = None) -> Staged:
+    rows = roads_from_staging(wh.read("staging_roads"))
+    return _staged(rows, validate_road_batches(rows), order)
+
+
+def load_bike_star(wh: Warehouse, stop_after: str | None = None, staged: Staged | None = None) -> DataFrame:
     """Validate staged dock batches, upsert the dock dimension, append unseen
     availability changes, purge loaded batches. Returns the validation report."""
-    staged = wh.read("staging_bike_points")
-    report = materialize(validate_bike_batches(staged), "report")
-    ok = materialize(accepted_rows(staged, report), "accepted")
-    dim = wh.replace("dim_bike_point", stars.upsert_dock_dimension(wh.read("dim_bike_point"), ok))
+    staged = staged or staged_bikes(wh)
+    ok = staged.accepted
+    dim = wh.replace("dim_bike_point", stars.upsert_dock_dimension(wh.read("dim_bike_point"), ok, "load_order"))
     _maybe_stop(stop_after, "dimension")
     fact = wh.fact_days("fct_bikes_availability_change", ok.select(F.to_date("updated_at")))
-    wh.append("fct_bikes_availability_change", stars.new_bike_facts(fact, dim, ok))
+    wh.append("fct_bikes_availability_change", stars.new_bike_facts(fact, dim, ok, "load_order"))
     _maybe_stop(stop_after, "fact")
-    wh.purge("staging_bike_points", report.where("accepted"))
-    return report
+    wh.purge("staging_bike_points", staged.report.where("accepted"))
+    return staged.report
 
 
-def load_charger_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
-    staged = wh.read("staging_chargers")
-    report = materialize(validate_charger_batches(staged), "report")
-    ok = materialize(accepted_rows(staged, report), "accepted")
-    stations = wh.replace("dim_charging_station", stars.upsert_station_dimension(wh.read("dim_charging_station"), ok))
-    connectors = wh.replace("dim_connector", stars.upsert_connector_dimension(wh.read("dim_connector"), ok))
+def load_charger_star(wh: Warehouse, stop_after: str | None = None, staged: Staged | None = None) -> DataFrame:
+    staged = staged or staged_chargers(wh)
+    ok = staged.accepted
+    stations = wh.replace("dim_charging_station", stars.upsert_station_dimension(wh.read("dim_charging_station"), ok, "load_order"))
+    connectors = wh.replace("dim_connector", stars.upsert_connector_dimension(wh.read("dim_connector"), ok, "load_order"))
     _maybe_stop(stop_after, "dimension")
     fact = wh.fact_days("fct_connector_availability_change", ok.select(F.to_date("updated_at")))
-    wh.append("fct_connector_availability_change", stars.new_connector_facts(fact, stations, connectors, ok))
+    wh.append("fct_connector_availability_change", stars.new_connector_facts(fact, stations, connectors, ok, "load_order"))
     _maybe_stop(stop_after, "fact")
-    wh.purge("staging_chargers", report.where("accepted"))
-    return report
+    wh.purge("staging_chargers", staged.report.where("accepted"))
+    return staged.report
 
 
-def load_road_star(wh: Warehouse, stop_after: str | None = None) -> DataFrame:
-    staged = roads_from_staging(wh.read("staging_roads"))
-    report = materialize(validate_road_batches(staged), "report")
-    ok = materialize(accepted_rows(staged, report), "accepted")
-    disruptions = wh.replace("dim_disruption", stars.upsert_disruption_dimension(wh.read("dim_disruption"), ok))
-    segments = wh.replace("dim_street_segment", stars.upsert_segment_dimension(wh.read("dim_street_segment"), ok))
-    closures = wh.replace("dim_closure_type", stars.insert_closure_kinds(wh.read("dim_closure_type"), ok))
+def load_road_star(wh: Warehouse, stop_after: str | None = None, staged: Staged | None = None) -> DataFrame:
+    staged = staged or staged_roads(wh)
+    ok = staged.accepted
+    disruptions = wh.replace("dim_disruption", stars.upsert_disruption_dimension(wh.read("dim_disruption"), ok, "load_order"))
+    segments = wh.replace("dim_street_segment", stars.upsert_segment_dimension(wh.read("dim_street_segment"), ok, "load_order"))
+    closures = wh.replace("dim_closure_type", stars.insert_closure_kinds(wh.read("dim_closure_type"), ok, "load_order"))
     _maybe_stop(stop_after, "dimension")
-    fact = stars.upsert_segment_facts(wh.read("fct_disrupted_segment"), closures, disruptions, segments, ok)
+    fact = stars.upsert_segment_facts(wh.read("fct_disrupted_segment"), closures, disruptions, segments, ok, "load_order")
     wh.replace("fct_disrupted_segment", fact)
     _maybe_stop(stop_after, "fact")
-    wh.purge("staging_roads", report.where("accepted"))
-    return report
+    wh.purge("staging_roads", staged.report.where("accepted"))
+    return staged.report

@@ -84,3 +84,31 @@ def test_stream_load_refuses_the_second_part_of_a_file(spark):
     assert loader.wh.read("fct_bikes_availability_change").count() == 1
     with pytest.raises(ValueError, match="arrive whole"):
         loader.process(second, 2)
+
+
+def test_purging_touches_no_staged_rows(spark):
+    import os
+
+    wh = W.Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    at = datetime(2026, 3, 1, 10)
+    wh.stage("staging_bike_points", staged(spark, [dock(1, "Dock", 5, at, B1), dock(2, "New", 3, at, B2)]))
+    rows = f"{wh.path('staging_bike_points')}/rows"
+    before = {(d, f, os.stat(f"{d}/{f}").st_mtime_ns) for d, _, files in os.walk(rows) for f in files}
+    wh.purge("staging_bike_points", spark.createDataFrame([(B1,)], "batch_id string"))
+    assert [r.batch_id for r in wh.read("staging_bike_points").collect()] == [B2]
+    assert before == {(d, f, os.stat(f"{d}/{f}").st_mtime_ns) for d, _, files in os.walk(rows) for f in files}
+
+
+def test_a_road_batch_loads_if_its_segments_differ_by_spaces_only(spark):
+    from helpers import road, roads_df
+    from snapstar.plans.cleaning import clean_roads
+
+    path = "roads/raw/2026-03-02/20260302T000000.json"
+    given = dict(street_name="A Street", closure="Open", directions="North", disruption_id="TIMS-5", severity="Low", category="Works", sub_category="Gas",
+                 start_lat=51.5, start_lon=-0.1, end_lat=51.6, end_lon=-0.1, start_date_time="2026-03-01T00:00:00Z", end_date_time="2026-03-09T00:00:00Z")
+    polls = roads_df(spark, [road(path, i, disrupted_street_id=s, **given) for i, s in enumerate(["TIMS-1", "TIMS-1 ", "TIMS-2"])])
+    wh = W.Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    wh.stage("staging_roads", W.staged_road_rows(clean_roads(polls)))
+    assert [r.accepted for r in W.load_road_star(wh).collect()] == [True]
+    assert sorted(r.source_id for r in wh.read("dim_street_segment").collect()) == ["TIMS-1", "TIMS-2"]
+    assert wh.read("fct_disrupted_segment").count() == 2
