@@ -64,7 +64,8 @@ def latest_modified(df: DataFrame, group: Sequence[str] = ("batch_id",)) -> Data
     """Per ``group`` and id: greatest modification instant and entries counted.
 
     ``df`` holds one row per element. Rows with a null id are ignored, as are
-    ids with no parseable ``modified``.
+    ids whose entries all lack ``modified``; where no text is an instant, the
+    time is null.
     """
     return (
         df.where(F.col("id").isNotNull())
@@ -73,10 +74,12 @@ def latest_modified(df: DataFrame, group: Sequence[str] = ("batch_id",)) -> Data
             "id",
             element_latest_modified().alias("_m"),
             F.coalesce(F.size(PROPS), F.lit(0)).alias("_n"),
+            F.exists(PROPS, lambda p: p["modified"].isNotNull()).alias("_given"),
         )
         .groupBy(*group, "id")
-        .agg(F.max("_m").alias("updated_at"), F.sum("_n").cast("long").alias("n_properties"))
-        .where(F.col("updated_at").isNotNull())
+        .agg(F.max("_m").alias("updated_at"), F.sum("_n").cast("long").alias("n_properties"), F.max("_given").alias("_given"))
+        .where("_given")
+        .drop("_given")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapstar.functions.paths import batch_instant
 from snapstar.functions.text import after_first
 from snapstar.operators.history import spells
+from snapstar.operators.intervals import merge_intervals, split_by_day
 from snapstar.operators.snapshots import distinct_elements, tag_batch
 from snapstar.plans import stars
 from snapstar.plans.inputs import accepted_chargers
@@ -146,3 +147,33 @@ def connector_fault_streaks(spark: SparkSession, root: str) -> DataFrame:
         F.col("last_at").alias("last_batch_id"),
         F.col("n_states").alias("n_polls"),
     )
+
+
+#: Statuses of a connector that works; one that is charging is in use.
+WORKING = ("Available", "Charging")
+
+
+def station_outages(changes: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Per station and day of [start, end): the hours since its first status change, and those
+    of them in which none of its connectors worked.
+
+    ``changes`` has parent_station, connector_id, updated_at and status. A status holds until
+    the connector's next one; before its first, a connector counts as not working.
+    """
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    following = F.lead("updated_at").over(Window.partitionBy("parent_station", "connector_id").orderBy("updated_at"))
+    spans = changes.withColumn("end", F.least(F.coalesce(following, hi), hi)).withColumn("begin", F.greatest("updated_at", lo))
+    working = merge_intervals(split_by_day(spans.where(F.col("status").isin(*WORKING))), ["parent_station", "day"])
+    known = changes.groupBy("parent_station").agg(F.greatest(F.min("updated_at"), lo).alias("begin")).withColumn("end", hi)
+
+    def hours(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("parent_station", "day").agg(F.sum(F.unix_micros("end") - F.unix_micros("begin")).alias(name))
+
+    days = hours(split_by_day(known), "known").join(hours(working, "worked"), ["parent_station", "day"], "left")
+    out = F.col("known") - F.coalesce("worked", F.lit(0))
+    return days.select("parent_station", "day", (F.col("known") / 3.6e9).alias("known_hours"), (out / 3.6e9).alias("outage_hours"))
+
+
+def station_outage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a station could charge no car, by day of the observation window."""
+    return station_outages(stars.connector_changes(accepted_chargers(spark, root)), WINDOW_START, WINDOW_END)

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from snapstar.functions.paths import batch_instant
 from snapstar.operators.history import runs, spells
 from snapstar.operators.merge import latest_per_key
+from snapstar.operators.nearest import nearest_candidates
 from snapstar.plans import stars
+from snapstar.plans.warehouse import Warehouse
+from snapstar.session import fresh_dir
 from snapstar.plans.inputs import accepted_bikes
 from snapstar.sources.tables import read_table
 
@@ -127,9 +130,11 @@ def new_dock_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_dock_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The loaded dock dimension after merging every accepted batch."""
-    registry = read_table(spark, root, "dock_registry")
-    return stars.upsert_dock_dimension(registry, accepted_bikes(spark, root))
+    """The loaded dock dimension after merging every accepted batch, written to the
+    warehouse and read back."""
+    wh = Warehouse(spark, fresh_dir(spark, "dock-dimension"))
+    wh.init_dimension("dim_bike_point", read_table(spark, root, "dock_registry"))
+    return wh.replace("dim_bike_point", stars.upsert_dock_dimension(wh.read("dim_bike_point"), accepted_bikes(spark, root)))
 
 
 def retired_docks(spark: SparkSession, root: str) -> DataFrame:
@@ -163,3 +168,17 @@ def dock_occupancy_hourly(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_full") / F.col("n_rows")).alias("share_full"),
         "mean_bikes",
     )
+
+
+def nearest_dock_with_bikes(spark: SparkSession, root: str) -> DataFrame:
+    """For every empty dock at every accepted poll, the nearest one that has bikes. Guides
+    riders, and vans that move bikes."""
+    docks = accepted_bikes(spark, root).select("batch_id", "bike_point_id", "lat", "lon", "nb_bikes")
+    found = nearest_candidates(docks.where("nb_bikes = 0"), docks.where("nb_bikes > 0"), ["batch_id"], "bike_point_id")
+    return found.select(
+        "batch_id",
+        F.col("bike_point_id").alias("source_id"),
+        F.col("nearest.bike_point_id").alias("nearest_source_id"),
+        "distance_m",
+        F.col("nearest.nb_bikes").alias("nearest_bikes"),
+    )

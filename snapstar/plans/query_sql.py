@@ -68,6 +68,8 @@ QUERIES_WITH_SQL = (
     "clean_roads",
     "load_announced_files",
     "profile_star_tables",
+    "nearest_dock_with_bikes",
+    "station_outage_daily",
 )
 
 

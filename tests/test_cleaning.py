@@ -1,5 +1,7 @@
 from datetime import datetime
 
+from snapstar.operators.reshape import latest_modified
+from snapstar.operators.snapshots import tag_batch
 from snapstar.plans.cleaning import clean_bike_points, clean_chargers, clean_roads, quarantined_batches
 from snapstar.plans.validation import validate_bike_batches, validate_charger_batches
 
@@ -118,3 +120,10 @@ def test_road_ids_of_both_spellings_and_repeated_records(spark):
     found = clean_roads(roads_df(spark, [old, new, new, listed_again])).collect()
     assert sorted(r["disrupted_road_id"] for r in found) == ["TIMS-000000000005"] * 2 + ["TIMS-000000000006"]
     assert {(r["disruption_id"], r["start_date_time"], r["end_date_time"]) for r in found} == {(88, datetime(2026, 2, 11, 21, 15), None)}
+
+
+def test_an_entity_counts_if_none_of_its_times_can_be_read(spark):
+    path = "bike_points/raw/2026-03-02/20260302T000000.json"
+    rows = [place(path, 1, "BikePoints_1", "A", 51.5, -0.1, [prop("NbBikes", "1", "soon")]), place(path, 2, "BikePoints_2", "B", 51.5, -0.1, [prop("NbBikes", "1", None)])]
+    found = latest_modified(tag_batch(places_df(spark, rows))).collect()
+    assert [(r.id, r.updated_at, r.n_properties) for r in found] == [("BikePoints_1", None, 1)]

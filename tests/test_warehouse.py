@@ -63,7 +63,7 @@ def test_unfinished_versions_and_emptied_batches(spark):
 def test_csv_keeps_empty_text_apart_from_null(spark):
     from snapstar.sources.staging_csv import export_csv, read_csv_positional
 
-    rows = staged(spark, [dock(1, "", 5, None, B1), dock(2, None, 3, None, B1), dock(3, ' a "b",\n', 3, None, B1)])
+    rows = staged(spark, [dock(1, "", 5, None, B1), dock(2, None, 3, None, B1), dock(3, ' a "b",\n', 3, None, B1), dock(4, "\\N", 3, None, B1), dock(5, "\\\\x", 3, None, B1)])
     where = tempfile.mkdtemp(prefix="csv-") + "/export"
     export_csv(rows, where)
     assert sorted(map(str, read_csv_positional(spark, where, rows.schema).collect())) == sorted(map(str, rows.collect()))
@@ -112,3 +112,17 @@ def test_a_road_batch_loads_if_its_segments_differ_by_spaces_only(spark):
     assert [r.accepted for r in W.load_road_star(wh).collect()] == [True]
     assert sorted(r.source_id for r in wh.read("dim_street_segment").collect()) == ["TIMS-1", "TIMS-2"]
     assert wh.read("fct_disrupted_segment").count() == 2
+
+
+def test_a_retried_micro_batch_still_counts_as_loaded(spark):
+    from helpers import place, places_df, prop
+    from snapstar.streaming.loading import BikeStreamLoader
+
+    counts = [prop(k, "4") for k in ("NbBikes", "NbDocks", "NbEBikes", "NbEmptyDocks", "NbStandardBikes")]
+    old, new = (places_df(spark, [place(f"bike_points/raw/2026-03-02/20260302T{t}.json", 1, "BikePoints_1", name, 51.5, -0.1, counts)]) for t, name in (("000000", "Old"), ("003000", "New")))
+    loader = BikeStreamLoader(W.Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-")))
+    loader.process(old, 0)
+    loader.process(old, 0)  # tried again after its record was written
+    loader.process(new, 1)
+    loader.process(old, 2)  # landed again
+    assert [r.common_name for r in loader.wh.read("dim_bike_point").collect()] == ["New"]
