@@ -2,10 +2,9 @@
 
 A tree builder adds the end tags that pages leave out, such as those of paragraphs, list
 items and table cells. Rendering then leaves out what is not shown: scripts, styles, the
-head, hidden elements and those that the page's own simple style rules hide on an ordinary
-screen. Blocks stand
-on lines of their own, paragraphs and headings between blank lines, list items behind
-their marker, and the cells of a table below each other.
+head, and what attributes or the page's own simple style rules hide on an ordinary screen.
+Blocks stand on lines of their own, paragraphs and headings between blank lines, list
+items behind their marker, and the cells of a table below each other.
 """
 
 from __future__ import annotations
@@ -25,9 +24,14 @@ def _set(names: str) -> frozenset[str]:
 
 VOID = _set("area base br col embed hr img input link meta param source track wbr")
 IN_HEAD = _set("base link meta title script style template noscript")
-UNSEEN = _set("head script style template noscript title iframe object svg math canvas audio video select datalist textarea")
+UNSEEN = _set("head script style template noscript title iframe object canvas audio video datalist")
 SPACED = _set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset")
 BLOCKS = SPACED | _set("html body address article aside details summary dialog dd div dt figcaption footer form header hgroup legend li main nav section tr td th caption thead tbody tfoot hr center menu")
+TABLE_PARTS = _set("table caption thead tbody tfoot tr td th")
+#: In characters: the width up to which columns are lined up, and where the last one begins.
+MOST_WIDTH, MOST_INDENT = 60, 120
+#: Columns and rows that one cell may span, and columns that are kept free for such cells.
+MOST_ACROSS, MOST_DOWN, MOST_COLUMNS = 1000, 65534, 1000
 #: Elements that a start tag closes if they are open, up to the nearest of the second set.
 CLOSES = {
     "li": (_set("li"), _set("ul ol menu")),
@@ -37,10 +41,11 @@ CLOSES = {
     "th": (_set("td th"), _set("tr table")),
     "tr": (_set("tr td th caption"), _set("table")),
     **dict.fromkeys(("thead", "tbody", "tfoot"), (_set("thead tbody tfoot tr td th caption"), _set("table"))),
+    "option": (_set("option"), _set("select datalist")),
+    "optgroup": (_set("option optgroup"), _set("select datalist")),
     "body": (_set("head"), _set("html")),
 }
-_HIDING = re.compile(r"(?:^|[;{\s])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-_SHOWS = re.compile(r"(?:^|[;\s])(display|visibility)\s*:\s*([\w-]+)", re.I)
+_SHOWS = re.compile(r"(?:^|[;\s])(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?", re.I)
 _NO_STYLE = re.compile(r"""(?s)/\*.*?\*/|"[^"\n]*"|'[^'\n]*'""")
 _BRACE = re.compile(r"([^{}]*)([{}])")
 _SIMPLE = re.compile(r"^([a-z][a-z0-9]*)?([.#][\w-]+)?$", re.I)
@@ -91,6 +96,21 @@ def style_rules(css: str) -> Iterator[tuple[str, str]]:
                 yield head, text
 
 
+#: A table cell: its text, and how many columns and rows it spans.
+Cell = tuple[str, int, int]
+#: By selector (element, class or id), each property's rank and value.
+Styles = dict[tuple, dict[str, tuple]]
+
+
+def _declared(rules: str, weight: tuple, order: int) -> dict[str, tuple]:
+    """Display and visibility as declared, each with what decides between declarations:
+    importance, the selector's weight, then order."""
+    found = {}
+    for i, (name, value, important) in enumerate(_SHOWS.findall(rules)):
+        found[name.lower()] = max(found.get(name.lower(), ()), (bool(important), *weight, order, i, value.lower()))
+    return found
+
+
 class Node:
     __slots__ = ("tag", "attributes", "children")
 
@@ -106,11 +126,8 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
-        self.hiding: dict[tuple, set[str]] = {}  # by selector, the properties that hide it
-
-    @property
-    def hidden(self) -> set[tuple]:
-        return {selector for selector, properties in self.hiding.items() if properties}
+        self.styles: Styles = {}
+        self.rules = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body") and any(n.tag == tag for n in self.open):
@@ -130,24 +147,25 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_endtag(self, tag):
-        self._close({tag}, _set("table") if tag not in BLOCKS else frozenset())
+        # What stands in a cell can't end anything outside of it.
+        self._close({tag}, _set("table") if tag in TABLE_PARTS else _set("table caption td th"))
 
     def handle_data(self, data):
         if self.open[-1].tag == "style" and on_screen(self.open[-1].attributes.get("media", "")):
             for selectors, rules in style_rules(data):
-                if shows := _SHOWS.findall(rules):
+                if _SHOWS.search(rules):
+                    self.rules += 1
                     for m in filter(None, (_SIMPLE.match(s.strip()) for s in selectors.split(",") if s.strip())):
-                        self._restyle(self.hiding.setdefault(m.groups(), set()), shows)
+                        self._restyle(m[1] and m[1].lower(), m[2], rules)
         elif self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self._close(_set("head"), _set("html"))
         self.open[-1].children.append(data)
 
-    @staticmethod
-    def _restyle(properties: set[str], shows: list[tuple[str, str]]) -> None:
-        """Later declarations replace earlier ones of the same property."""
-        for name, value in shows:
-            hides = value.lower() in ("none", "hidden", "collapse")
-            (properties.add if hides else properties.discard)(name.lower())
+    def _restyle(self, tag: str | None, name: str | None, rules: str) -> None:
+        weight = (0, bool(name and name[0] == "#"), (name is not None) + (tag is not None) / 2)
+        known = self.styles.setdefault((tag, name), {})
+        for prop, declared in _declared(rules, weight, self.rules).items():
+            known[prop] = max(known.get(prop, ()), declared)
 
     def _close(self, tags, limits):
         for depth in range(len(self.open) - 1, 0, -1):
@@ -167,7 +185,7 @@ class Flow:
         self.lines: list[str] = []
         self.parts: list[str] = []
         self.blank, self.space = False, True
-        self.rows: list[list[str]] = []  # of a table
+        self.rows: list[list[Cell]] = []  # of a table
         self.items = 0  # of a list
 
     def add(self, text: str, exact: bool) -> None:
@@ -208,23 +226,69 @@ class Flow:
             self.blank = False
 
 
-def _hidden(node: Node, selectors: set) -> bool:
+def _shown(node: Node, styles: Styles, visible: bool) -> tuple[bool, bool]:
+    """Whether the element takes part in the layout, and whether its own text is visible;
+    visibility passes on to what is inside, which may set it again."""
     own = node.attributes
-    if node.tag in UNSEEN or "hidden" in own or (node.tag == "dialog" and "open" not in own) or _HIDING.search(own.get("style", "")):
-        return True
     names = [None, *(f".{c}" for c in own.get("class", "").split()), f"#{own.get('id', '')}"]
-    return bool(selectors) and any((tag, name) in selectors for tag in (None, node.tag) for name in names if tag or name)
-
-
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows with their cells padded to the width of the column; a cell of several
-    lines takes several."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths = [max((len(line) for row in cells if len(row) > i for line in row[i]), default=0) for i in range(max(map(len, cells), default=0))]
+    found = [styles[tag, name] for tag in (None, node.tag) for name in names if (tag or name) and (tag, name) in styles] if styles else []
+    if style := own.get("style"):
+        found.append(_declared(style, (1, 0, 0), 0))
+    display, visibility = (max((d[p] for d in found if p in d), default=None) for p in ("display", "visibility"))
+    if display is None and ("hidden" in own or (node.tag == "dialog" and "open" not in own)):
+        return False, visible
+    return display is None or display[-1] != "none", visible if visibility is None or visibility[-1] == "inherit" else visibility[-1] not in ("hidden", "collapse")
+
+
+def _chosen(select: Node) -> list[Node | str]:
+    """The options that a closed selection box shows."""
+    options, todo = [], list(reversed(select.children))
+    while todo:
+        node = todo.pop()
+        if isinstance(node, Node):
+            options += [node] if node.tag == "option" else []
+            todo += reversed(node.children)
+    chosen = [o for o in options if "selected" in o.attributes]
+    if "multiple" in select.attributes:
+        return options
+    return chosen[-1:] or options[:1]
+
+
+def _span(node: Node, name: str, most: int) -> int:
+    value = node.attributes.get(name, "").strip()
+    return max(1, min(most, int(value))) if value.isascii() and value.isdigit() and len(value) < 9 else 1
+
+
+def _aligned(rows: list[list[Cell]]) -> list[str]:
+    """Table rows with each column's cells below each other; a cell of several lines takes
+    several. Text is never cut, but columns are set apart by MOST_WIDTH at most and begin
+    no farther right than MOST_INDENT, so padding stays in proportion to the page."""
+    grid, taken, widths = [], {}, {}
+    for number, row in enumerate(rows):
+        column, placed = 0, []
+        for text, across, down in row:
+            while taken.get(column, 0) > number:
+                column += 1
+            lines = text.split("\n")
+            placed.append((column, lines))
+            width = min(MOST_WIDTH, max(map(len, lines))) if across == 1 else 0
+            widths[column] = max(widths.get(column, 0), width)
+            if down > 1:
+                taken.update(dict.fromkeys(range(column, min(column + across, MOST_COLUMNS)), number + down))
+            column += across
+        grid.append(placed)
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column] = min(at, MOST_INDENT)
+        at += widths[column] + 2
     lines = []
-    for row in cells:
-        for i in range(max(map(len, row), default=0)):
-            lines.append("  ".join((cell[i] if i < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip())
+    for placed in grid:
+        row = [""] * max((len(cell) for _, cell in placed), default=0)
+        for column, cell in placed:
+            for i, text in enumerate(cell):
+                if text:
+                    row[i] = (row[i] + "  " if row[i] else "").ljust(starts[column]) + text
+        lines += [line.rstrip() for line in row]
     return lines
 
 
@@ -233,25 +297,31 @@ def render(page: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(page or "")
     builder.close()
-    flows, exact, hidden = [Flow()], 0, builder.hidden
-    todo: list[tuple[Node | str, bool]] = [(builder.root, False)]
+    flows, exact = [Flow()], 0
+    todo: list[tuple[Node | str, bool, bool]] = [(builder.root, False, True)]
     while todo:  # a stack of its own, as pages may be nested more deeply than Python allows
-        node, leaving = todo.pop()
+        node, leaving, visible = todo.pop()
         if isinstance(node, str):
-            if flows[-1].tag not in ("table", "tr") or node.strip():
+            if visible and (flows[-1].tag not in ("table", "tr") or node.strip()):
                 flows[-1].add(node, exact > 0)
-        elif leaving:
-            exact -= node.tag == "pre"
+            continue
+        if leaving:
+            exact -= node.tag in ("pre", "textarea")
             _leave(node, flows)
-        elif node.tag == "br":
+            continue
+        taken, visible = _shown(node, builder.styles, visible)
+        if not taken or node.tag in UNSEEN:
+            continue
+        if node.tag == "br":
             flows[-1]._end_line(keep=True)
         elif node.tag == "img":
-            flows[-1].add(node.attributes.get("alt", ""), False)
-        elif not _hidden(node, hidden):
-            exact += node.tag == "pre"
+            flows[-1].add(node.attributes.get("alt", "") if visible else "", False)
+        else:
+            exact += node.tag in ("pre", "textarea")
             _enter(node, flows)
-            todo.append((node, True))
-            todo.extend((child, False) for child in reversed(node.children))
+            todo.append((node, True, visible))
+            children = _chosen(node) if node.tag == "select" else node.children
+            todo.extend((child, False, visible) for child in reversed(children))
     flows[0].end_block(False)
     return "\n".join(flows[0].lines)
 
@@ -278,9 +348,9 @@ def _leave(node: Node, flows: list[Flow]) -> None:
         own.end_block(False)
         outer = flows[-1]
         if tag in ("td", "th") and outer.tag == "tr":
-            outer.rows.append(["\n".join(own.lines)])
+            outer.rows.append([("\n".join(own.lines), _span(node, "colspan", MOST_ACROSS), _span(node, "rowspan", MOST_DOWN))])
         elif tag == "tr" and outer.tag == "table":
-            outer.rows.append([cell for row in own.rows for cell in row] + (["\n".join(own.lines)] if own.lines else []))
+            outer.rows.append([cell for row in own.rows for cell in row] + ([("\n".join(own.lines), 1, 1)] if own.lines else []))
         elif tag in ("table", "tr"):
             outer.put(own.lines + _aligned(own.rows if tag == "table" else [[c for r in own.rows for c in r]]))
         else:

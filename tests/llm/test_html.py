@@ -22,6 +22,13 @@ CASES = {
     "body without head's end": ("<head><meta charset=utf-8><p>text", "text"),
     "quotes": ("<blockquote>a<p>b</blockquote>", "  a\n\n  b"),
     "bold over blocks": ("<p><b>a<br><p>b</p><p>c</p>", "a\n\nb\n\nc"),
+    "shown by its own style": ("<style>.tab{display:none}</style><div class=tab style='display:block'>seen</div><div class=tab>x", "seen"),
+    "the later rule wins": ("<style>.tab{display:none} .active{display:block}</style><p class='tab active'>seen<p class=tab>x", "seen"),
+    "the stronger rule wins": ("<style>#a{display:block} .tab{display:none} p{display:block} .b{display:block!important}</style><p class=tab id=a>one<p class=tab>x<p class=b style='display:none'>two", "one\n\ntwo"),
+    "visible inside of hidden": ("<div style='visibility:hidden'>x<p style='visibility:visible'>seen <b>too</b></p>x</div>", "seen too"),
+    "formulas, drawings and forms": ("<math><mi>x</mi></math> <svg><title>t</title><text>drawn</text></svg> <textarea>typed  in</textarea> <select><option>a<option selected>b</select><select><option>c<option>d</select>", "x drawn typed  in bc"),
+    "spans": ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>wide<td>f</table>", "a  b  c\n   d  e\nwide  f"),
+    "stray end in a cell": ("<div><table><tr><td>a</div><td>b<tr><td>c<td>d</table></div>", "a  b\nc  d"),
     "cell text outside of rows": ("<table><td>a<td>b</table><td>c", "a\nb\n\nc"),
 }
 
@@ -43,3 +50,10 @@ def test_odd_rows(spark):
     found = [(r.row.page_id, r.text) for r in html.extract_text(pages, ["page_id"]).collect()]
     assert sorted(found, key=str) == sorted([(1, ""), (1, ""), (None, "a"), (2, "< not a tag"), (2, "< not a tag")], key=str)
     assert html.extract_text(pages.limit(0), ["page_id"]).count() == 0
+
+
+def test_output_grows_with_the_page():
+    long, lines, cells = "<td>" + "w" * 9_000, "<td>" + "x<br>" * 2_000, "<td>" + "y" * 50
+    for page in (f"<table><tr>{long}{lines}</table>", f"<table><tr>{cells * 100}{lines}</table>", "<table>" + "<tr><td rowspan=9999 colspan=1000>a" * 300 + "<tr><td>b" * 900 + "</table>"):
+        text = html.render(page)
+        assert len(text) < 40 * len(page) and text.count("x") == page.count("x<br>")
