@@ -73,13 +73,53 @@ def domain_rule(host: Column, path: Column, rules: tuple[DomainRule, ...]) -> Co
     return fitting
 
 
+def _frequent_tokens(labelled: DataFrame) -> tuple[DataFrame, int]:
+    """``(token, n, n_verdict, verdict, places)`` of the tokens with enough support, and the
+    number of labelled URLs. ``verdict`` is the one that goes with the token most often;
+    tokens that occur in the same URLs, and no others, have the same ``places``.
+
+    There are at most 1 / MIN_SUPPORT times as many as a URL has tokens on average.
+    """
+    distinct = labelled.groupBy("tokens", "verdict").agg(F.count("*").alias("n"))
+    total = labelled.count()
+    each = distinct.select(F.explode("tokens").alias("token"), "verdict", "n", F.xxhash64("tokens", "verdict").alias("a"), F.xxhash64("verdict", "tokens").alias("b"))
+    per_verdict = each.groupBy("token", "verdict").agg(F.sum("n").alias("n"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+    most = F.max(F.struct("n", "verdict"))
+    found = per_verdict.groupBy("token").agg(F.sum("n").alias("n"), most.alias("most"), F.struct(F.sum("n"), F.bit_xor("a"), F.bit_xor("b")).alias("places"))
+    return found.where(F.col("n") >= MIN_SUPPORT * total).select("token", "n", F.col("most.n").alias("n_verdict"), "most.verdict", "places"), total
+
+
+def tokens_for_others(labelled: DataFrame) -> dict[str, str]:
+    """Of tokens that always occur together in labelled URLs, one stands for the others:
+    rules can't tell them apart. Without this, each of their combinations would be mined."""
+    groups = _frequent_tokens(labelled)[0].groupBy("places").agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return {token: row.tokens[0] for row in groups.collect() for token in row.tokens[1:]}
+
+
+def _merged(tokens: Column, others: dict[str, str]) -> Column:
+    if not others:
+        return tokens
+    table = F.create_map(*[F.lit(x) for pair in others.items() for x in pair])
+    return F.array_sort(F.array_distinct(F.transform(tokens, lambda t: F.coalesce(F.try_element_at(table, t), t))))
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """``(tokens, key, verdict, confidence, support)`` from ``(tokens, verdict)``.
 
-    MIN_SUPPORT bounds the number of rules whatever the number of URLs. A rule is left out
-    if one with a token less has the same verdict and at least its confidence: that one
-    matches the same URLs and decides them alike.
+    A rule is left out if one with a token less has the same verdict and at least its
+    confidence: that one matches the same URLs and decides them alike. A token that always
+    goes with one verdict is therefore a rule by itself, and no others with it are mined.
+    What is left grows with the combinations of tokens that really occur in different ways.
     """
+    frequent, total = _frequent_tokens(labelled)
+    alone = materialize(frequent.where("n = n_verdict"), "deciding-tokens")
+    decided = alone.select(F.array("token").alias("tokens"), F.col("token").alias("key"), "verdict", F.lit(1.0).alias("confidence"), (F.col("n") / max(total, 1)).alias("support"))
+    deciding = F.array(*[F.lit(r.token) for r in alone.select("token").collect()]).cast("array<string>")
+    labelled = labelled.withColumn("tokens", F.array_except("tokens", deciding))
+    return _mine_combinations(labelled).unionByName(decided)
+
+
+def _mine_combinations(labelled: DataFrame) -> DataFrame:
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     mined = FPGrowth(minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets).associationRules
     verdict = F.regexp_extract(F.element_at("consequent", 1), "^verdict:(.*)$", 1)
@@ -102,12 +142,14 @@ def judge(pages: DataFrame, keep: list[str], rules: tuple[DomainRule, ...] = DOM
     """
     urls = pages.select(F.struct(*keep).alias("row"), host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), tokens(F.col("url")).alias("tokens"))
     urls = materialize(urls.withColumn("fitting", domain_rule(F.col("host"), F.col("path"), rules)), "urls")
-    mined = materialize(mine_rules(urls.where("fitting is not null").select("tokens", "fitting.verdict")), "url-rules")
+    labelled = urls.where("fitting is not null").select("tokens", "fitting.verdict")
+    others = tokens_for_others(labelled)
+    mined = materialize(mine_rules(labelled.withColumn("tokens", _merged(F.col("tokens"), others))), "url-rules")
 
     # Many URLs have the same tokens; each combination is looked up once.
     combinations = urls.where("fitting is null").select("tokens").distinct()
-    keyed = combinations.select(F.col("tokens").alias("all"), F.explode("tokens").alias("key"))
-    matches = keyed.join(mined, "key").where(F.size(F.array_except("tokens", "all")) == 0)
+    keyed = combinations.select(F.col("tokens").alias("all"), _merged(F.col("tokens"), others).alias("held")).withColumn("key", F.explode("held"))
+    matches = keyed.join(mined, "key").where(F.size(F.array_except("tokens", "held")) == 0)
     best = F.max(F.struct("confidence", "support", "verdict"))["verdict"].alias("mined")
     verdicts = matches.groupBy("all").agg(best)
     judged = urls.join(verdicts, urls.tokens == F.col("all"), "left")

@@ -1,6 +1,9 @@
 """URL parts and domain rules against plain string code; mined rules on made-up URLs."""
 
+import random
 import re
+import time
+from itertools import combinations
 
 import pytest
 
@@ -57,3 +60,28 @@ def test_long_rules_stay_unless_a_shorter_one_does(spark):
 def test_nothing_to_learn_from(spark, rows):
     pages = spark.createDataFrame([(1, u) for u in rows], "page_id long, url string")
     assert [r.verdict for r in urls.judge(pages, ["page_id"]).collect()] == ["allow"] * len(rows)
+
+
+def test_rules_equal_a_search_over_all_combinations(spark):
+    rng = random.Random(12)
+    rows = [(sorted({t for t in "abcdef" if rng.random() < 0.5} | {"z"}), None) for _ in range(150)]
+    rows = [(t, "block" if {"a", "b"} <= set(t) or "f" in t or rng.random() < 0.03 else "allow") for t, _ in rows]
+    found = {}
+    for size in range(1, 8):
+        for part in combinations("abcdefz", size):
+            held = [v for t, v in rows if set(part) <= set(t)]
+            for verdict in ("block", "allow"):
+                n = held.count(verdict)
+                if n >= urls.MIN_SUPPORT * len(rows) and n >= urls.MIN_CONFIDENCE * len(held):
+                    found[part, verdict] = n / len(held)
+    needed = {(p, v) for (p, v), c in found.items() if not any(found.get((q, v), 0) >= c for q in combinations(p, len(p) - 1))}
+    labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    assert {(tuple(r.tokens), r.verdict) for r in urls.mine_rules(labelled).collect()} == needed
+
+
+def test_many_shared_tokens_take_seconds(spark):
+    shared = "/".join(f"{a}{b}" for a in "abcdef" for b in "tuvwxyz")
+    rows = [f"http://s{i}.{'net' if i % 2 else 'example.com'}/{'de' if i % 2 == 0 else 'en'}/{shared}" for i in range(60)] + [f"http://else.where/{shared}"]
+    began = time.monotonic()
+    found = urls.judge(spark.createDataFrame([(i, u) for i, u in enumerate(rows)], "page_id long, url string"), ["page_id"]).collect()
+    assert len(found) == len(rows) and time.monotonic() - began < 60
