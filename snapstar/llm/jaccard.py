@@ -209,7 +209,7 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     """
     holders = sets.select("set_key", F.col("n_shingles").alias("n"), F.explode("rare").alias("gram"))
     shared = holders.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("gram")
-    holders = holders.join(_broadcast_if_small(materialize(shared, "shared-ngrams")), "gram").distinct()
+    holders = holders.join(materialize(shared, "shared-ngrams"), "gram").distinct()
     counts = holders.groupBy("gram").agg((F.count("*") > FEW_HOLDERS).alias("common"))
     holders = holders.join(counts, "gram")
     common = holders.groupBy("set_key").agg(F.count_if("common").alias("n_common"))
