@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from snapstar.functions.paths import batch_instant
 from snapstar.functions.text import after_first
 from snapstar.operators.history import spells
-from snapstar.operators.intervals import merge_intervals, split_by_day
+from snapstar.operators.intervals import merge_intervals, running_totals, split_by_day
+from snapstar.operators.merge import latest_per_key
 from snapstar.operators.snapshots import distinct_elements, tag_batch
 from snapstar.plans import stars
 from snapstar.plans.inputs import accepted_chargers
@@ -153,6 +154,14 @@ def connector_fault_streaks(spark: SparkSession, root: str) -> DataFrame:
 WORKING = ("Available", "Charging")
 
 
+def _status_spans(changes: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """``changes`` with the part of [start, end) in which each status held: from its
+    ``updated_at`` until the connector's next change."""
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    following = F.lead("updated_at").over(Window.partitionBy("parent_station", "connector_id").orderBy("updated_at"))
+    return changes.withColumn("end", F.least(F.coalesce(following, hi), hi)).withColumn("begin", F.greatest("updated_at", lo))
+
+
 def station_outages(changes: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Per station and day of [start, end): the hours since its first status change, and those
     of them in which none of its connectors worked.
@@ -161,8 +170,7 @@ def station_outages(changes: DataFrame, start: datetime, end: datetime) -> DataF
     the connector's next one; before its first, a connector counts as not working.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    following = F.lead("updated_at").over(Window.partitionBy("parent_station", "connector_id").orderBy("updated_at"))
-    spans = changes.withColumn("end", F.least(F.coalesce(following, hi), hi)).withColumn("begin", F.greatest("updated_at", lo))
+    spans = _status_spans(changes, start, end)
     working = merge_intervals(split_by_day(spans.where(F.col("status").isin(*WORKING))), ["parent_station", "day"])
     known = changes.groupBy("parent_station").agg(F.greatest(F.min("updated_at"), lo).alias("begin")).withColumn("end", hi)
 
@@ -177,3 +185,27 @@ def station_outages(changes: DataFrame, start: datetime, end: datetime) -> DataF
 def station_outage_daily(spark: SparkSession, root: str) -> DataFrame:
     """Hours in which a station could charge no car, by day of the observation window."""
     return station_outages(stars.connector_changes(accepted_chargers(spark, root)), WINDOW_START, WINDOW_END)
+
+
+def peak_use(changes: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Per station and day of [start, end) with a connector in use: the most connectors and
+    the most power in use at once, and when that power was first reached.
+
+    ``changes`` has parent_station, connector_id, updated_at, status and power_kw. Without a
+    known power a connector adds none.
+    """
+    charging = split_by_day(_status_spans(changes, start, end).where("status = 'Charging'"))
+    use = charging.select("parent_station", "day", "begin", "end", F.lit(1).alias("connectors"), F.coalesce("power_kw", F.lit(0)).alias("kw"))
+    moments = running_totals(use, ["parent_station", "day"], ["connectors", "kw"]).where("connectors > 0")
+    return moments.groupBy("parent_station", "day").agg(
+        F.max("connectors").alias("peak_connectors"),
+        F.max("kw").alias("peak_kw"),
+        F.min_by("at", F.struct(-F.col("kw"), F.col("at"))).alias("peak_kw_at"),
+    )
+
+
+def station_peak_use_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The greatest load on each charging station by day, to plan its capacity."""
+    ok = accepted_chargers(spark, root)
+    power = latest_per_key(ok, ["connector_id"], ["power_kw"]).drop("first_batch_id")
+    return peak_use(stars.connector_changes(ok).join(power, "connector_id"), WINDOW_START, WINDOW_END)

@@ -9,12 +9,14 @@ pair supplies its values. Reports here key docks by their number
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapstar.functions.paths import batch_instant
 from snapstar.operators.history import runs, spells
-from snapstar.operators.merge import latest_per_key
+from snapstar.operators.merge import earliest_per_key, latest_per_key
 from snapstar.operators.nearest import nearest_candidates
 from snapstar.plans import stars
 from snapstar.plans.warehouse import Warehouse
@@ -22,6 +24,11 @@ from snapstar.session import fresh_dir
 from snapstar.plans.inputs import accepted_bikes
 from snapstar.sources.tables import read_table
 
+# The observation window of the feed and the step of the regular series.
+WINDOW_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
+WINDOW_END = datetime(2026, 3, 16, tzinfo=timezone.utc)
+STEP = timedelta(minutes=30)
+
 
 def availability_changes(spark: SparkSession, root: str) -> DataFrame:
     """The loaded availability fact keyed by dock number."""
@@ -182,3 +189,49 @@ def nearest_dock_with_bikes(spark: SparkSession, root: str) -> DataFrame:
         "distance_m",
         F.col("nearest.nb_bikes").alias("nearest_bikes"),
     )
+
+
+def states_at(changes: DataFrame, start: datetime, end: datetime, step: timedelta) -> DataFrame:
+    """The state of each dock at every ``step`` of [start, end) from its first change on: that
+    of its latest change at or before the moment, with its age in minutes.
+
+    ``changes`` has bike_point_id, updated_at and the counts. Every change is repeated until
+    the next one, so no moment is searched for.
+    """
+    origin, every = int(start.timestamp() * 1e6), int(step.total_seconds() * 1e6)
+    steps = -(-(int(end.timestamp() * 1e6) - origin) // every)
+    # The first moment at or after a change; a moment before the window counts as its start.
+    reached = F.greatest(F.ceil((F.unix_micros("updated_at") - origin) / every), F.lit(0))
+    order = Window.partitionBy("bike_point_id").orderBy("updated_at")
+    spans = changes.withColumn("_from", reached).withColumn("_until", F.least(F.coalesce(F.lead("_from").over(order), F.lit(steps)), F.lit(steps)))
+    moments = spans.where("_from < _until").withColumn("_step", F.explode(F.expr("sequence(_from, _until - 1)"))).withColumn("_at", F.col("_step") * every + origin)
+    return moments.select(
+        F.col("bike_point_id").alias("source_id"), F.timestamp_micros("_at").alias("state_at"), *stars.BIKE_MEASURES,
+        ((F.col("_at") - F.unix_micros("updated_at")) / F.lit(60_000_000.0)).alias("age_minutes"),
+    )
+
+
+def dock_state_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """A regular half-hourly series of each dock's state, for charts and forecasts."""
+    return states_at(availability_changes(spark, root), WINDOW_START, WINDOW_END, STEP)
+
+
+def unrecorded_dock_states(spark: SparkSession, root: str) -> DataFrame:
+    """Reported states that the load left out, as the dock had already reported other counts
+    for the same moment; beside them, what was recorded."""
+    ok = accepted_bikes(spark, root)
+    recorded = earliest_per_key(ok, ["bike_point_id", "updated_at"], stars.BIKE_MEASURES)
+    recorded = recorded.withColumnsRenamed({m: f"recorded_{m}" for m in stars.BIKE_MEASURES})
+    same = F.lit(True)
+    for m in stars.BIKE_MEASURES:
+        same = same & F.col(m).eqNullSafe(F.col(f"recorded_{m}"))
+    return ok.join(recorded, ["bike_point_id", "updated_at"]).where(~same).select(
+        F.col("bike_point_id").alias("source_id"),
+        "batch_id",
+        "updated_at",
+        F.col("first_batch_id").alias("recorded_batch_id"),
+        _bikes().alias("reported_bikes"),
+        (F.col("recorded_nb_standard_bikes") + F.col("recorded_nb_e_bikes")).alias("recorded_bikes"),
+        F.col("nb_empty_docks").alias("reported_empty_docks"),
+        F.col("recorded_nb_empty_docks").alias("recorded_empty_docks"),
+    )

@@ -70,6 +70,12 @@ QUERIES_WITH_SQL = (
     "profile_star_tables",
     "nearest_dock_with_bikes",
     "station_outage_daily",
+    "road_disruptions_hourly",
+    "lapsed_road_facts",
+    "disruption_end_slippage",
+    "station_peak_use_daily",
+    "dock_state_timeline",
+    "unrecorded_dock_states",
 )
 
 

@@ -7,13 +7,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapstar.functions.paths import batch_instant
 from snapstar.operators.history import changes, runs
+from snapstar.operators.intervals import members_by_slot
+from snapstar.operators.merge import latest_per_key
 from snapstar.operators.snapshots import distinct_elements, tag_batch
 from snapstar.operators.spatial import pairs_within
 from snapstar.plans import stars
 from snapstar.plans.inputs import accepted_roads, cleaned_roads
 from snapstar.sources.tables import read_table
 
+# The observation window of the feeds.
+WINDOW_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
+WINDOW_END = datetime(2026, 3, 16, tzinfo=timezone.utc)
 # The window of the active-disruption report.
 ACTIVE_FROM = datetime(2026, 3, 9, tzinfo=timezone.utc)
 ACTIVE_UNTIL = datetime(2026, 3, 10, tzinfo=timezone.utc)
@@ -201,3 +207,72 @@ def segment_network_components(spark: SparkSession, root: str) -> DataFrame:
     )
     sizes = segments.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return segments.join(sizes, "component_id").select("disrupted_road_id", "component_id", "component_size")
+
+
+def closures_by_hour(closures: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Per hour of [start, end) and severity: distinct disruptions, segments and fully closed
+    segments in effect.
+
+    ``closures`` has disruption_id, disrupted_road_id, closure, severity, start_date_time and
+    end_date_time. A closure is in effect from the hour in which it starts to that in which it
+    ends; one that lacks either time never is.
+    """
+    first, last = int(start.timestamp()) // 3600, int(end.timestamp()) // 3600
+
+    def hour(column: str) -> F.Column:
+        return F.floor(F.unix_seconds(column) / 3600)
+
+    spans = closures.where("start_date_time is not null and end_date_time is not null").withColumns(
+        {"begin": F.greatest(hour("start_date_time"), F.lit(first)), "end": F.least(hour("end_date_time") + 1, F.lit(last))}
+    )
+    segment = F.col("disrupted_road_id")
+    counts = {"n_disruptions": F.col("disruption_id"), "n_segments": segment, "n_closed": F.when(F.col("closure") == "Closed", segment)}
+    return members_by_slot(spans, ["severity"], counts).select(F.timestamp_seconds(F.col("slot") * 3600).alias("hour"), "severity", *counts)
+
+
+def road_disruptions_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the road network was disrupted in each hour, by the disruptions' latest severity."""
+    ok = accepted_roads(spark, root)
+    severity = latest_per_key(ok, ["disruption_id"], ["severity"]).drop("first_batch_id")
+    return closures_by_hour(stars.segment_closures(ok).join(severity, "disruption_id"), WINDOW_START, WINDOW_END)
+
+
+def lapsed_road_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Closures that still count as in effect although the newest accepted poll no longer
+    lists them, with the poll that last did and how much of the disruption is gone."""
+    ok = accepted_roads(spark, root)
+    facts = stars.segment_closures(ok)
+    newest = F.lit(ok.agg(F.max("batch_id")).collect()[0][0]).cast("string")
+    polled = batch_instant(newest)
+    # The newest poll was asked for the day that follows it.
+    in_effect = (F.col("start_date_time") < polled + F.expr("INTERVAL 24 HOURS")) & (F.col("end_date_time") >= polled)
+    gone = facts.where(in_effect & (F.col("last_batch_id") < newest))
+    listed = facts.where(F.col("last_batch_id") == newest)
+    segments = listed.select("disruption_id", "disrupted_road_id", F.lit(True).alias("_segment")).distinct()
+    disruptions = listed.select("disruption_id", F.lit(True).alias("_disruption")).distinct()
+    reason = F.when(F.col("_segment"), "closure_changed").when(F.col("_disruption"), "segment_gone").otherwise("disruption_gone")
+    return (
+        gone.join(segments, ["disruption_id", "disrupted_road_id"], "left")
+        .join(disruptions, "disruption_id", "left")
+        .select("closure", "directions", "disruption_id", "disrupted_road_id", "end_date_time", "last_batch_id", reason.alias("reason"))
+    )
+
+
+def disruption_end_slippage(spark: SparkSession, root: str) -> DataFrame:
+    """How far each disruption's announced end moved from poll to poll, and whether it was
+    still listed after its first announced end."""
+    rows = cleaned_roads(spark, root).where("disruption_id is not null and end_date_time is not null")
+    ends = rows.groupBy("disruption_id", "batch_id").agg(F.max("end_date_time").alias("end"))
+    previous = F.lag("end").over(Window.partitionBy("disruption_id").orderBy("batch_id"))
+    found = ends.withColumn("previous", previous).groupBy("disruption_id").agg(
+        F.min_by("end", "batch_id").alias("first_end"),
+        F.max_by("end", "batch_id").alias("last_end"),
+        F.count_if(F.col("end") > F.col("previous")).alias("n_later"),
+        F.count_if(F.col("end") < F.col("previous")).alias("n_earlier"),
+        F.max("batch_id").alias("last_batch_id"),
+    )
+    slip = (F.unix_micros("last_end") - F.unix_micros("first_end")) / F.lit(3_600_000_000.0)
+    return found.select(
+        "disruption_id", "first_end", "last_end", "n_later", "n_earlier", slip.alias("slip_hours"),
+        (batch_instant("last_batch_id") > F.col("first_end")).alias("outlasted"),
+    )

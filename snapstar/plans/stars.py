@@ -253,6 +253,14 @@ def insert_closure_kinds(dimension: DataFrame, accepted: DataFrame, order: str =
     return insert_dimension(dimension, accepted.select("closure", "directions", order), ["closure", "directions"], order=order)
 
 
+def segment_closures(accepted: DataFrame) -> DataFrame:
+    """One row per (closure, directions, disruption, segment), with the period reported by the
+    newest batch holding it and that batch."""
+    rows = accepted.withColumn("disrupted_road_id", F.rtrim("disrupted_road_id")).withColumn("last_batch_id", F.col("batch_id"))
+    key = ["closure", "directions", "disruption_id", "disrupted_road_id"]
+    return latest_per_key(rows, key, ["start_date_time", "end_date_time", "last_batch_id"]).drop("first_batch_id")
+
+
 def with_road_ids(rows: DataFrame, closures: DataFrame, disruptions: DataFrame, segments: DataFrame) -> DataFrame:
     ct = closures.select(F.col("id").alias("closure_type_id"), "closure", "directions")
     dd = disruptions.select(F.col("id").alias("_did"), F.col("source_id").alias("disruption_id"))
