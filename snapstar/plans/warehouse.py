@@ -2,14 +2,15 @@
 as Parquet folders under one root, and the loads that move batches from
 staging into the stars.
 
-Tables that are rewritten (dimensions, the road fact) are versioned: a new
+Dimensions are rewritten and versioned: a new
 version is written to its own folder and becomes current once Spark has
 committed it (``_SUCCESS``), so a job never overwrites a path it is reading and
 a stop mid-write leaves the previous version current.
-Staged rows are written once, partitioned by batch. What is versioned is only a
-small list that says which write holds each staged batch: staging a batch again
-points to its new rows, and purging it takes it off the list, so neither reads
-or writes any other row. Files of batches off the list can be expired by age.
+Staging and the road fact are kept in parts: batches, and groups of disruptions.
+Their rows are written once. What is versioned is only a small list that says which
+write holds each part: writing a part again points to its new rows, and purging it
+takes it off the list, so neither reads or writes any other part. Files of parts off
+the list can be expired by age.
 Change facts are append-only and partitioned by day; the conflict check of an
 append reads only the days present in the new batches.
 No column of a dimension or fact takes nulls: a write that holds one fails.
@@ -35,7 +36,11 @@ from snapstar.plans.validation import accepted_rows, validate_bike_batches, vali
 from snapstar.sources.storage import child_dirs, exists, materialize
 
 COORD = T.DecimalType(8, 5)
-STAGED_BATCHES = "batch_id string, write_id string"
+#: Disruptions whose facts are kept together. New disruptions get the highest ids, so a load
+#: mostly touches the last groups.
+GROUP_SIZE = 10_000
+#: Partition columns that are not columns of their table.
+DERIVED = {"updated_date": "to_date(updated_at)", "disruption_group": f"string(disruption_id div {GROUP_SIZE})"}
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -105,6 +110,11 @@ class TableSpec:
         """Whether writes refuse nulls. Staging takes them; validation rejects their batches."""
         return self.kind != "staging"
 
+    @property
+    def in_parts(self) -> bool:
+        """Whether single partitions are replaced."""
+        return self.versioned and bool(self.partition_by)
+
 
 TABLES = {
     spec.name: spec
@@ -147,6 +157,7 @@ TABLES = {
         ),
         TableSpec(
             "fct_disrupted_segment", "fact", stars.FCT_SEGMENTS, ("closure_type_id", "disruption_id", "segment_id"),
+            partition_by=("disruption_group",),
             foreign_keys={"closure_type_id": "dim_closure_type", "disruption_id": "dim_disruption",
                           "segment_id": "dim_street_segment"},
         ),
@@ -195,8 +206,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         spec = TABLES[name]
-        if spec.kind == "staging":
-            return self._read_staged(spec)
+        if spec.in_parts:
+            return self._read_parts(spec, self.parts(name))
         where = self.current_path(name)
         if where is None:
             return self.spark.createDataFrame([], spec.schema)
@@ -205,9 +216,7 @@ class Warehouse:
 
     def _prepare(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         out = df.select(*[self._column(spec, f) for f in spec.schema.fields])
-        if "updated_date" in spec.partition_by:
-            out = out.withColumn("updated_date", F.to_date("updated_at"))
-        return out
+        return out.withColumns({c: F.expr(DERIVED[c]) for c in spec.partition_by if c in DERIVED})
 
     def _column(self, spec: TableSpec, field: T.StructField) -> Column:
         value = F.col(field.name).cast(field.dataType)
@@ -229,8 +238,9 @@ class Warehouse:
     def create(self, name: str) -> None:
         """Make the table, without rows, unless it exists."""
         spec = TABLES[name]
-        if spec.kind == "staging":
-            self.stage(name, self.spark.createDataFrame([], spec.schema))
+        if spec.in_parts:
+            if not self.exists(name):
+                self.write_parts(name, self.spark.createDataFrame([], spec.schema))
         elif not self.exists(name):
             self.append(name, self.spark.createDataFrame([], spec.schema)) if not spec.versioned else self.replace(name, self.read(name))
 
@@ -244,48 +254,63 @@ class Warehouse:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(name))
 
-    # -- staging --------------------------------------------------------------
+    # -- tables kept in parts -------------------------------------------------
 
-    def staged_batches(self, name: str) -> DataFrame:
-        """``(batch_id, write_id)`` of the batches that are staged."""
+    def parts(self, name: str) -> DataFrame:
+        """Which write holds each part: the partition column and ``write_id``."""
+        schema = f"{TABLES[name].partition_by[0]} string, write_id string"
         where = self.current_path(name)
-        return self.spark.read.schema(STAGED_BATCHES).parquet(where) if where else self.spark.createDataFrame([], STAGED_BATCHES)
+        return self.spark.read.schema(schema).parquet(where) if where else self.spark.createDataFrame([], schema)
 
-    def _read_staged(self, spec: TableSpec) -> DataFrame:
+    def _read_parts(self, spec: TableSpec, parts: DataFrame) -> DataFrame:
+        (part,) = spec.partition_by
         writes: dict[str, list[str]] = {}
-        for r in self.staged_batches(spec.name).collect():  # one row for each batch
-            writes.setdefault(r.write_id, []).append(r.batch_id)
+        for r in parts.collect():  # one row for each part
+            writes.setdefault(r.write_id, []).append(r[part])
         if not writes:
             return self.spark.createDataFrame([], spec.schema)
-        schema = T.StructType([*spec.schema.fields, T.StructField("write_id", T.StringType())])
+        columns = {f.name: f for f in [*spec.schema.fields, T.StructField(part, T.StringType()), T.StructField("write_id", T.StringType())]}
         rows = f"{self.path(spec.name)}/rows"
-        stored = self.spark.read.schema(schema).option("basePath", rows).parquet(*[f"{rows}/write_id={w}" for w in writes])
+        stored = self.spark.read.schema(T.StructType(list(columns.values()))).option("basePath", rows).parquet(*[f"{rows}/write_id={w}" for w in writes])
         current = F.lit(False)
-        for write_id, batches in writes.items():
-            current = current | ((F.col("write_id") == write_id) & F.col("batch_id").isin(batches))
+        for write_id, held in writes.items():
+            current = current | ((F.col("write_id") == write_id) & F.col(part).isin(held))
         return stored.where(current).select(*spec.schema.names)
 
-    def stage(self, name: str, df: DataFrame, batches: DataFrame | None = None) -> None:
-        """Stage the batches in ``df``, replacing any earlier copy of each and leaving other
-        batches alone. ``batches`` (a frame with ``batch_id``) names all batches that are
-        staged again; those of which ``df`` has no rows lose their earlier copy."""
+    def read_same_parts(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table's rows in the parts that ``rows`` fall in. No other files are read."""
+        spec = TABLES[name]
+        (part,) = spec.partition_by
+        touched = rows.select(F.expr(DERIVED.get(part, part)).alias(part)).distinct()
+        return self._read_parts(spec, self.parts(name).join(touched, part, "left_semi"))
+
+    def write_parts(self, name: str, df: DataFrame, again: DataFrame | None = None) -> None:
+        """Write the parts in ``df``, replacing any earlier copy of each and leaving other parts
+        alone. ``again`` (a frame with the partition column) names all parts that are written
+        again; those of which ``df`` has no rows lose their earlier copy."""
         spec = TABLES[name]
+        (part,) = spec.partition_by
         write_id = f"w{uuid.uuid4().hex}"
         where = f"{self.path(name)}/rows/write_id={write_id}"
-        self._prepare(spec, df).hint("rebalance", *spec.partition_by).write.partitionBy(*spec.partition_by).parquet(where)
-        written = self.spark.read.schema(spec.schema).parquet(where).select("batch_id").distinct()
-        written = materialize(written, "staged-batches")
-        again = written if batches is None else written.unionByName(batches.select("batch_id"))
-        others = self.staged_batches(name).join(again, "batch_id", "left_anti")
-        self._list_staged(name, others.unionByName(written.withColumn("write_id", F.lit(write_id))))
+        self._prepare(spec, df).hint("rebalance", part).write.partitionBy(part).parquet(where)
+        written = self.spark.read.schema(f"{part} string").parquet(where).distinct()
+        written = materialize(written, "written-parts")
+        replaced = written if again is None else written.unionByName(again.select(part))
+        others = self.parts(name).join(replaced, part, "left_anti")
+        self._list_parts(name, others.unionByName(written.withColumn("write_id", F.lit(write_id))))
+
+    def _list_parts(self, name: str, parts: DataFrame) -> None:
+        parts.coalesce(1).write.mode("errorifexists").parquet(self._next_version(name))
+
+    def stage(self, name: str, df: DataFrame, batches: DataFrame | None = None) -> None:
+        """Stage the batches in ``df``, replacing any earlier copy of each. ``batches`` (a frame
+        with ``batch_id``) names all batches that are staged again."""
+        self.write_parts(name, df, batches)
 
     def purge(self, name: str, batches: DataFrame) -> None:
         """Drop ``batches`` (a frame with ``batch_id``) from a staging table. Rows are neither
         read nor written."""
-        self._list_staged(name, self.staged_batches(name).join(batches.select("batch_id"), "batch_id", "left_anti"))
-
-    def _list_staged(self, name: str, staged: DataFrame) -> None:
-        staged.select("batch_id", "write_id").coalesce(1).write.mode("errorifexists").parquet(self._next_version(name))
+        self._list_parts(name, self.parts(name).join(batches.select("batch_id"), "batch_id", "left_anti"))
 
     def fact_days(self, name: str, days: DataFrame) -> DataFrame:
         """The fact's rows on the given days only (partition pruning)."""
@@ -412,8 +437,9 @@ def load_road_star(wh: Warehouse, stop_after: str | None = None, staged: Staged
     segments = wh.replace("dim_street_segment", stars.upsert_segment_dimension(wh.read("dim_street_segment"), ok, "load_order"))
     closures = wh.replace("dim_closure_type", stars.insert_closure_kinds(wh.read("dim_closure_type"), ok, "load_order"))
     _maybe_stop(stop_after, "dimension")
-    fact = stars.upsert_segment_facts(wh.read("fct_disrupted_segment"), closures, disruptions, segments, ok, "load_order")
-    wh.replace("fct_disrupted_segment", fact)
+    reported = ok.select(F.col("disruption_id").alias("source_id")).distinct()
+    known = wh.read_same_parts("fct_disrupted_segment", disruptions.join(reported, "source_id", "left_semi").select(F.col("id").alias("disruption_id")))
+    wh.write_parts("fct_disrupted_segment", stars.upsert_segment_facts(known, closures, disruptions, segments, ok, "load_order"))
     _maybe_stop(stop_after, "fact")
     wh.purge("staging_roads", staged.report.where("accepted"))
     return staged.report

@@ -114,6 +114,32 @@ def test_a_road_batch_loads_if_its_segments_differ_by_spaces_only(spark):
     assert wh.read("fct_disrupted_segment").count() == 2
 
 
+def test_a_road_load_reads_and_writes_only_the_groups_it_reports(spark):
+    import os
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    wh = W.Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    n = W.GROUP_SIZE + 5
+    wh.init_dimension("dim_disruption", spark.range(1, n).selectExpr("id", "int(id) source_id", "'Works' category", "'Gas' subcategory", "'Low' severity"))
+    known = spark.range(1, n).selectExpr("1L closure_type_id", "id disruption_id", "1L segment_id", "timestamp'2026-03-01' start_date_time", "timestamp'2026-03-02' end_date_time")
+    wh.write_parts("fct_disrupted_segment", known)
+    c = Decimal("51.50000")
+    times = datetime(2026, 3, 1), datetime(2026, 3, 9)
+    rows = [("A Street", "Open", "North", segment, n - 1, c, c, c, c, "Low", "Works", "Gas", *times, B1) for segment in ("TIMS-1", "TIMS-2")]
+    wh.stage("staging_roads", spark.createDataFrame(rows, W.STAGING_ROADS))
+    W.load_road_star(wh)
+
+    fact = wh.read("fct_disrupted_segment")
+    assert fact.count() == n  # one known key is reported again, one is new
+    assert fact.where(F.col("end_date_time") == times[1]).select("disruption_id").distinct().collect() == [(n - 1,)]
+    first, second = (sorted(os.listdir(f"{wh.path('fct_disrupted_segment')}/rows/{w}")) for w in sorted(
+        os.listdir(f"{wh.path('fct_disrupted_segment')}/rows"), key=lambda w: os.stat(f"{wh.path('fct_disrupted_segment')}/rows/{w}").st_mtime_ns))
+    assert {"disruption_group=0", "disruption_group=1"} <= set(first)
+    assert "disruption_group=1" in second and "disruption_group=0" not in second
+
+
 def test_a_retried_micro_batch_still_counts_as_loaded(spark):
     from helpers import place, places_df, prop
     from snapstar.streaming.loading import BikeStreamLoader
