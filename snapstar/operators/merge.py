@@ -92,6 +92,15 @@ def insert_dimension(
     return target.select(id_col, *key).unionByName(added)
 
 
+def add_members(
+    target: DataFrame, source: DataFrame, key: Sequence[str], attrs: Sequence[str], id_col: str = "id", order: str = "batch_id"
+) -> DataFrame:
+    """Unseen keys are added with the attributes of the first source batch (by ``order``)
+    holding them; existing rows never change."""
+    added = new_members(target, earliest_per_key(source, key, attrs, order), key, id_col)
+    return target.unionByName(added.select(*target.columns))
+
+
 def append_new_facts(
     target: DataFrame, source: DataFrame, key: Sequence[str], attrs: Sequence[str], order: str = "batch_id"
 ) -> DataFrame:

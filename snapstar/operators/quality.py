@@ -90,15 +90,14 @@ def batch_report(
     )
 
 
-def violating_rows(
+def with_violations(
     df: DataFrame,
     key: Sequence[str],
     limits: Mapping[str, int],
     ambiguity: Sequence[tuple[Sequence[str], Sequence[Column | str], str]] = (),
     batch: str = "batch_id",
 ) -> DataFrame:
-    """The rows behind the violations, each with the list of rules it breaks:
-    a quarantine table to inspect rejected batches."""
+    """``df`` with ``violations``, the list of rules that each row breaks."""
     from pyspark.sql import Window
 
     checked = list(df.columns)
@@ -124,7 +123,13 @@ def violating_rows(
         flagged = flagged.join(found.where(f"_{amb_name}"), same, "left").drop(*[f"_k{i}" for i in range(len(place))])
         reasons.append(F.when(F.col(f"_{amb_name}"), F.lit(amb_name)))
     flagged = flagged.withColumn("violations", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
-    return flagged.where(F.size("violations") > 0).select(*checked, "violations")
+    return flagged.select(*checked, "violations")
+
+
+def violating_rows(df: DataFrame, *constraints, **options) -> DataFrame:
+    """The rows that break a rule, of those that :func:`with_violations` judges: a quarantine
+    table to inspect rejected batches."""
+    return with_violations(df, *constraints, **options).where(F.size("violations") > 0)
 
 
 def missing_references(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str = "id") -> DataFrame:

@@ -18,10 +18,13 @@ from snapstar.functions.paths import batch_instant
 from snapstar.operators.history import runs, spells
 from snapstar.operators.merge import earliest_per_key, latest_per_key
 from snapstar.operators.nearest import nearest_candidates
+from snapstar.operators.spatial import pairs_within
 from snapstar.plans import stars
+from snapstar.plans.cleaning import clean_roads
 from snapstar.plans.warehouse import Warehouse
 from snapstar.session import fresh_dir
 from snapstar.plans.inputs import accepted_bikes
+from snapstar.sources.storage import materialize
 from snapstar.sources.tables import read_table
 
 # The observation window of the feed and the step of the regular series.
@@ -66,7 +69,10 @@ def dock_empty_spells(spark: SparkSession, root: str) -> DataFrame:
 
 def dock_net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     """Bikes arriving and leaving per dock and day, from consecutive states."""
-    fact = availability_changes(spark, root)
+    return daily_flow(availability_changes(spark, root))
+
+
+def daily_flow(fact: DataFrame) -> DataFrame:
     w = Window.partitionBy("bike_point_id").orderBy("updated_at")
     deltas = fact.select("bike_point_id", "updated_at", _bikes().alias("bikes")).withColumn(
         "delta", F.col("bikes") - F.lag("bikes").over(w)
@@ -235,3 +241,28 @@ def unrecorded_dock_states(spark: SparkSession, root: str) -> DataFrame:
         F.col("nb_empty_docks").alias("reported_empty_docks"),
         F.col("recorded_nb_empty_docks").alias("recorded_empty_docks"),
     )
+
+
+def closure_effect_on_docks(spark: SparkSession, root: str, radius_m: float = 150.0) -> DataFrame:
+    """Mean daily traffic of each dock on days with a fully closed street within ``radius_m``
+    and on other days. Days without a road poll are left out."""
+    ok = accepted_bikes(spark, root)
+    traffic = daily_flow(stars.bike_changes(ok)).select("source_id", "day", (F.col("arrivals") + F.col("departures")).alias("traffic"))
+    dimension = stars.upsert_dock_dimension(read_table(spark, root, "dock_registry"), ok)
+    docks = dimension.selectExpr("source_id", "double(lat) lat", "double(lon) lon")
+
+    records = clean_roads(read_table(spark, root, "road_polls")).withColumn("day", F.to_date(batch_instant("batch_id")))
+    starts = materialize(records.select("day", F.when(F.col("closure") == "Closed", F.struct("start_lat", "start_lon")).alias("closed")).distinct(), "closed-streets")
+    # A street is mostly closed for many days, so its place is compared with the docks once.
+    closed = starts.selectExpr("day", "closed.start_lat lat", "closed.start_lon lon").where("lat is not null and lon is not null")
+    places = closed.groupBy("lat", "lon").agg(F.collect_set("day").alias("days"))
+    near = pairs_within(docks, places, radius_m).select("source_id", F.explode("days").alias("day")).distinct()
+
+    days = traffic.join(starts.select("day").distinct(), "day").join(near.withColumn("affected", F.lit(True)), ["source_id", "day"], "left")
+    affected = F.col("affected").isNotNull()
+    return days.groupBy("source_id").agg(
+        F.count_if(affected).alias("affected_days"),
+        F.count_if(~affected).alias("other_days"),
+        F.avg(F.when(affected, F.col("traffic"))).alias("affected_traffic"),
+        F.avg(F.when(~affected, F.col("traffic"))).alias("other_traffic"),
+    )

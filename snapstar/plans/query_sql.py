@@ -70,6 +70,8 @@ QUERIES_WITH_SQL = (
     "profile_star_tables",
     "nearest_dock_with_bikes",
     "station_outage_daily",
+    "closure_effect_on_docks",
+    "recover_rejected_batches",
     "road_disruptions_hourly",
     "lapsed_road_facts",
     "disruption_end_slippage",

@@ -7,13 +7,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapstar.functions.paths import batch_instant
+from snapstar.functions.paths import batch_id_from_path, batch_instant
 from snapstar.operators.history import changes, runs
 from snapstar.operators.intervals import members_by_slot
 from snapstar.operators.merge import latest_per_key
 from snapstar.operators.snapshots import distinct_elements, tag_batch
 from snapstar.operators.spatial import pairs_within
 from snapstar.plans import stars
+from snapstar.plans.cleaning import clean_roads
 from snapstar.plans.inputs import accepted_roads, cleaned_roads
 from snapstar.sources.tables import read_table
 
@@ -87,7 +88,7 @@ def disruptions_active_in_window(
     spark: SparkSession, root: str, lo: datetime = ACTIVE_FROM, hi: datetime = ACTIVE_UNTIL
 ) -> DataFrame:
     """Disruptions whose reported period overlaps [lo, hi), with their segments."""
-    rows = cleaned_roads(spark, root)
+    rows = clean_roads(read_table(spark, root, "road_polls"))
     qualifies = (F.col("start_date_time") < F.lit(hi).cast("timestamp")) & (
         F.col("end_date_time") >= F.lit(lo).cast("timestamp")
     )
@@ -105,11 +106,11 @@ def docks_near_closed_segments(
     docks = read_table(spark, root, "dock_registry").select(
         "source_id", F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon")
     )
+    polls = read_table(spark, root, "road_polls")
     closed = (
-        cleaned_roads(spark, root)
+        clean_roads(polls.where(batch_id_from_path("snapshot_path") == batch_id))
         .where(
-            (F.col("batch_id") == batch_id)
-            & (F.col("closure") == "Closed")
+            (F.col("closure") == "Closed")
             & F.col("start_lat").isNotNull()
             & F.col("start_lon").isNotNull()
         )
@@ -261,7 +262,7 @@ def lapsed_road_facts(spark: SparkSession, root: str) -> DataFrame:
 def disruption_end_slippage(spark: SparkSession, root: str) -> DataFrame:
     """How far each disruption's announced end moved from poll to poll, and whether it was
     still listed after its first announced end."""
-    rows = cleaned_roads(spark, root).where("disruption_id is not null and end_date_time is not null")
+    rows = clean_roads(read_table(spark, root, "road_polls")).where("disruption_id is not null and end_date_time is not null")
     ends = rows.groupBy("disruption_id", "batch_id").agg(F.max("end_date_time").alias("end"))
     previous = F.lag("end").over(Window.partitionBy("disruption_id").orderBy("batch_id"))
     found = ends.withColumn("previous", previous).groupBy("disruption_id").agg(

@@ -8,8 +8,10 @@ has one row per batch; :func:`accepted_rows` keeps the rows of accepted ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from snapstar.operators.quality import batch_report, violating_rows
+from snapstar.operators.quality import batch_report
+from snapstar.operators.quality import with_violations as judge
 from snapstar.plans.feeds import BIKE_POINTS, CHARGERS, ROADS, disruption_ambiguity, station_ambiguity
 
 
@@ -35,10 +37,15 @@ _AMBIGUITY = {"bike_points": lambda: [], "chargers": lambda: [station_ambiguity(
 _SPECS = {"bike_points": BIKE_POINTS, "chargers": CHARGERS, "roads": ROADS}
 
 
+def with_violations(feed: str, cleaned: DataFrame) -> DataFrame:
+    """``cleaned`` with ``violations``, the constraints that each row breaks."""
+    spec = _SPECS[feed]
+    return judge(cleaned, spec.staging_key, spec.length_limits, _AMBIGUITY[feed]())
+
+
 def quarantine_rows(feed: str, cleaned: DataFrame) -> DataFrame:
     """Rows that break a constraint, with the rules each one breaks."""
-    spec = _SPECS[feed]
-    return violating_rows(cleaned, spec.staging_key, spec.length_limits, _AMBIGUITY[feed]())
+    return with_violations(feed, cleaned).where(F.size("violations") > 0)
 
 
 def accepted_rows(cleaned: DataFrame, report: DataFrame) -> DataFrame:
