@@ -29,14 +29,19 @@ def _band_height(radius_m: float) -> float:
 
 def _lon_width(band: Column, height: float) -> Column:
     # Widest longitude span of a radius anywhere in this band or its two
-    # neighbours, so a pair split across adjacent bands is still covered.
+    # neighbours, so a pair split across adjacent bands is still covered. Around a
+    # pole that is every longitude.
     edge = F.greatest(F.abs((band - 1) * height - 90.0), F.abs((band + 2) * height - 90.0))
-    cos_edge = F.greatest(F.cos(F.radians(F.least(edge, F.lit(89.9)))), F.lit(1e-6))
-    return F.least(F.lit(height) / cos_edge, F.lit(360.0))
+    sine = math.sin(math.radians(height)) / F.cos(F.radians(edge))
+    return F.when((edge < 90.0) & (sine < 1.0), F.degrees(F.asin(sine))).otherwise(360.0)
 
 
-def _cell(lat: Column, lon: Column, band: Column, height: float) -> Column:
-    return F.struct(band.alias("band"), F.floor((lon + 180.0) / _lon_width(band, height)).alias("col"))
+def _cell(lon: Column, band: Column, height: float, shift: int = 0) -> Column:
+    """The cell of a longitude in ``band``, or the one ``shift`` columns further. A band has a
+    whole number of columns, so the last one borders on the first."""
+    columns = F.floor(F.lit(360.0) / _lon_width(band, height))
+    column = F.floor((lon + 180.0) * columns / 360.0) + shift
+    return F.struct(band.alias("band"), F.pmod(column, columns).alias("col"))
 
 
 def pairs_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
@@ -52,19 +57,13 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFram
     neighbours = F.flatten(
         F.transform(
             F.array(l_band - 1, l_band, l_band + 1),
-            lambda b: F.transform(
-                F.array(F.lit(-1), F.lit(0), F.lit(1)),
-                lambda d: F.struct(
-                    b.alias("band"),
-                    (F.floor((F.col("lon") + 180.0) / _lon_width(b, height)) + d).alias("col"),
-                ),
-            ),
+            lambda b: F.array(*[_cell(F.col("lon"), b, height, shift) for shift in (-1, 0, 1)]),
         )
     )
     lhs = left.select(*l_cols, F.col("lat").alias("_llat"), F.col("lon").alias("_llon"), F.explode(F.array_distinct(neighbours)).alias("_cell"))
     r_band = F.floor((F.col("lat") + 90.0) / height)
     rhs = right.select(
-        *r_cols, F.col("lat").alias("_rlat"), F.col("lon").alias("_rlon"), _cell(F.col("lat"), F.col("lon"), r_band, height).alias("_cell")
+        *r_cols, F.col("lat").alias("_rlat"), F.col("lon").alias("_rlon"), _cell(F.col("lon"), r_band, height).alias("_cell")
     )
     dist = haversine_m("_llat", "_llon", "_rlat", "_rlon")
     joined = lhs.join(rhs, "_cell").withColumn("distance_m", dist)

@@ -171,7 +171,7 @@ def transform_arrivals(spark: SparkSession, root: str) -> DataFrame:
     Announcements without a path are written out as errors. A file
     announced several times is cleaned and staged once.
     """
-    from snapstar.plans import cleaning, loads
+    from snapstar.plans import loads
     from snapstar.plans import warehouse as W
     from snapstar.plans.inputs import bike_stages, charger_stages, road_stages
     from snapstar.session import fresh_dir
@@ -183,6 +183,8 @@ def transform_arrivals(spark: SparkSession, root: str) -> DataFrame:
         "n_announcements",
     )
     tables = loads.POLL_TABLES
+    cleaners = {"bike_points": bike_stages, "chargers": charger_stages, "roads": road_stages}
+    stages = {feed: clean(spark, root) for feed, clean in cleaners.items()}
     elements = None
     rejected = None
     for feed, table in tables.items():
@@ -194,7 +196,7 @@ def transform_arrivals(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_elements"))
         )
         elements = counts if elements is None else elements.unionByName(counts)
-        bad = cleaning.quarantined_batches(read_table(spark, root, table), feed).select("feed", "batch_id")
+        bad = stages[feed].quarantined.select(F.lit(feed).alias("feed"), "batch_id")
         rejected = bad if rejected is None else rejected.unionByName(bad)
     report = (
         files.join(elements, "file_path", "left")
@@ -215,12 +217,12 @@ def transform_arrivals(spark: SparkSession, root: str) -> DataFrame:
     report = materialize(report, "transform-report")
     staged = report.where(F.col("outcome") == "staged")
     wh = W.Warehouse(spark, fresh_dir(spark, "transformed"))
-    for feed, stages, to_staging, table in (
-        ("bike_points", bike_stages, W.staged_bike_rows, "staging_bike_points"),
-        ("chargers", charger_stages, W.staged_charger_rows, "staging_chargers"),
-        ("roads", road_stages, W.staged_road_rows, "staging_roads"),
+    for feed, to_staging, table in (
+        ("bike_points", W.staged_bike_rows, "staging_bike_points"),
+        ("chargers", W.staged_charger_rows, "staging_chargers"),
+        ("roads", W.staged_road_rows, "staging_roads"),
     ):
         batches = staged.where(F.col("feed") == feed).select("batch_id")
-        rows = stages(spark, root).cleaned.join(batches, "batch_id", "left_semi")
+        rows = stages[feed].cleaned.join(batches, "batch_id", "left_semi")
         wh.stage(table, to_staging(rows))
     return report.select("file_path", "feed", "n_announcements", "n_elements", "outcome")

@@ -5,7 +5,7 @@ may land again later. Each micro-batch therefore merges its rows into a
 per-batch state (mergeable entity partials for place feeds, distinct records
 for roads), recomputes the cleaned rows of every batch it touched from that
 state, and replaces those batches in the staged output. A status row per
-touched batch and epoch announces it as staged or quarantined; readers take
+touched batch and epoch announces it as staged or without rows; readers take
 each batch's latest status. All writes replace by batch or by epoch, so a
 retried micro-batch converges to the same tables.
 """
@@ -92,7 +92,7 @@ class IncrementalCleaner:
             .join(counts, "batch_id", "left")
             .select(
                 "batch_id",
-                F.when(F.col("n_rows").isNull(), F.lit("quarantined")).otherwise(F.lit("staged")).alias("status"),
+                F.when(F.col("n_rows").isNull(), F.lit("without_rows")).otherwise(F.lit("staged")).alias("status"),
                 F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
                 F.lit(epoch_id).cast("long").alias("epoch"),
             )
