@@ -3,29 +3,30 @@
 Texts whose n-gram sets reach the threshold are linked, and the links' connected
 components are the result. The join is exact:
 
-1. One global order of all n-grams puts rare ones first. Frequencies come from a
-   table of counters of fixed size, which every task fills over all texts.
-2. Two sets that reach the threshold share n-grams among the first few of that
-   order. Texts are therefore joined on these n-grams to their smallest holder,
-   and the components of that graph are the groups in which links are possible.
+1. Every set is cut into parts by the value of its n-grams, alike for all sets of similar
+   size. Two sets that reach the threshold differ in few n-grams, hence in few parts, so
+   each set is known by a few more of its parts than can differ: one of them is found in
+   both. Parts of several n-grams hardly ever agree by chance, however large the corpus.
+2. Rare parts are taken first. Frequencies come from a table of counters of fixed size,
+   which every task fills over all texts. Sets are linked to the smallest holder of each
+   part, and the components of that graph are the groups in which links are possible.
 3. Each group's sets are stored in a prefix tree and probed with all sets of the
    group at once. Sets below a node share the overlaps counted so far; a subtree
    whose remaining lengths can't reach the threshold is left. Large groups are
    split into blocks, and every two blocks meet in a task of their own.
 
 Equal sets count as one throughout, so copies cost nothing after the first step.
-Sets and n-grams are told apart by 64-bit hashes.
+Sets, parts and n-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapstar.llm.words import SPACED, distinct, mix, ngrams, word_hashes
@@ -36,10 +37,14 @@ from snapstar.sources.storage import materialize
 COUNTER_BITS, SLICES = 22, 64
 #: N-grams that a block of a large group may hold.
 BLOCK_NGRAMS = 1 << 19
-#: Sets that hold an n-gram, up to which they are compared pair by pair.
+#: Sets of a group, up to which they are compared pair by pair.
 FEW_HOLDERS = 24
+#: How much larger the largest set of a size class is than the smallest.
+CLASS_WIDTH = 1.6
 #: Rows of up to four numbers that are sent to all tasks, some 20 MB in all.
 BROADCAST_ROWS = 400_000
+#: Bits of the bitmap that tells which rows a larger table may match (16 MB).
+BITMAP_BITS = 1 << 27
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,8 +63,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 def _group_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """For every text also ``text_key``, the hash of the text itself, ``set_key`` and
     ``component``, the name of its group; texts without words have neither of these two."""
-    ranks = texts.sparkSession.sparkContext.broadcast(_frequency_ranks(texts, words))
-    described = texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(_describe(words, percent, ranks), "doc_id long, text_key long, n_shingles long, set_key long, rare array<long>")
+    described = texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(_describe(words), "doc_id long, text_key long, n_shingles long, set_key long")
     sets = materialize(described, "ngram-sets")
     links = _links(texts, sets, words, percent)
 
@@ -87,16 +91,32 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     rows = found.groupBy("doc_id", "text_key").agg(F.count("*").alias("n"))
     rows = rows.join(leaders.withColumn("stays", F.lit(True)), ["doc_id", "text_key"], "left")
     others = rows.where("stays is null or n > 1").select(F.col("doc_id").alias("own_id"), "text_key", "stays")
-    others = _broadcast_if_small(materialize(others, "not-kept"))
-    same = (docs.doc_id.cast("long") == others.own_id) & (F.xxhash64(docs.text) == others.text_key)
-    repeated = docs.join(others.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(others, same, "left_anti").unionByName(repeated)
+    near, rest, others = _few_to_join(docs, "doc_id", materialize(others, "not-kept"), "own_id")
+    same = (near.doc_id.cast("long") == others.own_id) & (F.xxhash64(near.text) == others.text_key)
+    repeated = near.join(others.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = near.join(others, same, "left_anti").unionByName(repeated)
+    return kept if rest is None else kept.unionByName(rest)
 
 
-def _broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Marks a written table for broadcast if it has no more than BROADCAST_ROWS rows, so
-    that what it is joined to stays in place; a larger one is joined by a shuffle."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _few_to_join(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """What to join to a written table so that most rows stay in place: ``(near, rest, table)``,
+    where no row of ``rest`` has a key of the table.
+
+    A table of up to BROADCAST_ROWS rows is sent to all tasks, and all rows are near. Of a
+    larger one only a bitmap of its keys is sent, which has a fixed size.
+    """
+    if table.count() <= BROADCAST_ROWS:
+        return rows, None, F.broadcast(table)
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(BITMAP_BITS)) + 1
+
+    bits = table.select(place(table_key).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bits = F.broadcast(bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    bit = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring(bits.bits, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = (F.bitmap_bucket_number(place(key)) == bits.bucket) & (F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1)
+    return rows.join(bits, known, "left_semi"), rows.join(bits, known, "left_anti"), table
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -121,18 +141,59 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-def _frequency_ranks(texts: DataFrame, words: int) -> np.ndarray:
-    """A rank from 0 to 255 for each counter, by how many texts hold its n-grams.
+class SizeClasses:
+    """Into how many parts sets are cut. Sets of one class, and larger ones that can be
+    linked to them, are cut alike."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self._classes = [(1, 1, 100 // percent)]
+
+    def _of(self, n: int) -> Iterator[tuple[int, int, int]]:
+        """The classes for which a set of ``n`` n-grams is cut: smallest size, largest size
+        and that of the largest set which can be linked to one of the class."""
+        while self._classes[-1][1] < n:
+            low = self._classes[-1][1] + 1
+            high = max(low, int(low * CLASS_WIDTH))
+            self._classes.append((low, high, 100 * high // self.percent))
+        return (c for c in self._classes if c[0] <= n <= c[2])
+
+    def marks(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """Marks of a set, and how many of them, in one order of all marks, it has to show.
+        Two sets that reach the threshold show a common one unless they are equal."""
+        n, percent = len(grams), self.percent
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(mix(grams), out=sums[1:])
+        short = False
+        for low, high, reach in self._of(n):
+            other = high if n > high else 100 * n // percent
+            differ = (100 - percent) * (n + other) // (100 + percent)
+            if not differ:
+                continue
+            # A part has two n-grams or more on average, and more the fewer can differ.
+            parts = np.uint64(-(-reach * (100 - percent) // 56))
+            part = ((grams >> np.uint64(32)) * parts) >> np.uint64(32)
+            cuts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [n]])
+            several = np.flatnonzero(np.diff(cuts) > 1)  # single n-grams agree by chance
+            short |= len(several) <= differ
+            yield mix(sums[cuts[several + 1]] - sums[cuts[several]] + np.uint64(low)), differ + 1
+        if short:  # too few parts: two such sets share one of these n-grams
+            yield grams, n + percent * n // -100 + 1
+
+
+def _frequency_ranks(texts: DataFrame, words: int, percent: int) -> np.ndarray:
+    """A rank from 0 to 255 for each counter, by how many texts hold its marks.
 
     What reaches the driver has a fixed size: 2^COUNTER_BITS bytes.
     """
     width = (1 << COUNTER_BITS) // SLICES
 
     def count(batches):
-        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
+        counters, classes = np.zeros(1 << COUNTER_BITS, np.uint32), SizeClasses(percent)
         for batch in batches:
             for grams in _text_sets(batch.column("text"), words):
-                np.add.at(counters, (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
+                for marks, _ in classes.marks(grams):
+                    np.add.at(counters, (marks >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
         for i, part in enumerate(counters.reshape(SLICES, width)):
             if part.any():
                 yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "counters": [zlib.compress(part.tobytes(), 1)]})
@@ -154,25 +215,36 @@ def _frequency_ranks(texts: DataFrame, words: int) -> np.ndarray:
     return ranks.reshape(-1)
 
 
-def _describe(words: int, percent: int, ranks):
-    """Per text: set size, set key and the n-grams of which a similar set must hold one."""
+def _describe(words: int):
+    """Per text: set size and set key."""
 
     def run(batches):
-        table = ranks.value
         for batch in batches:
-            sizes, keys, ends, rare = [], [], [0], []
+            found = [(len(grams), _set_key(grams)) for grams in _text_sets(batch.column("text"), words)]
+            sizes, keys = (pa.array([f[i] for f in found], pa.int64()) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), sizes, keys], ["doc_id", "text_key", "n_shingles", "set_key"])
+
+    return run
+
+
+def _show_marks(words: int, percent: int, ranks):
+    """Per text: set key and the marks of which a similar set must show one."""
+
+    def run(batches):
+        table, classes = ranks.value, SizeClasses(percent)
+        for batch in batches:
+            keys, counts, shown = [], [], [np.zeros(0, np.uint64)]
             for grams in _text_sets(batch.column("text"), words):
-                n = len(grams)
-                sizes.append(n)
-                keys.append(_set_key(grams))
-                if n:
-                    order = (table[(grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
-                    must_share = -(-percent * n // 100)
-                    rare.append(grams[np.argsort(order, kind="stable")[: n - must_share + 1]])
-                ends.append(ends[-1] + (len(rare[-1]) if n else 0))
-            flat = np.concatenate(rare).view(np.int64) if rare else np.zeros(0, np.int64)
-            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_key", "rare"])
+                key = _set_key(grams)
+                for marks, needed in classes.marks(grams):
+                    if len(marks) > needed:
+                        order = (table[(marks >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (marks >> np.uint64(8))
+                        marks = marks[np.argpartition(order, needed - 1)[:needed]]
+                    shown.append(marks)
+                    keys.append(key)
+                    counts.append(len(marks))
+            columns = [np.repeat(np.array(keys, np.int64), np.array(counts, np.int64)), np.concatenate(shown).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["set_key", "mark"])
 
     return run
 
@@ -182,13 +254,14 @@ def _describe(words: int, percent: int, ranks):
 
 def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(src, dst)`` between set keys, enough to connect all that are linked."""
-    groups = connected_components(_possible_links(sets, percent))
+    groups = connected_components(_possible_links(texts, words, percent))
 
     # One text stands for all that have its set.
     members = sets.join(groups, sets.set_key == groups.vertex).groupBy("set_key", "component").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks"))
     members = materialize(members.join(blocks, "component").select("set_key", "component", "doc_id", "blocks"), "members")
-    found = texts.join(_broadcast_if_small(members), texts.doc_id.eqNullSafe(members.doc_id)).select("text", "set_key", "component", "blocks")
+    near, _, members = _few_to_join(texts, "doc_id", members, "doc_id")
+    found = near.join(members, near.doc_id.eqNullSafe(members.doc_id)).select("text", "set_key", "component", "blocks")
     found = found.mapInArrow(_ship(words), "component long, set_key long, blocks int, grams binary")
 
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
@@ -199,53 +272,13 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     return materialize(dealt.mapInArrow(_join_cells(percent), "src long, dst long"), "links")
 
 
-def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(src, dst)`` of set keys that connect all sets which may be linked.
-
-    The closer the sizes of two linked sets, the more of their rare n-grams they share.
-    Where few sets hold an n-gram, every pair of them is counted, and pairs with too few
-    common n-grams are left out. The holders of a common n-gram, say one of a large group
-    of copies, are joined to the smallest of them instead, so pairs stay in proportion.
-    """
-    holders = sets.select("set_key", F.col("n_shingles").alias("n"), F.explode("rare").alias("gram"))
-    shared = holders.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("gram")
-    holders = holders.join(materialize(shared, "shared-ngrams"), "gram").distinct()
-    counts = holders.groupBy("gram").agg((F.count("*") > FEW_HOLDERS).alias("common"))
-    holders = holders.join(counts, "gram")
-    common = holders.groupBy("set_key").agg(F.count_if("common").alias("n_common"))
-    holders = materialize(holders.join(common, "set_key"), "rare-ngrams")
-
-    rare = holders.where("not common").select("gram", F.struct("n", "set_key", "n_common").alias("x"))
-    pairs = rare.join(rare.withColumnRenamed("x", "y"), "gram").where((F.col("x") < F.col("y")) & (100 * F.col("x.n") >= percent * F.col("y.n")))
-    pairs = pairs.groupBy("x", "y").agg(F.count("*").alias("both"))
-    # A set's rare n-grams are its first n - ceil(share * n) + 1 in the order; the overlap
-    # of a linked pair can miss no more of them than the larger set has others.
-    overlap = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent) - 1e-9)
-    least = overlap + 1 - F.ceil(percent * F.col("y.n") / 100 - 1e-9)
-    enough = F.col("both") + F.least("x.n_common", "y.n_common") >= least
-    pairs = pairs.where(enough).select(F.col("x.set_key").alias("src"), F.col("y.set_key").alias("dst"))
-    return pairs.unionByName(_stars(holders.where("common"), percent)).distinct()
-
-
-def _stars(holders: DataFrame, percent: int) -> DataFrame:
-    """Joins the holders of each n-gram to the smallest one of similar size, if they hold
-    enough n-grams in common with sets of that size."""
-    width = (percent / 100) ** -0.5  # from one size class to the next; linked sets are at most 3 apart
-    own = F.floor(F.log("n") / math.log(width)).cast("int").alias("own")
-    other = F.explode(F.sequence(F.col("own") - 3, F.col("own") + 3)).alias("other")
-    holders = holders.select("gram", "set_key", own).select("gram", "set_key", "own", other)
-    holders = holders.select("gram", "set_key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), (F.col("own") > F.col("other")).alias("upper"))
-
-    place = ["gram", "a", "b"]
-    met = F.when(F.col("a") == F.col("b"), F.min("set_key") < F.max("set_key")).otherwise(F.min("upper") < F.max("upper"))
-    holders = holders.join(holders.groupBy(*place).agg(met.alias("met")).where("met").select(*place), place)
-    share = percent / 100  # the bound of single pairs, for the smallest and largest set of the classes
-    smallest, largest = F.pow(F.lit(width), "a"), F.pow(F.lit(width), F.col("b") + 1)
-    least = share * (smallest - share * largest) / (1 + share) - 1e-6
-    enough = holders.groupBy("set_key", "a", "b").agg(F.count("*").alias("both")).where(F.col("both") >= least)
-    holders = materialize(holders.join(enough, ["set_key", "a", "b"]).select(*place, "set_key"), "common-ngrams")
-    lowest = holders.groupBy(*place).agg(F.min("set_key").alias("low"))
-    return holders.join(lowest, place).where("set_key != low").select(F.col("set_key").alias("src"), F.col("low").alias("dst"))
+def _possible_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``(src, dst)`` of set keys that connect all sets which may be linked: each
+    holder of a mark with the smallest one. Marks are dealt out once, and only pairs go on."""
+    ranks = texts.sparkSession.sparkContext.broadcast(_frequency_ranks(texts, words, percent))
+    holders = texts.select("text").mapInArrow(_show_marks(words, percent, ranks), "set_key long, mark long")
+    lowest = F.min("set_key").over(Window.partitionBy("mark"))
+    return holders.select(F.col("set_key").alias("src"), lowest.alias("dst")).where("src != dst").distinct()
 
 
 def _ship(words: int):
@@ -294,6 +327,9 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     node stands for the sets ``lo`` to ``hi`` that begin alike up to ``depth``; it
     keeps the overlap of that beginning with every set that may still be similar.
     """
+    if len(sets) <= FEW_HOLDERS:
+        pairs = ((i, j) for i in range(len(sets)) for j in range(i))
+        return [(i, j) for i, j in pairs if (100 + percent) * len(np.intersect1d(sets[i], sets[j], assume_unique=True)) >= percent * (len(sets[i]) + len(sets[j]))]
     sizes = np.array([len(s) for s in sets])
     tokens, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(tokens), np.int64)
