@@ -100,3 +100,41 @@ def test_different_texts_under_one_id_stay(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.near_duplicates(docs).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_show_a_common_mark(percent):
+    rng = np.random.default_rng(percent)
+    classes = jaccard.SizeClasses(percent)
+
+    def shown(grams):
+        return {m for marks, needed in classes.marks(grams) for m in np.sort(marks)[:needed].tolist()}
+
+    for _ in range(3000):
+        n = int(rng.integers(2, 300))
+        a = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+        changed = int(rng.integers(0, (100 - percent) * n // 100 + 1))
+        added = rng.integers(0, 1 << 64, int(rng.integers(0, changed + 1)), np.uint64)
+        b = np.unique(np.concatenate([rng.permutation(a)[changed:], added]))
+        both = len(np.intersect1d(a, b))
+        if both < n and 100 * both >= percent * (len(a) + len(b) - both):
+            assert shown(a) & shown(b)
+
+
+def test_chance_repeats_link_few_texts(spark):
+    """Long texts of few different phrases share many n-grams, but are not compared."""
+    rng = random.Random(4)
+    phrases = [" ".join(f"w{rng.randrange(9999)}" for _ in range(5)) for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(phrases, k=60))) for i in range(600)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert jaccard._possible_links(texts, 5, 80).count() < 30
+
+
+def test_large_tables_are_joined_without_moving_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BROADCAST_ROWS", 0)
+    rows = made_up_texts(9) + ODD
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = brute_force(rows, 5, 80)
+    assert sorted(map(tuple, jaccard.near_duplicates(docs, 5, 80).collect()), key=str) == groups
+    kept = jaccard.keep_one_per_group(docs, 5, 80)
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted({c for d, _, c in groups if d is not None})
