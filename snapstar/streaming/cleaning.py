@@ -49,8 +49,9 @@ STATUS_SCHEMA = T.StructType(
 class IncrementalCleaner:
     """Folder layout and per-epoch logic of one feed's incremental cleaner.
 
-    ``to_partials`` and ``merge`` make the state of a batch, ``finish`` its rows still as
-    text, and ``typed`` the staged rows, without the batches that have a ``bad`` row.
+    ``to_partials`` makes the state of a batch from its rows, ``merge`` joins two such
+    states, ``finish`` gives its rows still as text, and ``typed`` the staged rows, without
+    the batches that have a ``bad`` row.
     """
 
     def __init__(
@@ -86,22 +87,22 @@ class IncrementalCleaner:
         df.write.mode("overwrite").parquet(where)
         return df.sparkSession.read.schema(df.schema).parquet(where)
 
-    def _earlier(self, rows: DataFrame, schema: T.StructType, epoch_id: int) -> DataFrame | None:
-        """The state of the batches in ``rows`` before this epoch."""
-        spark = rows.sparkSession
+    def _earlier(self, partials: DataFrame, epoch_id: int) -> DataFrame | None:
+        """The state of the batches in ``partials`` before this epoch."""
+        spark = partials.sparkSession
         known = self.statuses(spark, before=epoch_id).select("batch_id", "epoch")
-        held = materialize(known.join(rows.select("batch_id").distinct(), "batch_id"), "stream")
+        held = materialize(known.join(partials.select("batch_id").distinct(), "batch_id"), "stream")
         epochs = [r[0] for r in held.select("epoch").distinct().collect()]
         if not epochs:
             return None
-        state = spark.read.schema(T.StructType([*schema.fields, EPOCH])).parquet(self.state_dir)
-        return state.where(F.col("epoch").isin(epochs)).join(held, ["batch_id", "epoch"], "left_semi").select(*schema.names)
+        state = spark.read.schema(T.StructType([*partials.schema.fields, EPOCH])).parquet(self.state_dir)
+        return state.where(F.col("epoch").isin(epochs)).join(held, ["batch_id", "epoch"], "left_semi").select(*partials.columns)
 
     def process(self, rows: DataFrame, epoch_id: int) -> None:
-        tagged = tag_batch(rows)
-        partials = self.to_partials(tagged)
-        earlier = self._earlier(tagged, partials.schema, epoch_id)
-        merged = self._write(self.merge(partials if earlier is None else partials.unionByName(earlier)), self.state_dir, epoch_id)
+        # Every use of ``rows`` reads the arrived files again, so they are used once.
+        partials = materialize(self.to_partials(tag_batch(rows)), "stream")
+        earlier = self._earlier(partials, epoch_id)
+        merged = self._write(partials if earlier is None else self.merge(partials.unionByName(earlier)), self.state_dir, epoch_id)
         wide = self.finish(merged)
         quarantined = materialize(wide.where(self.bad()).select("batch_id").distinct(), "stream")
         cleaned = self._write(self.typed(wide.join(quarantined, "batch_id", "left_anti")), self.staged_dir, epoch_id)
@@ -165,7 +166,7 @@ def connector_cleaner(root: str) -> IncrementalCleaner:
 def road_cleaner(root: str) -> IncrementalCleaner:
     return IncrementalCleaner(
         root,
-        to_partials=lambda rows: rows.select(*ROAD_RECORD_COLUMNS, "batch_id"),
+        to_partials=lambda rows: rows.select(*ROAD_RECORD_COLUMNS, "batch_id").dropDuplicates(ELEMENT_KEY),
         merge=lambda records: records.dropDuplicates(ELEMENT_KEY),
         finish=lambda records: records,
         bad=disruption_is_bad,

@@ -27,3 +27,18 @@ def test_a_file_in_parts_moves_to_the_newest_micro_batch(spark):
     newest = spark.read.parquet(os.path.join(cleaner.state_dir, "epoch=0000000001"))
     assert sorted(r[0] for r in newest.select("batch_id").collect()) == ["260302T020000"] * 2 + ["260302T030000"] * 2
     assert {r.batch_id: r.status for r in cleaner.statuses(spark).collect()}["260302T030000"] == "without_rows"
+
+
+def test_a_micro_batch_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    given = places_df(spark, [dock(1, 1), dock(1, 2), dock(2, 1)])
+    cleaner = dock_cleaner(tempfile.mkdtemp(prefix="cleaner-"))
+    for epoch in range(2):
+        cleaner.process(given.mapInArrow(count, given.schema), epoch)
+    assert read.value == 6
