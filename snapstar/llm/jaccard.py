@@ -12,8 +12,11 @@ components are the result. The join is exact:
    part, and the components of that graph are the groups in which links are possible.
 3. Each group's sets are stored in a prefix tree and probed with all sets of the
    group at once. Sets below a node share the overlaps counted so far; a subtree
-   whose remaining lengths can't reach the threshold is left. Large groups are
-   split into blocks, and every two blocks meet in a task of their own.
+   whose remaining lengths can't reach the threshold is left.
+4. Large groups are split into blocks. All blocks first meet one of them, which is enough
+   to connect a group of near copies. Only sets outside the group's largest connected part
+   then meet the whole group, so what is sent grows with the group and not with its square,
+   unless most of its sets are linked with few others.
 
 Equal sets count as one throughout, so copies cost nothing after the first step.
 Sets, parts and n-grams are told apart by 64-bit hashes.
@@ -259,19 +262,50 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     # One text stands for all that have its set.
     members = sets.join(groups, sets.set_key == groups.vertex).groupBy("set_key", "component").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks"))
-    members = materialize(members.join(blocks, "component").select("set_key", "component", "doc_id", "blocks"), "members")
-    near, _, members = _few_to_join(texts, "doc_id", members, "doc_id")
-    found = near.join(members, near.doc_id.eqNullSafe(members.doc_id)).select("text", "set_key", "component", "blocks")
-    found = found.mapInArrow(_ship(words), "component long, set_key long, blocks int, grams binary")
-
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = found.withColumn("own", own).withColumn("other", other)
-    cells = cells.select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "set_key", "grams")
-    dealt = cells.repartition("component", "a", "b").sortWithinPartitions("component", "a", "b")
+    members = members.join(blocks, "component").withColumn("hubs", F.lit(1)).withColumn("block", _spread("blocks"))
+    members = materialize(members, "members")
+    links = _compare(texts, members, words, percent)
+    large = members.where("blocks > 1").drop("blocks", "hubs", "block")
+    if large.isEmpty():
+        return links
+    return links.unionByName(_compare(texts, materialize(_still_apart(large, links), "members"), words, percent))
+
+
+def _spread(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_key"), F.greatest(F.col(blocks), F.lit(1))).cast("int")
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the groups that ``links`` leave in several parts, in new blocks: the hubs
+    hold all sets outside the largest part, which have yet to meet the whole group."""
+    own = links.join(members.select(F.col("set_key").alias("src")), "src", "left_semi")
+    parts = connected_components(own).select(F.col("vertex").alias("set_key"), F.col("component").alias("part"))
+    members = members.join(parts, "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
+    sizes = members.groupBy("component", "part").agg(F.sum("n").alias("size"))
+    sizes = sizes.groupBy("component").agg(F.max(F.struct("size", "part")).alias("largest"), F.sum("size").alias("size")).where("size > largest.size")
+    hubs, rest = (F.ceil(size / BLOCK_NGRAMS).cast("int") for size in (F.col("size") - F.col("largest.size"), F.col("largest.size")))
+    members = members.join(sizes.select("component", F.col("largest.part").alias("largest"), hubs.alias("hubs"), rest.alias("rest")), "component")
+    block = F.when(F.col("part") == F.col("largest"), F.col("hubs") + _spread("rest")).otherwise(_spread("hubs"))
+    return members.select("set_key", "component", "doc_id", "hubs", (F.col("hubs") + F.col("rest")).alias("blocks"), block.alias("block"))
+
+
+def _compare(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the members that meet in a cell."""
+    dealt = _deal(texts, members, words).repartition("component", "cell").sortWithinPartitions("component", "cell")
     return materialize(dealt.mapInArrow(_join_cells(percent), "src long, dst long"), "links")
 
 
+def _deal(texts: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """The members' n-gram sets, once for each cell. A cell is where two blocks of a group
+    meet; the first blocks, its hubs, meet every block, and the others meet only them."""
+    near, _, members = _few_to_join(texts, "doc_id", members, "doc_id")
+    found = near.join(members, near.doc_id.eqNullSafe(members.doc_id)).select("text", "set_key", "component", "block", "hubs", "blocks")
+    found = found.mapInArrow(_ship(words), "component long, set_key long, block int, hubs int, blocks int, grams binary")
+    met = F.explode(F.sequence(F.lit(0), F.when(F.col("block") < F.col("hubs"), F.col("blocks")).otherwise(F.col("hubs")) - 1))
+    cell = F.least("block", "met").cast("long") * F.col("blocks") + F.greatest("block", "met")
+    return found.withColumn("met", met).select("component", cell.alias("cell"), "set_key", "grams")
+
+
 def _possible_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``(src, dst)`` of set keys that connect all sets which may be linked: each
     holder of a mark with the smallest one. Marks are dealt out once, and only pairs go on."""
@@ -289,8 +323,8 @@ def _ship(words: int):
             keys = batch.column("set_key").to_pylist()
             kept = [(i, grams.tobytes()) for i, grams in enumerate(_text_sets(batch.column("text"), words)) if _set_key(grams) == keys[i]]
             rows = pa.array([i for i, _ in kept], pa.int64())
-            columns = [batch.column(c).take(rows) for c in ("component", "set_key", "blocks")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([g for _, g in kept], pa.binary())], ["component", "set_key", "blocks", "grams"])
+            names = ["component", "set_key", "block", "hubs", "blocks"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in names), pa.array([g for _, g in kept], pa.binary())], [*names, "grams"])
 
     return run
 
@@ -301,7 +335,7 @@ def _join_cells(percent: int):
     def cells(batches):
         cell, keys, sets = None, [], []
         for batch in batches:
-            names = zip(*(batch.column(c).to_pylist() for c in ("component", "a", "b")))
+            names = zip(*(batch.column(c).to_pylist() for c in ("component", "cell")))
             for name, key, grams in zip(names, batch.column("set_key").to_pylist(), batch.column("grams")):
                 if name != cell:
                     yield keys, sets

@@ -63,6 +63,17 @@ def test_blocks_of_large_groups_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, jaccard.near_duplicates(docs, 3, 90).collect()), key=str) == brute_force(rows, 3, 90)
 
 
+def test_large_groups_of_near_copies_are_sent_a_few_times(spark, monkeypatch):
+    base = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*base, f"end{i}"])) for i in range(80)]
+    monkeypatch.setattr(jaccard, "BLOCK_NGRAMS", 300)
+    sent, deal = [], jaccard._deal
+    monkeypatch.setattr(jaccard, "_deal", lambda *given: sent.append(deal(*given)) or sent[-1])
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(cells.count() for cells in sent) < 3 * len(rows)
+
+
 def test_tree_finds_the_links_of_all_pairs():
     rng = np.random.default_rng(3)
     for _ in range(30):
