@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from snapstar.llm.words import ALPHANUMERIC, ngrams, word_hashes
+from snapstar.llm.words import ALPHANUMERIC, ngrams, texts_of, word_hashes
 from snapstar.sources.storage import materialize
 
 WINDOW = 13
@@ -47,11 +47,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     chars = known.agg(F.sum(F.length("text"))).first()[0] or 0
     slices = -(-chars // SLICE_CHARS) or 1
     nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in _FOUND]
-    found = docs.select(F.struct("*").alias("row"), "text", *nothing)
+    found = docs.select(F.struct("*").alias("row"), *nothing)
     for i in range(slices):
         items = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == i).collect()
         if i:
-            found = materialize(found, "passages").withColumn("text", F.col("row.text"))
+            found = materialize(found, "passages")
         index = docs.sparkSession.sparkContext.broadcast(WindowIndex([(r.item_id, r.text) for r in items]))
         found = found.mapInArrow(_scan(index), StructType([found.schema["row"], *_FOUND]))
     return found
@@ -150,7 +150,7 @@ def _scan(index):
     def run(batches):
         known = index.value
         for batch in batches:
-            texts = batch.column("text")
+            texts = texts_of(batch)
             counts = np.zeros(len(texts), np.int64)
             spans, items = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
             spans, items = [s or [] for s in spans], [i or [] for i in items]

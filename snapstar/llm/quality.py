@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstar.llm.labels import sample_labels
-from snapstar.llm.words import SPACED, Piece, mix, ngrams, pieces
+from snapstar.llm.words import SPACED, Piece, mix, ngrams, pieces, texts_of
 
 FEATURE_BITS = 18
 SAMPLE_FEATURES = 6_000_000
@@ -150,30 +150,28 @@ def _count(batches):
 
 def _list(batches):
     for batch in batches:
-        lists = []
-        for _, rows, texts, found in features(batch.column("text")):
-            lists += [v.astype(np.int32).tobytes() for v in np.split(found, np.searchsorted(texts, np.arange(1, rows)))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("label"), pa.array(lists, pa.binary())], ["doc_id", "label", "features"])
+        for first, rows, texts, found in features(batch.column("text")):
+            lists = [v.astype(np.int32).tobytes() for v in np.split(found, np.searchsorted(texts, np.arange(1, rows)))]
+            own = batch.slice(first, rows)
+            yield pa.RecordBatch.from_arrays([own.column("doc_id").cast(pa.int64()), own.column("label"), pa.array(lists, pa.binary())], ["doc_id", "label", "features"])
 
 
 def score(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every row of ``docs`` as struct ``row``, with ``score``, the
     probability of label 1. A null or empty text has no features; its score is what the
-    curve gives for none."""
+    curve gives for none. Rows come back a piece at a time, as they may hold long texts."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         model = shared.value
         for batch in batches:
-            sums, squares = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
-            for first, rows, texts, found in features(batch.column("text")):
-                sums[first : first + rows] = np.bincount(texts, model.weights[found], rows)
-                squares[first : first + rows] = np.bincount(texts, model.squares[found], rows)
-            margins = sums / np.sqrt(np.where(squares > 0, squares, 1))
-            scores = 1 / (1 + np.exp(-np.clip(model.slope * margins + model.offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], ["row", "score"])
-
-    rows = docs.select(F.struct(*keep).alias("row"), "text")
+            for first, rows, texts, found in features(texts_of(batch)):
+                sums, squares = (np.bincount(texts, values[found], rows) for values in (model.weights, model.squares))
+                margins = sums / np.sqrt(np.where(squares > 0, squares, 1))
+                scores = 1 / (1 + np.exp(-np.clip(model.slope * margins + model.offset, -30, 30)))
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, rows), pa.array(scores)], ["row", "score"])
+
+    rows = docs.select(F.struct(*keep).alias("row"), *([] if "text" in keep else ["text"]))
     return rows.mapInArrow(run, rows.select("row", F.lit(0.0).alias("score")).schema)
 
 

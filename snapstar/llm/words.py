@@ -15,6 +15,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -117,6 +118,12 @@ def pieces(column: pa.Array, rule: WordRule) -> Iterator[Piece]:
         row = last
 
 
+def texts_of(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch: a column of their own, or part of the struct ``row``, so that
+    rows which keep their text hold it once."""
+    return batch.column("text") if "text" in batch.schema.names else pc.struct_field(batch.column("row"), "text")
+
+
 def _last_gap(data: np.ndarray, at: int, rule: WordRule) -> int:
     """Where a piece that begins at ``at`` can end without cutting a word."""
     end = at + PIECE

@@ -41,6 +41,15 @@ def test_features_of_long_texts_do_not_depend_on_pieces(monkeypatch):
     assert parts == whole
 
 
+def test_kept_texts_are_sent_once(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    model = quality.QualityModel(np.zeros(1 << quality.FEATURE_BITS), np.ones(1 << quality.FEATURE_BITS), 0.0, 0.0)
+    scored = quality.score(docs, model, docs.columns)
+    sent = next(line for line in scored._jdf.queryExecution().optimizedPlan().toString().splitlines() if "MapInArrow" in line)
+    assert "row#" in sent and "text#" not in sent
+    assert sorted((*r.row, r.score) for r in scored.collect()) == [(1, "a b", 0.5), (2, None, 0.5)]
+
+
 @pytest.mark.parametrize("given", [[], [(1, 1), (2, 1)], [(1, 0)]])
 def test_labels_of_one_kind_or_none(spark, given):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (2, None), (None, "")], "doc_id long, text string")
